@@ -405,3 +405,86 @@ def expire_stale_files(
     if now is None:
         now = log.agg(F.max("committed_at")).first()[0]
     return tablelog.expire_stale_files(_t(spark, folder, LISTING), log, now, retention_hours)
+
+
+# Ratings and graphs ----------------------------------------------------------
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating of every club after all clean fixtures."""
+    from pitchlake.operators.ratings import elo_ratings as elo
+
+    return elo(fixtures(spark, folder))
+
+
+def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares ratings per league season."""
+    from pitchlake.operators.ratings import massey_ratings as massey
+
+    return massey(fixtures(spark, folder))
+
+
+def team_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of clubs on loss edges per league season."""
+    from pitchlake.operators.ratings import team_pagerank as pagerank
+
+    return pagerank(fixtures(spark, folder))
+
+
+def connected_team_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs grouped into components of clubs that played each other."""
+    from pitchlake.operators.ratings import connected_team_components as components
+
+    return components(fixtures(spark, folder))
+
+
+def poisson_strength_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack and defence strengths per club and season."""
+    from pitchlake.operators.ratings import poisson_strength_model as poisson
+
+    return poisson(fixtures(spark, folder))
+
+
+# Sketches and samples ----------------------------------------------------------
+
+def approx_distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct club names per league."""
+    from pitchlake.operators.sketches import approx_distinct_teams as distinct
+
+    return distinct(_t(spark, folder, MATCHES))
+
+
+def approx_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate goal quantiles per league."""
+    from pitchlake.operators.sketches import approx_goal_quantiles as quantiles
+
+    return quantiles(_t(spark, folder, MATCHES))
+
+
+def approx_frequent_home_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Home sides holding more than one percent of the feed."""
+    from pitchlake.operators.sketches import approx_frequent_home_teams as frequent
+
+    return frequent(_t(spark, folder, MATCHES))
+
+
+def stratified_match_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """About one percent of feed lines from every league, reproducibly."""
+    from pitchlake.operators.sketches import stratified_sample
+
+    return stratified_sample(_t(spark, folder, MATCHES), fraction, seed)
+
+
+# Models ---------------------------------------------------------------------------
+
+def outcome_from_odds_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Result probabilities for held-out seasons from pre-match prices."""
+    from pitchlake.operators.models import outcome_from_odds_model as model
+
+    return model(fixtures(spark, folder))
+
+
+def over_under_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of three or more goals for held-out seasons."""
+    from pitchlake.operators.models import over_under_classifier as model
+
+    return model(fixtures(spark, folder))
