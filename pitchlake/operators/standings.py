@@ -119,7 +119,7 @@ def computed_vs_published_position(table: DataFrame, standings: DataFrame) -> Da
 
 
 def check_corrections(corrections: DataFrame, standings: DataFrame) -> DataFrame:
-    """Distinct corrections (by ``correction_id``) with a ``reason`` when invalid.
+    """Distinct corrections (by ``correction_id``) with a ``rejection`` reason when invalid.
 
     Valid: the team is spelled exactly as some standings team, the year is a
     standings year and the new position is NULL or ``1``...``20``.
@@ -134,7 +134,7 @@ def check_corrections(corrections: DataFrame, standings: DataFrame) -> DataFrame
         .when(pos.isNotNull() & ~F.coalesce(pos.rlike(POSITION_PATTERN), F.lit(False)),
               F.lit("bad_position"))
     )
-    return joined.withColumn("reason", reason).drop("known_team")
+    return joined.withColumn("rejection", reason).drop("known_team")
 
 
 def winning_corrections(valid: DataFrame) -> DataFrame:
@@ -177,8 +177,8 @@ def apply_cells(standings: DataFrame, winners: DataFrame, source: str = "pos_{ye
 def apply_standing_corrections(standings: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(corrected standings, rejected corrections with their reason)."""
     checked = check_corrections(corrections, standings)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    rejected = checked.where(F.col("reason").isNotNull())
+    valid = checked.where(F.col("rejection").isNull()).drop("rejection")
+    rejected = checked.where(F.col("rejection").isNotNull())
     return apply_cells(standings, winning_corrections(valid)), rejected
 
 
@@ -189,7 +189,7 @@ def standings_cell_history(standings: DataFrame, corrections: DataFrame) -> Data
     club's rows agree on it, else NULL.
     """
     checked = check_corrections(corrections, standings)
-    valid = checked.where(F.col("reason").isNull())
+    valid = checked.where(F.col("rejection").isNull())
     cells = (
         long_standings(standings)
         .groupBy("team", "year")
