@@ -171,8 +171,14 @@ def odds_implied_calibration(fixtures: DataFrame) -> DataFrame:
 
 
 def appearance_order(team_col: str = "team") -> Window:
-    """A club's appearances in order: date, league, opponent, home before away."""
-    return Window.partitionBy(team_col).orderBy("match_date", "div", "opponent", "side_rank")
+    """A club's appearances in order: date, league, opponent, home before away.
+
+    Two clean fixtures can agree on all four (the same match delivered with
+    two spellings of its date); goals scored, then conceded, order those.
+    """
+    return Window.partitionBy(team_col).orderBy(
+        "match_date", "div", "opponent", "side_rank", "goals_for", "goals_against"
+    )
 
 
 def _ordered_appearances(fixtures: DataFrame) -> DataFrame:

@@ -259,9 +259,9 @@ def validate_match_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines written to a typed table, rejects with reasons to a quarantine; both read back."""
     root = fresh_folder(spark, "validated")
     checked = feed.validate_match_rows(_t(spark, folder, MATCHES))
-    checked.write.mode("overwrite").partitionBy("valid").parquet(root)
-    back = spark.read.parquet(root)
-    return back.select(*feed.VALIDATION_COLUMNS)
+    checked.where(F.col("valid")).write.mode("overwrite").parquet(f"{root}/valid")
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/valid").unionByName(spark.read.parquet(f"{root}/quarantine"))
 
 
 def dedupe_match_feed(spark: SparkSession, folder: str) -> DataFrame:
