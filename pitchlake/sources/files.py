@@ -41,7 +41,8 @@ def read_csv_text(
     each file's header against the schema, so a file with other or reordered
     columns fails instead of being read by position. Empty fields and quoted
     empty strings both read as NULL. Values keep their spaces, quotes and
-    commas; ``multi_line`` keeps line breaks inside quoted values.
+    commas; quotes inside quoted values are doubled, as in RFC 4180;
+    ``multi_line`` keeps line breaks inside quoted values.
     """
     reader = (
         spark.read.format("csv")
@@ -49,6 +50,7 @@ def read_csv_text(
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

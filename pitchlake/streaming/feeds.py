@@ -75,6 +75,7 @@ def ingest_landing_stream(
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
     )
     if max_files_per_trigger:
