@@ -140,7 +140,7 @@ MASSEY_SCHEMA = T.StructType(
 _HOME = "\u0000home"  # name of the home-advantage unknown; sorts before any club name
 
 
-def _massey_solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _massey_solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     names = sorted(set(pdf["i"]) | set(pdf["j"]))
     idx = {n: k for k, n in enumerate(names)}
     m = np.zeros((len(names), len(names)))
@@ -208,7 +208,7 @@ PAGERANK_SCHEMA = T.StructType(
 )
 
 
-def _pagerank_solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _pagerank_solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     nodes = sorted(set(pdf["team"]))
     idx = {n: k for k, n in enumerate(nodes)}
     n = len(nodes)
@@ -272,7 +272,7 @@ POISSON_SCHEMA = T.StructType(
 )
 
 
-def _poisson_fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     clubs = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
     c = len(clubs)
     idx = {n: k for k, n in enumerate(clubs)}
