@@ -61,20 +61,21 @@ def day_first_date(c: Column | str) -> Column:
     """Calendar day of a ``d/M/yy`` or ``d/M/yyyy`` text; NULL when invalid.
 
     Two-digit years 00-49 read as 2000-2049 and 50-99 as 1950-1999: a fixed
-    window, so a result never depends on the day the job runs.
+    window, so a result never depends on the day the job runs. One regular
+    expression checks the shape; Spark's strict date parser then rejects
+    impossible days such as 31/02. It reads ``yy`` as 2000-2099, so results
+    from 2050 on move back a hundred years (no century year lies in that
+    range, so a valid 29 February stays valid).
     """
     c = col(c)
-    day = F.regexp_extract(c, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(c, DAY_FIRST_PATTERN, 2)
-    year_text = F.regexp_extract(c, DAY_FIRST_PATTERN, 3)
-    year = year_text.try_cast("int")
-    full_year = (
-        F.when(F.length(year_text) == 4, year)
-        .when(year < TWO_DIGIT_YEAR_PIVOT, year + 2000)
-        .otherwise(year + 1900)
+    four_digits = F.length(F.substring_index(c, "/", -1)) == 4
+    short = F.try_to_date(c, "d/M/yy")
+    shifted = F.when(F.year(short) >= 2000 + TWO_DIGIT_YEAR_PIVOT, F.add_months(short, -1200)).otherwise(short)
+    long = F.try_to_date(c, "d/M/yyyy")
+    return F.when(
+        c.rlike(DAY_FIRST_PATTERN),
+        F.when(four_digits, F.when(F.year(long) >= 1, long)).otherwise(shifted),
     )
-    iso = F.format_string("%04d-%s-%s", full_year, month, day)
-    return F.when(c.rlike(DAY_FIRST_PATTERN) & (full_year > 0), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def year_from_date(c: Column | str) -> Column:

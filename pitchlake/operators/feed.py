@@ -50,25 +50,29 @@ def with_checks(df: DataFrame) -> DataFrame:
     """
     home, away = col("home_team"), col("away_team")
     day = day_first_date("match_date")
-    checks = [
-        F.when(day.isNull(), F.lit("bad_date")),
-        F.when(~(is_digits("fthg") & is_digits("ftag")), F.lit("bad_goals")),
-        F.when(_blank(home) | _blank(away), F.lit("missing_team")),
-        F.when(
-            ~_blank(home) & ~_blank(away) & (F.lower(F.trim(home)) == F.lower(F.trim(away))),
-            F.lit("same_team"),
-        ),
-    ]
-    reasons = F.concat_ws(",", *checks)
-    return df.select(
+    typed = df.select(
         "*",
         day.alias("match_day"),
         digits_int("fthg").alias("home_goals"),
         digits_int("ftag").alias("away_goals"),
-    ).withColumns(
+    )
+    bad_date = F.col("match_day").isNull()
+    bad_goals = ~(is_digits("fthg") & is_digits("ftag"))
+    missing = _blank(home) | _blank(away)
+    # Case-insensitive equality through the lower-case collation: the same
+    # test as comparing lower-cased names, without building lower-cased copies.
+    same = ~missing & (F.collate(F.trim(home), "UTF8_LCASE") == F.collate(F.trim(away), "UTF8_LCASE"))
+    reasons = F.concat_ws(
+        ",",
+        F.when(bad_date, F.lit("bad_date")),
+        F.when(bad_goals, F.lit("bad_goals")),
+        F.when(missing, F.lit("missing_team")),
+        F.when(same, F.lit("same_team")),
+    )
+    return typed.withColumns(
         {
             "reasons": F.when(reasons != "", reasons),
-            "valid": reasons == "",
+            "valid": ~(bad_date | bad_goals | missing | same),
         }
     )
 
