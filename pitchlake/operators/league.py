@@ -170,72 +170,124 @@ def odds_implied_calibration(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def appearance_order(team_col: str = "team") -> Window:
-    """A club's appearances in order: date, league, opponent, home before away.
+# A club's appearances are ordered by match day, then league, opponent, home
+# before away, and (for one match delivered with two spellings of its date)
+# goals scored, then conceded. Order-dependent results are computed without
+# a window over a whole club: a club can hold a large share of all matches.
+# Windows run per (club, day), which is small, and what earlier days
+# contribute is carried in through a window over one row per club and day,
+# whose length is bounded by the calendar, not by the number of matches.
+_WITHIN_DAY = ("div", "opponent", "side_rank", "goals_for", "goals_against")
 
-    Two clean fixtures can agree on all four (the same match delivered with
-    two spellings of its date); goals scored, then conceded, order those.
-    """
-    return Window.partitionBy(team_col).orderBy(
-        "match_date", "div", "opponent", "side_rank", "goals_for", "goals_against"
+
+def _ordered_appearances(fixtures: DataFrame) -> DataFrame:
+    a = appearances(fixtures).withColumn("side_rank", F.when(F.col("side") == "H", 0).otherwise(1))
+    day = Window.partitionBy("team", "match_date")
+    within = day.orderBy(*_WITHIN_DAY)
+    lost = F.coalesce(F.col("points") == 0, F.lit(False)).cast("int")
+    return a.select(
+        "*",
+        lost.alias("lost"),
+        F.row_number().over(within).alias("r"),
+        F.count(F.lit(1)).over(day).alias("day_size"),
+        F.coalesce(F.sum(lost).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("losses_earlier_today"),
     )
 
 
-def _ordered_appearances(fixtures: DataFrame) -> DataFrame:
-    return appearances(fixtures).withColumn(
-        "side_rank", F.when(F.col("side") == "H", 0).otherwise(1)
+def _day_offsets(a: DataFrame) -> DataFrame:
+    """Per (club, day): appearances and losses on all earlier days."""
+    days = a.groupBy("team", "match_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lost").alias("day_losses")
+    )
+    earlier = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "team",
+        "match_date",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("day_losses").over(earlier), F.lit(0)).alias("losses_before"),
     )
 
 
 def team_form_rolling(fixtures: DataFrame, span: int = 5) -> DataFrame:
-    """Per club and appearance: points taken over its previous ``span`` appearances."""
-    prev = appearance_order().rowsBetween(-span, -1)
-    return _ordered_appearances(fixtures).select(
+    """Per club and appearance: points taken over its previous ``span`` appearances.
+
+    Within a day the sum is an ordinary sliding window. The appearances
+    before the day come from the last ``span`` points of up to ``span``
+    earlier match days, gathered per (club, day) as a carried tail.
+    """
+    a = _ordered_appearances(fixtures)
+    within = Window.partitionBy("team", "match_date").orderBy(*_WITHIN_DAY)
+    tails = (
+        a.where(F.col("r") > F.col("day_size") - span)
+        .groupBy("team", "match_date")
+        .agg(F.sort_array(F.collect_list(F.struct("r", "points"))).alias("tail"))
+        .select("team", "match_date", F.transform("tail", lambda x: x["points"]).alias("tail"))
+    )
+    earlier_days = Window.partitionBy("team").orderBy("match_date").rowsBetween(-span, -1)
+    carried = tails.select(
+        "team", "match_date", F.flatten(F.collect_list("tail").over(earlier_days)).alias("carry")
+    )
+    need = F.greatest(F.lit(span) - (F.col("r") - 1), F.lit(0))
+    carry = F.col("carry")
+    part = F.when(
+        need > 0, F.slice(carry, F.greatest(F.size(carry) - need + 1, F.lit(1)), need)
+    ).otherwise(F.array().cast("array<int>"))
+    prev = within.rowsBetween(-span, -1)
+    local = a.select(
+        "team", "match_date", "div", "opponent", "side", "points", "r",
+        F.coalesce(F.sum("points").over(prev), F.lit(0)).alias("local_points"),
+        F.count("points").over(prev).alias("local_matches"),
+    )
+    joined = local.join(carried, ["team", "match_date"], "left").withColumn(
+        "carry", F.coalesce(F.col("carry"), F.array().cast("array<int>"))
+    ).withColumn("part", part)
+    return joined.select(
         "team",
         "match_date",
         "div",
         "opponent",
         "side",
         "points",
-        F.coalesce(F.sum("points").over(prev), F.lit(0)).cast("bigint").alias("form_points"),
-        F.count("points").over(prev).cast("int").alias("form_matches"),
+        (F.col("local_points") + F.aggregate("part", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0))))
+        .cast("bigint").alias("form_points"),
+        (F.col("local_matches") + F.size(F.filter("part", lambda x: x.isNotNull()))).cast("int").alias("form_matches"),
     )
 
 
 def longest_unbeaten_run(fixtures: DataFrame) -> DataFrame:
     """Longest run of appearances without defeat per club, with its first and last day.
 
-    Runs are islands between losses: a running count of losses numbers them.
-    The earliest of equally long runs wins.
+    Runs are islands between losses: an appearance's run is the number of
+    losses up to it, counted from day offsets plus losses earlier that day.
+    Runs are then measured by an aggregate, combined on the map side, and
+    the longest (earliest on ties) is kept per club.
     """
-    order = appearance_order()
-    lost = (F.col("points") == 0).cast("int")
-    numbered = _ordered_appearances(fixtures).select(
+    a = _ordered_appearances(fixtures)
+    seq = a.join(_day_offsets(a), ["team", "match_date"]).select(
         "team",
         "match_date",
-        lost.alias("lost"),
-        F.sum(lost).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
-        F.row_number().over(order).alias("seq"),
+        "lost",
+        (F.col("before") + F.col("r")).alias("seq"),
+        (F.col("losses_before") + F.col("losses_earlier_today") + F.col("lost")).alias("run"),
     )
-    runs = (
-        numbered.where(F.col("lost") == 0)
-        .groupBy("team", "run")
-        .agg(
-            F.count(F.lit(1)).alias("length"),
-            F.min("seq").alias("first_seq"),
-            F.min_by("match_date", "seq").alias("run_start"),
-            F.max_by("match_date", "seq").alias("run_end"),
-        )
+    # A loss opens the run that follows it; it joins that run's group with
+    # length 0, so clubs that lost every match still get a row.
+    ok = F.col("lost") == 0
+    runs = seq.groupBy("team", "run").agg(
+        F.count(F.when(ok, 1)).alias("length"),
+        F.min(F.when(ok, F.col("seq"))).alias("first_seq"),
+        F.min_by(F.when(ok, F.col("match_date")), F.when(ok, F.col("seq"))).alias("run_start"),
+        F.max_by(F.when(ok, F.col("match_date")), F.when(ok, F.col("seq"))).alias("run_end"),
     )
     best = runs.groupBy("team").agg(
         F.max(F.struct(F.col("length"), -F.col("first_seq"), "run_start", "run_end")).alias("b")
     )
-    teams = numbered.select("team").distinct()
-    return teams.join(best, "team", "left").select(
+    return best.select(
         "team",
-        F.coalesce(F.col("b.length"), F.lit(0)).cast("bigint").alias("longest_unbeaten"),
-        F.col("b.run_start").alias("run_start"),
-        F.col("b.run_end").alias("run_end"),
+        F.col("b.length").cast("bigint").alias("longest_unbeaten"),
+        F.when(F.col("b.length") > 0, F.col("b.run_start")).alias("run_start"),
+        F.when(F.col("b.length") > 0, F.col("b.run_end")).alias("run_end"),
     )
 
 
