@@ -107,3 +107,21 @@ def test_corrections_any_order_give_the_batch_result(spark, tmp_folder):
     assert got == sorted(map(tuple, want.collect()), key=str)
     assert [r for r in got if r[0] == "A"][0][2] == "7"
     assert {r.rejection for r in rejected.collect()} == {"unknown_team", "bad_position"}
+
+
+def test_ingest_stream_rejects_a_file_with_another_header(spark, tmp_folder):
+    import os
+
+    landing = tmp_folder[len("file:"):] if tmp_folder.startswith("file:") else tmp_folder
+    os.makedirs(f"{landing}/in", exist_ok=True)
+    # Made-up landing file whose columns are in another order than the feed's.
+    cols = list(feeds.FEED_COLUMNS)
+    cols[0], cols[1] = cols[1], cols[0]
+    with open(f"{landing}/in/bad.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(cols) + "\n" + ",".join(["1"] * len(cols)) + "\n")
+    q = feeds.ingest_landing_stream(spark, f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt", trigger=DRAIN)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
