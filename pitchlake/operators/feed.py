@@ -175,3 +175,36 @@ def late_arrivals_report(df: DataFrame, late_days: int = 7) -> DataFrame:
         F.sum((F.col("lateness") > late_days).cast("long")).alias("late_rows"),
         F.max("lateness").cast("int").alias("max_lateness_days"),
     )
+
+
+def resend_score_changes(df: DataFrame) -> DataFrame:
+    """Fixtures whose deliveries disagree on the full-time score, with first and latest version.
+
+    A fixture is (div, match_date, home_team, away_team) as stored; the first
+    delivery is the earliest by (received_at, source_file, fthg, ftag) and
+    the latest the greatest, NULL lowest. Everything is a map-side-combined
+    aggregate per fixture.
+    """
+    key = list(FIXTURE_KEY)
+    not_null = F.lit(True)
+    for k in key:
+        not_null = not_null & col(k).isNotNull()
+    delivery = F.struct("received_at", "source_file", "fthg", "ftag")
+    score = F.struct("fthg", "ftag")
+    per_fixture = df.where(not_null).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min(delivery).alias("first"),
+        F.max(delivery).alias("latest"),
+        F.min(score).alias("low"),
+        F.max(score).alias("high"),
+    )
+    return per_fixture.where(~F.col("low").eqNullSafe(F.col("high"))).select(
+        *key,
+        "deliveries",
+        F.col("first.fthg").alias("first_fthg"),
+        F.col("first.ftag").alias("first_ftag"),
+        F.col("latest.fthg").alias("latest_fthg"),
+        F.col("latest.ftag").alias("latest_ftag"),
+        F.col("first.received_at").alias("first_received_at"),
+        F.col("latest.received_at").alias("latest_received_at"),
+    )

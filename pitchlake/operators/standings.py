@@ -216,3 +216,28 @@ def standings_cell_history(standings: DataFrame, corrections: DataFrame) -> Data
         "new_position",
     )
     return hist.withColumn("applied", ~F.col("new_position").eqNullSafe(F.col("old_position")))
+
+
+def league_size_check(table: DataFrame, standings: DataFrame) -> DataFrame:
+    """Clubs per league season computed from results against clubs holding a published place.
+
+    ``table`` is a league table by season. Published clubs are the distinct
+    standings teams of that league with a non-NULL cell for the year. Seasons
+    outside the standings years are left out; a side with no clubs counts 0.
+    """
+    computed = (
+        table.where(F.col("season").between(FIRST_YEAR, LAST_YEAR))
+        .groupBy("div", "season")
+        .agg(F.count_distinct("team").alias("computed_clubs"))
+    )
+    published = (
+        long_standings(standings, ("team", "div"))
+        .where(F.col("cell").isNotNull())
+        .groupBy("div", F.col("year").alias("season"))
+        .agg(F.count_distinct("team").alias("published_clubs"))
+    )
+    both = computed.join(published, ["div", "season"], "full")
+    c, p = F.coalesce("computed_clubs", F.lit(0)), F.coalesce("published_clubs", F.lit(0))
+    return both.select(
+        "div", "season", c.alias("computed_clubs"), p.alias("published_clubs"), (c - p).alias("difference")
+    )

@@ -488,3 +488,16 @@ def over_under_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from pitchlake.operators.models import over_under_classifier as model
 
     return model(fixtures(spark, folder))
+
+
+# Consistency reports ------------------------------------------------------------
+
+def resend_score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixtures whose resends changed the full-time score."""
+    return feed.resend_score_changes(_t(spark, folder, MATCHES))
+
+
+def league_size_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs per league season from results against clubs with a published place."""
+    table = league.league_table_by_season(fixtures(spark, folder))
+    return standings.league_size_check(table, _t(spark, folder, STANDINGS))

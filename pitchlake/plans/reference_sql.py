@@ -451,3 +451,31 @@ APPROX_DISTINCT_TEAMS_EXACT = """SELECT div, count(DISTINCT t) AS teams FROM (
 ARRIVALS_PER_HOUR = """SELECT div, date_trunc('hour', received_at) AS window_start,
        date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end, count(*) AS lines
 FROM match_results GROUP BY 1, 2, 3"""
+
+RESEND_SCORE_CHANGES = """WITH d AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY div, match_date, home_team, away_team
+                            ORDER BY received_at, source_file, fthg NULLS FIRST, ftag NULLS FIRST) AS up,
+         row_number() OVER (PARTITION BY div, match_date, home_team, away_team
+                            ORDER BY received_at DESC, source_file DESC, fthg DESC NULLS LAST, ftag DESC NULLS LAST) AS down
+  FROM match_results
+  WHERE div IS NOT NULL AND match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL),
+g AS (
+  SELECT div, match_date, home_team, away_team, count(*) AS deliveries,
+         count(DISTINCT coalesce(fthg, chr(1)) || chr(0) || coalesce(ftag, chr(1))) AS scores,
+         max(fthg) FILTER (WHERE up = 1) AS first_fthg, max(ftag) FILTER (WHERE up = 1) AS first_ftag,
+         max(fthg) FILTER (WHERE down = 1) AS latest_fthg, max(ftag) FILTER (WHERE down = 1) AS latest_ftag,
+         max(received_at) FILTER (WHERE up = 1) AS first_received_at,
+         max(received_at) FILTER (WHERE down = 1) AS latest_received_at
+  FROM d GROUP BY 1, 2, 3, 4)
+SELECT div, match_date, home_team, away_team, deliveries, first_fthg, first_ftag, latest_fthg, latest_ftag,
+       first_received_at, latest_received_at
+FROM g WHERE scores > 1"""
+
+LEAGUE_SIZE_CHECK = f"""WITH {LEAGUE_TABLE_CTE}, {STANDINGS_LONG_CTE},
+c AS (SELECT div, season, count(DISTINCT team) AS n FROM league WHERE season BETWEEN 2000 AND 2016 GROUP BY 1, 2),
+p AS (SELECT div, year AS season, count(DISTINCT team) AS n FROM standings_long WHERE cell IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(c.div, p.div) AS div, coalesce(c.season, p.season) AS season,
+       coalesce(c.n, 0) AS computed_clubs, coalesce(p.n, 0) AS published_clubs,
+       coalesce(c.n, 0) - coalesce(p.n, 0) AS difference
+FROM c FULL JOIN p ON c.div = p.div AND c.season = p.season"""
