@@ -1,7 +1,7 @@
 """Goals per club and year, batch tagging, and the join to published standings.
 
-The reference computation aggregates home goals and away goals in two passes
-and joins them. Here each match is stacked into a home row and an away row
+A plain plan aggregates home goals and away goals in two passes and joins
+them. Here each match is stacked into a home row and an away row
 and grouped once, with a filtered sum and a presence flag per side: one scan
 and one shuffle, partially aggregated on the map side, so a club that plays a
 large share of all matches costs no more than any other key.
