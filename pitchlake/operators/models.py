@@ -46,7 +46,7 @@ def outcome_from_odds_model(fixtures: DataFrame) -> DataFrame:
     ).where(F.col("lp_home").isNotNull() & F.col("lp_draw").isNotNull() & F.col("lp_away").isNotNull())
     features = VectorAssembler(inputCols=["lp_home", "lp_draw", "lp_away"], outputCol="features")
     train, test = _split(features.transform(rows))
-    model = LogisticRegression(family="multinomial", maxIter=200, regParam=0.0, tol=1e-9).fit(
+    model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.0, tol=1e-6).fit(
         train.where(F.col("label").isNotNull())
     )
     p = vector_to_array(F.col("probability"))
@@ -72,7 +72,7 @@ def over_under_classifier(fixtures: DataFrame) -> DataFrame:
     ).where(F.col("logit").isNotNull())
     features = VectorAssembler(inputCols=["logit"], outputCol="features")
     train, test = _split(features.transform(rows))
-    model = LogisticRegression(maxIter=200, regParam=0.0, tol=1e-9).fit(
+    model = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6).fit(
         train.where(F.col("label").isNotNull())
     )
     p = vector_to_array(F.col("probability"))

@@ -209,13 +209,12 @@ PAGERANK_SCHEMA = T.StructType(
 
 
 def _pagerank_solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    nodes = sorted(set(pdf["team"]))
+    nodes = sorted(set(pdf["src"]) | set(pdf["dst"]))
     idx = {n: k for k, n in enumerate(nodes)}
     n = len(nodes)
     w = np.zeros((n, n))
     for s, t, x in zip(pdf["src"], pdf["dst"], pdf["w"]):
-        if s is not None and t is not None:
-            w[idx[s], idx[t]] += x
+        w[idx[s], idx[t]] += x
     out = w.sum(axis=1)
     # Column-stochastic transition: P[v, u] = w(u, v) / out(u); dangling nodes spread evenly.
     p = np.zeros((n, n))
@@ -233,16 +232,17 @@ def team_pagerank(fixtures: DataFrame) -> DataFrame:
     """PageRank per league season on loser -> winner edges (draws: half both ways).
 
     Edge weights are summed in Spark; each group's stationary vector is the
-    exact solution of ``(I - d P) r = (1 - d) / N``.
+    exact solution of ``(I - d P) r = (1 - d) / N``. Every club of a fixture
+    is the source or target of one of its edges, so the edges give the nodes.
     """
     f = fixtures.where(
         (F.col("div") != INVITATIONAL) & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
     )
     h, a, hg, ag = F.col("home_team"), F.col("away_team"), F.col("home_goals"), F.col("away_goals")
     edges = F.array(
-        F.struct(F.when(hg < ag, h).when(hg == ag, h).alias("src"), F.when(hg < ag, a).when(hg == ag, a).alias("dst"),
+        F.struct(F.when(hg <= ag, h).alias("src"), F.when(hg <= ag, a).alias("dst"),
                  F.when(hg == ag, 0.5).otherwise(1.0).alias("w")),
-        F.struct(F.when(hg > ag, a).when(hg == ag, a).alias("src"), F.when(hg > ag, h).when(hg == ag, h).alias("dst"),
+        F.struct(F.when(hg >= ag, a).alias("src"), F.when(hg >= ag, h).alias("dst"),
                  F.when(hg == ag, 0.5).otherwise(1.0).alias("w")),
     )
     weighted = (
@@ -251,12 +251,7 @@ def team_pagerank(fixtures: DataFrame) -> DataFrame:
         .groupBy("div", "season", "src", "dst")
         .agg(F.sum("w").alias("w"))
     )
-    clubs = f.select("div", "season", F.explode(F.array(h, a)).alias("team")).distinct()
-    nodes = clubs.select("div", "season", "team", F.lit(None).cast("string").alias("src"),
-                         F.lit(None).cast("string").alias("dst"), F.lit(0.0).alias("w"))
-    graph = weighted.select("div", "season", F.lit(None).cast("string").alias("team"), "src", "dst", "w")
-    both = nodes.unionByName(graph).withColumn("team", F.coalesce("team", "src"))
-    return both.groupBy("div", "season").applyInPandas(_pagerank_solve, PAGERANK_SCHEMA)
+    return weighted.groupBy("div", "season").applyInPandas(_pagerank_solve, PAGERANK_SCHEMA)
 
 
 # Poisson strengths ---------------------------------------------------------

@@ -7,7 +7,7 @@ sketch size, independent of the number of rows or of how skewed a key is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import lenient_int
@@ -50,23 +50,25 @@ def approx_frequent_home_teams(matches: DataFrame, share: float = 0.01, slack: f
 
     Candidates come from Spark's frequent-items sketch at support
     ``share - slack``, which returns every item above that support (plus
-    possibly some below) and never more than ``1 / support`` items. The
-    candidates, a bounded set, are then counted exactly in one more pass with
-    a broadcast semi-join, so estimates carry no sketch error and no listed
-    name is at or below the threshold.
+    possibly some below) and never more than ``1 / support`` items. A second
+    pass counts the rows exactly, per candidate and in total: rows are tagged
+    with their candidate (through a broadcast of that bounded set) and
+    aggregated. Estimates therefore carry no sketch error, and no listed name
+    is at or below the threshold.
     """
     home = matches.select("home_team")
     candidates = home.where(F.col("home_team").isNotNull()).freqItems(
         ["home_team"], support=share - slack
     )
-    names = candidates.select(F.explode("home_team_freqItems").alias("home_team"))
-    total = matches.select(F.count(F.lit(1))).scalar()
-    counted = (
-        home.join(F.broadcast(names), "home_team", "left_semi")
-        .groupBy("home_team")
-        .agg(F.count(F.lit(1)).alias("estimated_rows"))
+    names = candidates.select(F.explode("home_team_freqItems").alias("candidate"))
+    tagged = home.join(F.broadcast(names), F.col("home_team") == F.col("candidate"), "left")
+    counts = tagged.groupBy("candidate").agg(F.count(F.lit(1)).alias("estimated_rows"))
+    total = F.sum("estimated_rows").over(Window.partitionBy())
+    return (
+        counts.withColumn("total", total)
+        .where(F.col("candidate").isNotNull() & (F.col("estimated_rows") > F.col("total") * share))
+        .select(F.col("candidate").alias("home_team"), "estimated_rows")
     )
-    return counted.where(F.col("estimated_rows") > total * share)
 
 
 def stratified_sample(matches: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

@@ -287,7 +287,7 @@ def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
     m = _t(spark, folder, MATCHES)
     s = _t(spark, folder, STANDINGS)
-    names = m.select(F.col("home_team").alias("name")).unionAll(m.select(F.col("away_team").alias("name")))
+    names = m.select(F.explode(F.array("home_team", "away_team")).alias("name"))
     names = names.unionAll(s.select(F.col("team").alias("name")))
     return variants(names)
 
