@@ -50,6 +50,8 @@ def test_sample_is_reproducible_and_near_the_fraction(spark, data_dir):
     m = read_table(spark, f"{data_dir}/sf0.01", "match_results")
     a = sketches.stratified_sample(m, 0.01, 11)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, sketches.stratified_sample(m, 0.01, 11).collect()), key=str)
+    other = sorted(map(tuple, sketches.stratified_sample(m, 0.01, 12).collect()), key=str)
+    assert other != sorted(map(tuple, a.collect()), key=str)
     per_div = Counter(r.div for r in m.select("div").collect())
     kept = Counter(r.div for r in a.select("div").collect())
     for div, n in per_div.items():

@@ -50,3 +50,16 @@ def test_expiry_lists_superseded_versions_and_keeps_current(spark, tmp_folder):
     assert table.expire(1000, now=later) == []
     assert sorted(table.expire(1, now=later, delete=True)) == [0, 1]
     assert [r.team for r in table.read().collect()] == ["2"]
+
+
+def test_failed_overwrite_keeps_the_previous_version(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    table = VersionedTable(spark, tmp_folder)
+    table.overwrite(spark.createDataFrame(ROWS, SCHEMA))
+    # A write whose rows fail while Spark computes them.
+    broken = spark.createDataFrame(ROWS, SCHEMA).withColumn("team", F.raise_error(F.lit("boom")).cast("string"))
+    with pytest.raises(Exception):
+        table.overwrite(broken)
+    assert table.current_version() == 0
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(ROWS, key=str)
