@@ -42,27 +42,40 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def connected_team_components(fixtures: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Clubs grouped by having played each other: component (smallest name) and size.
 
-    Each round every club takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes. Rounds needed grow with the
-    graph's diameter, which is small for league fixtures.
+    Each round every club takes the smallest label among its own and its
+    neighbours', then the label of that label (pointer jumping, which
+    shortens chains of labels); rounds stop when no label changes. The
+    change flag is computed in the round's own job and each round's labels
+    are checkpointed, so lineage stays one round long.
     """
     pairs = fixtures.select(F.col("home_team").alias("a"), F.col("away_team").alias("b"))
     edges = _checkpointed(
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
-    labels = _checkpointed(edges.select(F.col("a").alias("team"), F.col("a").alias("label")).distinct())
+    labels = _checkpointed(
+        edges.groupBy(F.col("a").alias("team")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
+    )
     for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("team", "b"), "b").select(
-            F.col("a").alias("team"), "label"
+        offered = (
+            edges.join(labels.withColumnRenamed("team", "b"), "b")
+            .groupBy(F.col("a").alias("team"))
+            .agg(F.min("label").alias("offered"))
         )
-        updated = _checkpointed(
-            labels.unionByName(offered).groupBy("team").agg(F.min("label").alias("label"))
+        stepped = labels.join(offered, "team", "left").select(
+            "team", "label", F.least("label", F.coalesce("offered", "label")).alias("step")
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "team").where(
-            F.col("label") != F.col("old")
+        jumped = stepped.join(
+            labels.select(F.col("team").alias("step"), F.col("label").alias("via")), "step", "left"
+        )
+        updated = _checkpointed(
+            jumped.select(
+                "team",
+                F.least("step", F.coalesce("via", "step")).alias("new"),
+                "label",
+            ).select("team", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
         )
-        labels = updated
-        if changed.isEmpty():
+        labels = updated.select("team", "label")
+        if updated.where(F.col("changed")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
