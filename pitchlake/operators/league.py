@@ -174,62 +174,88 @@ def odds_implied_calibration(fixtures: DataFrame) -> DataFrame:
 # before away, and (for one match delivered with two spellings of its date)
 # goals scored, then conceded. Order-dependent results are computed without
 # a window over a whole club, since one club can hold a large share of all
-# matches. Each (club, day) is collected into a small sorted array (bounded
-# by the matches a club plays in a day), and what earlier days contribute is
-# carried in by a window over one row per club and day, whose length is
-# bounded by the calendar rather than by the number of matches.
+# matches:
+#
+# * windows over appearances run per (club, day);
+# * only small per-day summaries (appearances, losses, the last few points)
+#   go through a window per club, whose length is bounded by the calendar;
+# * the summaries are joined back on (club, day), which spreads a busy club's
+#   appearances over many tasks.
+#
+# The appearances feed both the day summaries and the join, so they are
+# checkpointed once to the session's checkpoint directory rather than
+# recomputed from the feed for each side.
 _WITHIN_DAY = ("div", "opponent", "side_rank", "goals_for", "goals_against")
 
 
-def _club_days(fixtures: DataFrame, span: int = 5) -> DataFrame:
-    """One row per (club, day): its appearances in order, plus what came before.
-
-    Columns: ``team, match_date, rows`` (array of appearance structs in
-    order), ``points`` (their points), ``before`` (appearances on earlier
-    days), ``losses_before`` (losses on earlier days) and ``carry`` (points of
-    the last ``span`` earlier appearances, oldest first).
-    """
+def _ordered_appearances(fixtures: DataFrame, span: int = 5) -> DataFrame:
+    """Appearances with their position ``r`` in the club's day and within-day windows."""
     a = appearances(fixtures).withColumn("side_rank", F.when(F.col("side") == "H", 0).otherwise(1))
+    day = Window.partitionBy("team", "match_date")
+    within = day.orderBy(*_WITHIN_DAY)
+    prev = within.rowsBetween(-span, -1)
+    lost = F.coalesce(F.col("points") == 0, F.lit(False)).cast("int")
+    return a.select(
+        "team",
+        "match_date",
+        "div",
+        "opponent",
+        "side",
+        "points",
+        lost.alias("lost"),
+        F.row_number().over(within).alias("r"),
+        F.count(F.lit(1)).over(day).alias("day_size"),
+        F.coalesce(F.sum(lost).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("losses_earlier_today"),
+        F.coalesce(F.sum("points").over(prev), F.lit(0)).alias("local_points"),
+        F.count("points").over(prev).alias("local_matches"),
+    ).checkpoint(eager=True)
+
+
+def _club_days(a: DataFrame, span: int = 5) -> DataFrame:
+    """Per (club, day): appearances and losses on earlier days, and the last ``span`` earlier points."""
     days = a.groupBy("team", "match_date").agg(
-        F.sort_array(F.collect_list(F.struct(*_WITHIN_DAY, "side", "points"))).alias("rows")
+        F.count(F.lit(1)).alias("n"),
+        F.sum("lost").alias("day_losses"),
+        F.sort_array(
+            F.collect_list(F.when(F.col("r") > F.col("day_size") - span, F.struct("r", "points")))
+        ).alias("tail"),
     )
-    pts = F.transform("rows", lambda x: x["points"])
-    losses = F.size(F.filter("rows", lambda x: F.coalesce(x["points"] == 0, F.lit(False))))
-    days = days.select("team", "match_date", "rows", pts.alias("points"), losses.alias("losses"))
-    earlier = Window.partitionBy("team").orderBy("match_date")
-    upto = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    tail = F.slice("points", F.greatest(F.size("points") - span + 1, F.lit(1)), span)
-    recent = F.flatten(F.collect_list(tail).over(earlier.rowsBetween(-span, -1)))
+    by_club = Window.partitionBy("team").orderBy("match_date")
+    upto = by_club.rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.flatten(F.collect_list(F.col("tail.points")).over(by_club.rowsBetween(-span, -1)))
     return days.select(
         "team",
         "match_date",
-        "rows",
-        "points",
-        F.coalesce(F.sum(F.size("points")).over(upto), F.lit(0)).alias("before"),
-        F.coalesce(F.sum("losses").over(upto), F.lit(0)).alias("losses_before"),
+        F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("day_losses").over(upto), F.lit(0)).alias("losses_before"),
         F.slice(recent, F.greatest(F.size(recent) - span + 1, F.lit(1)), span).alias("carry"),
     )
 
 
-def _appearance_rows(days: DataFrame) -> DataFrame:
-    """Explode club days back to appearances with their position ``r`` in the day."""
-    return days.select("*", F.posexplode("rows").alias("pos", "row")).withColumn("r", F.col("pos") + 1)
-
-
 def team_form_rolling(fixtures: DataFrame, span: int = 5) -> DataFrame:
-    """Per club and appearance: points taken over its previous ``span`` appearances."""
-    rows = _appearance_rows(_club_days(fixtures, span))
-    prev = F.concat(F.col("carry"), F.slice("points", 1, F.col("pos")))
-    last = F.slice(prev, F.greatest(F.size(prev) - span + 1, F.lit(1)), span)
-    return rows.select(
+    """Per club and appearance: points taken over its previous ``span`` appearances.
+
+    Appearances earlier the same day come from a sliding window; the rest
+    are the last points of earlier days, carried in per (club, day).
+    """
+    a = _ordered_appearances(fixtures, span)
+    rows = a.join(_club_days(a, span), ["team", "match_date"])
+    need = F.greatest(F.lit(span) - (F.col("r") - 1), F.lit(0))
+    carry = F.col("carry")
+    part = F.when(
+        need > 0, F.slice(carry, F.greatest(F.size(carry) - need + 1, F.lit(1)), need)
+    ).otherwise(F.array().cast("array<int>"))
+    return rows.withColumn("part", part).select(
         "team",
         "match_date",
-        F.col("row.div").alias("div"),
-        F.col("row.opponent").alias("opponent"),
-        F.col("row.side").alias("side"),
-        F.col("row.points").alias("points"),
-        F.aggregate(last, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0))).alias("form_points"),
-        F.size(F.filter(last, lambda x: x.isNotNull())).cast("int").alias("form_matches"),
+        "div",
+        "opponent",
+        "side",
+        "points",
+        (F.col("local_points") + F.aggregate("part", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0))))
+        .cast("bigint").alias("form_points"),
+        (F.col("local_matches") + F.size(F.filter("part", lambda x: x.isNotNull()))).cast("int").alias("form_matches"),
     )
 
 
@@ -237,21 +263,19 @@ def longest_unbeaten_run(fixtures: DataFrame) -> DataFrame:
     """Longest run of appearances without defeat per club, with its first and last day.
 
     Runs are islands between losses: an appearance's run is the number of
-    losses up to and including it, from the day's carried count plus losses
-    earlier that day. Runs are measured by an aggregate (combined on the map
-    side) and the longest, earliest on ties, is kept per club. A loss opens
-    the run after it and joins that group with length 0, so a club that lost
-    every match still gets a row.
+    losses up to and including it (earlier days' count plus losses earlier
+    that day). Runs are measured by an aggregate, combined on the map side,
+    and the longest, earliest on ties, is kept per club. A loss opens the run
+    after it and joins that group with length 0, so a club that lost every
+    match still gets a row.
     """
-    rows = _appearance_rows(_club_days(fixtures))
-    lost = F.coalesce(F.col("row.points") == 0, F.lit(False))
-    earlier_today = F.size(F.filter(F.slice("points", 1, F.col("pos")), lambda x: F.coalesce(x == 0, F.lit(False))))
-    seq = rows.select(
+    a = _ordered_appearances(fixtures)
+    seq = a.join(_club_days(a), ["team", "match_date"]).select(
         "team",
         "match_date",
-        lost.alias("lost"),
+        (F.col("lost") == 1).alias("lost"),
         (F.col("before") + F.col("r")).alias("seq"),
-        (F.col("losses_before") + earlier_today + lost.cast("int")).alias("run"),
+        (F.col("losses_before") + F.col("losses_earlier_today") + F.col("lost")).alias("run"),
     )
     ok = ~F.col("lost")
     runs = seq.groupBy("team", "run").agg(

@@ -46,4 +46,5 @@ def test_league_analyses_stay_in_the_jvm(spark, small):
                league.head_to_head_record(fx), feed.ingest_file_audit(files.read_table(spark, small, "match_results"))):
         plan = _plan(df)
         assert not any(n in plan for n in PYTHON_NODES)
-        assert _scans(plan, "match_results") == 1
+        # Jobs over ordered appearances read them from their checkpoint instead.
+        assert _scans(plan, "match_results") <= 1
