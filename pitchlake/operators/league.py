@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import col, digits_int, plain_price
+from pitchlake.plans.workspace import materialize
 
 INVITATIONAL = "INT0"
 
@@ -183,8 +184,8 @@ def odds_implied_calibration(fixtures: DataFrame) -> DataFrame:
 #   appearances over many tasks.
 #
 # The appearances feed both the day summaries and the join, so they are
-# checkpointed once to the session's checkpoint directory rather than
-# recomputed from the feed for each side.
+# written once as a table under the session's checkpoint directory rather
+# than recomputed from the feed for each side.
 _WITHIN_DAY = ("div", "opponent", "side_rank", "goals_for", "goals_against")
 
 
@@ -195,7 +196,7 @@ def _ordered_appearances(fixtures: DataFrame, span: int = 5) -> DataFrame:
     within = day.orderBy(*_WITHIN_DAY)
     prev = within.rowsBetween(-span, -1)
     lost = F.coalesce(F.col("points") == 0, F.lit(False)).cast("int")
-    return a.select(
+    ordered = a.select(
         "team",
         "match_date",
         "div",
@@ -209,7 +210,8 @@ def _ordered_appearances(fixtures: DataFrame, span: int = 5) -> DataFrame:
         .alias("losses_earlier_today"),
         F.coalesce(F.sum("points").over(prev), F.lit(0)).alias("local_points"),
         F.count("points").over(prev).alias("local_matches"),
-    ).checkpoint(eager=True)
+    )
+    return materialize(ordered, "appearances")
 
 
 def _club_days(a: DataFrame, span: int = 5) -> DataFrame:
