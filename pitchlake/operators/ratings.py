@@ -6,7 +6,8 @@
   goal sums per pairing), so each group handed to numpy is bounded by the
   number of clubs in it, not by the number of matches.
 * Connected components use iterative minimum-label propagation, all in Spark
-  joins and aggregates, with lineage cut by a checkpoint each round.
+  joins and aggregates, with lineage cut each round by a table written to
+  the shared checkpoint folder.
 * Elo is a sequential recurrence over fixtures in date order. Clubs in
   different connected components never affect each other, so components run
   in parallel; within one, fixtures stream in order through a task holding
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlake.operators.league import INVITATIONAL
+from pitchlake.plans.workspace import materialize
 
 # Elo parameters: start rating, update factor, home bonus in rating points, scale.
 ELO_START, ELO_K, ELO_HOME, ELO_SCALE = 1500.0, 20.0, 60.0, 400.0
@@ -36,7 +38,7 @@ POISSON_RIDGE = 0.01
 # Connected components -------------------------------------------------------
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df, "components")
 
 
 def connected_team_components(fixtures: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -46,7 +48,8 @@ def connected_team_components(fixtures: DataFrame, max_rounds: int = 100) -> Dat
     neighbours', then the label of that label (pointer jumping, which
     shortens chains of labels); rounds stop when no label changes. The
     change flag is computed in the round's own job and each round's labels
-    are checkpointed, so lineage stays one round long.
+    are written as a table in the shared folder, so lineage stays one round
+    long.
     """
     pairs = fixtures.select(F.col("home_team").alias("a"), F.col("away_team").alias("b"))
     edges = _checkpointed(
