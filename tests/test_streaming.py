@@ -125,3 +125,22 @@ def test_ingest_stream_rejects_a_file_with_another_header(spark, tmp_folder):
     except Exception:
         pass
     assert q.exception() is not None
+
+
+def test_weekly_goals_drop_lines_behind_the_watermark(spark, tmp_folder):
+    landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    batches = [
+        [_row("E0", "3/1/01", "A", "B", "2", "1", "f1", T), _row("E0", "4/1/01", "C", "D", "1", "0", "f1", T)],
+        # A match two months later moves the watermark past the first week.
+        [_row("E0", "5/3/01", "A", "C", "0", "0", "f2", T + dt.timedelta(days=60))],
+        # A line for the first week that lands after that: too late, dropped.
+        [_row("E0", "2/1/01", "B", "D", "4", "4", "f3", T + dt.timedelta(days=61))],
+    ]
+    for b in batches:
+        _land(spark, landing, b)
+        _run(feeds.weekly_goals_stream(_stream(spark, landing), out, ckpt, DRAIN))
+    weeks = {r.week_start.date(): (r.matches, r.goals) for r in feeds.read_weekly_goals(spark, out).collect()}
+    # Weeks run Monday to Monday: 1 January 2001 was a Monday.
+    assert weeks[dt.date(2001, 1, 1)] == (2, 4)
+    assert weeks[dt.date(2001, 3, 5)] == (1, 0)
+    assert len(weeks) == 2
