@@ -63,6 +63,8 @@ def approx_frequent_home_teams(matches: DataFrame, share: float = 0.01, slack: f
     names = candidates.select(F.explode("home_team_freqItems").alias("candidate"))
     tagged = home.join(F.broadcast(names), F.col("home_team") == F.col("candidate"), "left")
     counts = tagged.groupBy("candidate").agg(F.count(F.lit(1)).alias("estimated_rows"))
+    # One row per candidate plus one for all other names: at most
+    # 1 / support + 1 rows, so a window over all of them is safe.
     total = F.sum("estimated_rows").over(Window.partitionBy())
     return (
         counts.withColumn("total", total)
