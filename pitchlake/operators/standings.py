@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.names import STANDINGS_YEARS, unpivot_years
 from pitchlake.functions.text import col, digits_int
+from pitchlake.plans.workspace import materialize
 
 FIRST_YEAR, LAST_YEAR = STANDINGS_YEARS[0], STANDINGS_YEARS[-1]
 # A valid corrected position: 1 to 20, digits only, no leading zero.
@@ -182,14 +183,26 @@ def apply_standing_corrections(standings: DataFrame, corrections: DataFrame) ->
     return apply_cells(standings, winning_corrections(valid)), rejected
 
 
-def standings_cell_history(standings: DataFrame, corrections: DataFrame) -> DataFrame:
+def standings_cell_history(
+    standings: DataFrame, corrections: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Every valid correction in issue order with the cell value before and after it.
 
     The first correction's old value is the standings cell when all of the
     club's rows agree on it, else NULL.
+
+    A correction's old value is the previous correction of its cell. One cell
+    may hold a large share of all corrections, so the rows are range
+    partitioned on the whole order key (team, year, issued_at, correction_id)
+    instead of grouped by cell: a busy cell then spans several tasks. Each
+    task takes the previous row within its own range, and the first row of a
+    range takes the last row of the range before it, from a summary with one
+    row per partition.
     """
     checked = check_corrections(corrections, standings)
-    valid = checked.where(F.col("rejection").isNull())
+    valid = checked.where(F.col("rejection").isNull()).select(
+        "team", "year", "correction_id", "issued_at", "new_position"
+    )
     cells = (
         long_standings(standings)
         .groupBy("team", "year")
@@ -204,16 +217,45 @@ def standings_cell_history(standings: DataFrame, corrections: DataFrame) -> Data
             F.when((F.col("values") == 1) & (F.col("has_null") == 0), F.col("cell")).alias("cell"),
         )
     )
-    w = Window.partitionBy("team", "year").orderBy("issued_at", "correction_id")
-    hist = valid.join(cells, ["team", "year"], "left").select(
-        "team",
-        "year",
-        "correction_id",
-        "issued_at",
-        F.when(F.row_number().over(w) == 1, F.col("cell"))
-        .otherwise(F.lag("new_position").over(w))
-        .alias("old_position"),
+    order = ["team", "year", "issued_at", "correction_id"]
+    n = partitions or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The partition number is written with the rows so every branch below
+    # sees the same ranges.
+    ranged = materialize(
+        valid.repartitionByRange(n, *order).withColumn("part", F.spark_partition_id()),
+        "cell-corrections",
+    )
+    # Ranges are in key order, so a range's predecessor is the last row of the
+    # previous non-empty range. One row per partition: safe to order globally
+    # and to broadcast.
+    last = ranged.groupBy("part").agg(F.max(F.struct(*order, "new_position")).alias("last"))
+    before = last.select(
+        "part", F.lag("last").over(Window.orderBy("part")).alias("before")
+    )
+    w = Window.partitionBy("part", "team", "year").orderBy("issued_at", "correction_id")
+    local = ranged.select(
+        *order,
+        "part",
         "new_position",
+        (F.row_number().over(w) == 1).alias("range_first"),
+        F.lag("new_position").over(w).alias("local_old"),
+    )
+    b = F.col("before")
+    same_cell = b.isNotNull() & (b["team"] == F.col("team")) & (b["year"] == F.col("year"))
+    hist = (
+        local.join(F.broadcast(before), "part", "left")
+        .join(cells, ["team", "year"], "left")
+        .select(
+            "team",
+            "year",
+            "correction_id",
+            "issued_at",
+            F.when(~F.col("range_first"), F.col("local_old"))
+            .when(same_cell, b["new_position"])
+            .otherwise(F.col("cell"))
+            .alias("old_position"),
+            "new_position",
+        )
     )
     return hist.withColumn("applied", ~F.col("new_position").eqNullSafe(F.col("old_position")))
 
