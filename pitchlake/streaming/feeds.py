@@ -383,10 +383,17 @@ def league_table_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
         seasons = [r["season"] for r in clean.select("season").distinct().collect()]
         if not seasons:
             return
-        logged = deliveries.read().where(F.col("season").isin(seasons)).select(*fixture_cols)
-        current = feed.clean_fixtures(logged)
+        # A fixture key holds its league and date, so every delivery of a
+        # fixture lies in one (div, season): the log is cut to the touched
+        # league seasons before the latest delivery per fixture is taken.
         touched = clean.select("div", "season").distinct()
-        fresh = league.league_table_by_season(current.join(touched, ["div", "season"], "left_semi"))
+        logged = (
+            deliveries.read()
+            .where(F.col("season").isin(seasons))
+            .join(touched, ["div", "season"], "left_semi")
+            .select(*fixture_cols)
+        )
+        fresh = league.league_table_by_season(feed.clean_fixtures(logged))
         tables.write(fresh, batch_id)
 
     return _start(source.writeStream.foreachBatch(refresh), checkpoint, trigger)
