@@ -102,10 +102,10 @@ def computed_vs_published_position(table: DataFrame, standings: DataFrame) -> Da
     """Positions computed from results against the published ones, per club, year and league.
 
     ``table`` is a league table by season; season ``y`` meets standings year ``y``.
-    Identical standings rows count once; differing rows of a club give the
-    smallest digits-only position.
+    Differing rows of a club give the smallest digits-only position; repeated
+    rows cannot change a minimum, so they need no separate distinct pass.
     """
-    published = best_positions(standings.distinct())
+    published = best_positions(standings)
     computed = table.where(F.col("season").between(FIRST_YEAR, LAST_YEAR)).select(
         "team", F.col("season").alias("year"), "div", F.col("position").alias("computed_position")
     )
