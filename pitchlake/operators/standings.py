@@ -58,8 +58,12 @@ def standings_year_over_year(standings: DataFrame) -> DataFrame:
 
 
 def standings_position_ties(standings: DataFrame) -> DataFrame:
-    """Places held by two or more clubs in a league and year, with the sorted names."""
-    cells = long_standings(standings.distinct(), ("team", "div")).select(
+    """Places held by two or more clubs in a league and year, with the sorted names.
+
+    Club names are gathered as a set, so repeated standings rows need no
+    separate distinct pass.
+    """
+    cells = long_standings(standings, ("team", "div")).select(
         "div", "year", "team", digits_int("cell").alias("position")
     )
     return (
