@@ -12,8 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.llm.decontamination import find_leaks
+from pitchlake.llm.line_dedup import drop_repeated_lines
 from pitchlake.llm.packing import pack_documents
+from pitchlake.llm.quality_rules import clean_documents
 from pitchlake.llm.sharding import assign_shards
+from pitchlake.llm.simhash import near_duplicate_groups
 from pitchlake.llm.tables import stored, with_running_totals
 from pitchlake.llm.token_files import read_token_files, write_token_files
 from pitchlake.plans.workspace import fresh_folder
@@ -37,6 +41,37 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line, exactly or within one word."""
+    return drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, and where."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for every document."""
+    judged = clean_documents(read_table(spark, folder, "documents"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "lost_words",
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), byte_tokenizer())
