@@ -39,33 +39,41 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().translate(_FOLD).split() if text else []
 
 
-def embed(windows: np.ndarray, sizes: np.ndarray, repeat_seed: int) -> np.ndarray:
-    """Random walks over word sequences: a row of ``3 * width`` words for each window.
+def embed(windows: np.ndarray, sizes: np.ndarray, repeat_seed: int, steps: int) -> np.ndarray:
+    """Random walks over word sequences: a row of ``steps`` words for each window.
 
     Every step writes the current word; whether the walk then moves on is a random
     bit that depends on the step and the word alone. Walks over similar sequences
-    soon fall into step again, so few edits leave few different places.
+    soon fall into step again, so few edits leave few different places. A walk
+    that has passed its window's ``size`` writes zeros.
     """
-    n, width = windows.shape
-    padded = np.concatenate([windows, np.zeros((n, 1), dtype=windows.dtype)], axis=1)
-    at, rows = np.zeros(n, dtype=np.int64), np.arange(n)
-    out = np.zeros((n, 3 * width), dtype=np.uint64)
-    for step in range(3 * width):
-        word = padded[rows, np.minimum(at, sizes)].astype(np.uint64)
-        out[:, step] = word
-        mixed = (word + np.uint64(step * 2654435761 + repeat_seed * 40503 + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        at += ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(63)).astype(np.int64)
+    n = len(windows)
+    padded = np.concatenate([windows, np.zeros((n, 1), dtype=windows.dtype)], axis=1).astype(np.uint64)
+    width, words = padded.shape[1], padded.ravel()
+    at = np.arange(n) * width
+    ends = at + sizes
+    out = np.zeros((steps, n), dtype=np.uint64)
+    for step in range(steps):
+        word = words[np.minimum(at, ends, out=at)]
+        out[step] = word
+        word = (word + np.uint64(step * 2654435761 + repeat_seed * 40503 + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        word ^= word >> np.uint64(29)
+        word *= np.uint64(0xBF58476D1CE4E5B9)
+        at += (word >> np.uint64(63)).view(np.int64)
     return out
 
 
 def keys_of(windows: np.ndarray, sizes: np.ndarray, repeat_seed: int) -> np.ndarray:
-    """A hash of some places of each window's embedding, drawn anew for each repeat."""
-    walk = embed(windows, sizes, repeat_seed)
-    # Places up to where a walk ends as a rule: later ones hold no words.
-    places = np.random.default_rng(repeat_seed).integers(0, 2 * windows.shape[1], SAMPLED)
-    key = np.full(len(windows), repeat_seed, dtype=np.uint64)
-    for place in places:
-        key = (key ^ walk[:, place]) * np.uint64(0x9E3779B97F4A7C15)
+    """A hash of some places of each window's embedding, drawn anew for each repeat.
+
+    Words after a window's ``size`` must be zeros.
+    """
+    # A walk needs two steps a word on average; later places seldom hold words.
+    shares = np.random.default_rng(repeat_seed).random(SAMPLED)
+    walk = embed(windows, sizes, repeat_seed, 2 * windows.shape[1])
+    key, rows = sizes.astype(np.uint64), np.arange(len(windows))
+    for share in shares:
+        key = (key ^ walk[(share * 2 * sizes).astype(np.int64), rows]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(31)
     return key
 
@@ -107,29 +115,33 @@ class Index:
         for _, ids, _ in self.items:
             own = np.array(ids, dtype=np.int64)
             self.pairs[self.pair(own[:-1], own[1:])] = True
-        self.classes = [self._keyed(members) for _, members in sorted(classes.items())]
+        # For each class: window size and edits allowed, by number of repeats that the recall needs.
+        self.classes: list[tuple[int, int, int]] = []
+        self.by_key: list[dict[int, list[int]]] = []
+        for _, members in sorted(classes.items()):
+            self._add_class(members)
 
     @staticmethod
     def pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (left * 1_000_003 + right * 7_919) & ((1 << PAIR_BITS) - 1)
 
-    def _keyed(self, members: list[int]) -> tuple:
-        """Window size, edits allowed, and items by key for as many repeats as the recall needs."""
+    def _add_class(self, members: list[int]) -> None:
+        """Key the items' windows, in as many repeats as the recall needs."""
         width = min(len(self.items[m][1]) for m in members)
         edits = max(self.items[m][2] for m in members)
         windows = np.array([self.items[m][1][:width] for m in members], dtype=np.int64)
         sizes = np.full(len(members), width)
         changed, changed_sizes = self._changed(windows, edits)
-        by_key: list[dict] = []
-        found = np.zeros(len(changed), dtype=bool)
-        while len(by_key) < MAX_REPEATS and (not by_key or found.mean() < RECALL):
-            keys = keys_of(windows, sizes, len(by_key))
-            found |= np.resize(keys, len(changed)) == keys_of(changed, changed_sizes, len(by_key))
-            own = defaultdict(list)
+        found, k = np.zeros(len(changed), dtype=bool), 0
+        while k < MAX_REPEATS and (k == 0 or found.mean() < RECALL):
+            keys = keys_of(windows, sizes, k)
+            found |= np.resize(keys, len(changed)) == keys_of(changed, changed_sizes, k)
+            if k == len(self.by_key):
+                self.by_key.append({})
             for key, m in zip(keys.tolist(), members):
-                own[key].append(m)
-            by_key.append(dict(own))
-        return width, edits, by_key
+                self.by_key[k].setdefault(key, []).append(m)
+            k += 1
+        self.classes.append((width, edits, k))
 
     def _changed(self, windows: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows with as many random edits as are allowed, to measure the recall."""
@@ -153,27 +165,36 @@ class Index:
             ids[done : done + len(words)] = list(map(self.number.get, words, repeat(0)))
             done += len(words)
         known = (ids[:-1] > 0) & (ids[1:] > 0) & self.pairs[self.pair(ids[:-1], ids[1:])]
-        total = np.concatenate([[0], known.cumsum()])
-        best: dict[tuple[int, int], tuple] = {}
-        for width, edits, by_key in self.classes:
+        widest = max((width for width, _, _ in self.classes), default=0)
+        total = np.concatenate([[0], known.cumsum(dtype=np.int32)])
+        total = np.pad(total, (0, widest), mode="edge")
+        starts, widths, repeats = [], [], []
+        for width, edits, n_repeats in self.classes:
             # An edit touches two pairs of neighbours at most; other windows can't be near an item.
-            last = len(ids) - max(1, width - edits) + 1
-            starts = np.arange(max(0, last))
-            reach = np.minimum(starts + width - 1, len(total) - 1)
-            starts = starts[total[reach] - total[starts] >= width - 1 - 2 * edits]
-            for begin in range(0, len(starts), 20_000):
-                self._verify(ids, ends, starts[begin : begin + 20_000], width, by_key, best)
+            pairs = total[width - 1 : width - 1 + len(ids)] - total[: len(ids)]
+            near = np.flatnonzero(pairs >= width - 1 - 2 * edits)
+            starts.append(near)
+            widths.append(np.full(len(near), width))
+            repeats.append(np.full(len(near), n_repeats))
+        best: dict[tuple[int, int], tuple] = {}
+        if starts:
+            rows = [np.concatenate(x) for x in (starts, widths, repeats)]
+            for begin in range(0, len(rows[0]), 20_000):
+                self._verify(ids, ends, *[x[begin : begin + 20_000] for x in rows], best)
         return [(text, self.items[m][0], *found) for (text, m), found in best.items()]
 
-    def _verify(self, ids, ends, starts, width, by_key, best) -> None:
+    def _verify(self, ids, ends, starts, widths, repeats, best) -> None:
+        """Compare windows with the items whose keys they share; ``best`` takes the closest place of each."""
         text = np.searchsorted(ends, starts, side="right")
         stop = ends[text]
-        at = starts[:, None] + np.arange(width)
-        windows = np.where(at < stop[:, None], ids[np.minimum(at, len(ids) - 1)], 0)
-        sizes, tried = np.full(len(starts), width), set()
-        for k, own in enumerate(by_key):
-            for row, key in enumerate(keys_of(windows, sizes, k).tolist()):
-                for m in own.get(key, ()):
+        at = starts[:, None] + np.arange(widths.max(initial=0))
+        inside = at < np.minimum(stop, starts + widths)[:, None]
+        windows = np.where(inside, ids[np.minimum(at, len(ids) - 1)], 0)
+        tried = set()
+        for k, by_key in enumerate(self.by_key[: repeats.max(initial=0)]):
+            rows = np.flatnonzero(repeats > k)
+            for row, key in zip(rows.tolist(), keys_of(windows[rows], widths[rows], k).tolist()):
+                for m in by_key.get(key, ()):
                     where = (int(text[row]), m)
                     if (row, m) in tried or best.get(where, (0, 0, 1))[2] == 0:
                         continue
@@ -223,7 +244,7 @@ def find_leaks(
             index = Index(part, max_edits, min_words)
             for batch in batches:
                 ids = batch["doc_id"].tolist()
-                for portion in in_portions(batch["text"]):
+                for portion in in_portions(batch["text"], 8_000_000):
                     found = index.search(batch["text"].iloc[portion].tolist())
                     yield pd.DataFrame(
                         [(ids[portion.start + text], *rest) for text, *rest in found],

@@ -5,69 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.tables import stored
+from pitchlake.llm.tables import sent_if_small, stored, with_running_totals
 
 # Lines with fewer words are compared exactly only: one word is too large a part of them.
 MIN_WORDS = 8
 # Sums of hashes are kept below this power of two, so that they never overflow.
-HASH_BITS = 61
+MODULUS = 1 << 61
 PLACE = ["doc", "text_hash", "line"]
 LINE_ID = ["h1", "h2"]
 
 
-def _pair_hash(word: Column, following: Column) -> Column:
-    return F.xxhash64(word, following).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-
-
-def _halves(words: str) -> Column:
-    """Hashes of the first and last half of a line, for its own length and one word less.
-
-    Lines within one changed, added or missing word agree in one of them.
-    """
-    first = [f"xxhash64(1, substring_index(text, ' ', int({n} div 2)))" for n in (words, f"({words} - 1)")]
-    last = [f"xxhash64(2, substring_index(text, ' ', -int(({n} + 1) div 2)))" for n in (words, f"({words} - 1)")]
-    return F.expr(f"if({words} >= {MIN_WORDS}, array_distinct(array({', '.join(first + last)})), array())")
+def _pair(word: Column, following: Column) -> Column:
+    return F.xxhash64(word, following).bitwiseAND(F.lit(MODULUS - 1))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Every line with no word or one word left out: ``gap`` (0: none) and a hash of what is left.
+    """Every line whole (``gap`` 0) and with each word left out (``gap``: its number), as a hash of what is ``left``.
 
     The hash is a sum over neighbouring words, so leaving out a word changes three terms.
     """
-    ends = F.array(F.lit(0).cast("long"))
-    hashed = F.concat(ends, F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), ends)
-    lines = lines.withColumn("hashed", hashed).withColumn("words", F.size("hashed") - 2)
-    pairs = F.zip_with(F.expr("slice(hashed, 1, words + 1)"), F.expr("slice(hashed, 2, words + 1)"), _pair_hash)
-    bridges = F.zip_with(F.expr("slice(hashed, 1, words)"), F.expr("slice(hashed, 3, words)"), _pair_hash)
-    lines = lines.withColumn("pairs", pairs).withColumn("bridges", bridges)
-    modulus = F.lit(1 << HASH_BITS)
-    whole = F.aggregate("pairs", F.lit(0).cast("long"), lambda done, x: F.pmod(done + x, modulus))
-    lost = F.zip_with(F.expr("slice(pairs, 1, words)"), F.expr("slice(pairs, 2, words)"), lambda a, b: a + b)
-    change = F.zip_with("bridges", lost, lambda new, old: new - old)
-    changes = F.concat(F.array(F.lit(0).cast("long")), change)
-    out = lines.select(*LINE_ID, "first", "words", whole.alias("whole"), F.posexplode(changes).alias("gap", "change"))
-    return out.withColumn("left", F.pmod(F.col("whole") + F.col("change"), modulus)).drop("whole", "change")
+    end = F.array(F.lit(0).cast("long"))
+    words = F.concat(end, F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), end)
+    words = lines.select("n", words.alias("words")).withColumn("size", F.size("words") - 1)
+    pairs = F.zip_with(F.expr("slice(words, 1, size)"), F.expr("slice(words, 2, size)"), _pair)
+    total = F.aggregate(pairs, F.lit(0).cast("long"), lambda done, x: F.pmod(done + x, F.lit(MODULUS)))
+    # The first of ``size`` places is the line's begin; leaving that out leaves the line whole.
+    out = words.select("n", "size", "words", total.alias("total"), F.posexplode(F.expr("slice(words, 1, size)")).alias("gap", "word"))
+    before, after = F.get("words", F.col("gap") - 1), F.get("words", F.col("gap") + 1)
+    cut = F.col("total") - _pair(before, F.col("word")) - _pair(F.col("word"), after) + _pair(before, after)
+    left = F.when(F.col("gap") == 0, F.col("total")).otherwise(F.pmod(cut, F.lit(MODULUS)))
+    return out.select("n", "size", "gap", left.alias("left"))
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """Of distinct ``lines``, those within one word of a line that comes first: ``h1``, ``h2``."""
+    """Numbers ``n`` of the ``lines`` that are within one word of a line with a smaller number."""
     variants = stored(_variants(lines), "line-variants")
-    # What a variant offers, and what it looks for. Lines of one length match where the same word
-    # is left out; a line also matches one that is a word longer, with that word left out.
-    same = F.xxhash64(F.lit(1), "left", "gap", "words")
+    # Lines of one length match where the same word is left out. A line also matches one that is
+    # a word longer, with that word left out: what the one offers the other looks for.
+    same = F.xxhash64(F.lit(1), "left", "gap", "size")
     whole, cut = F.xxhash64(F.lit(2), "left"), F.xxhash64(F.lit(3), "left")
     is_whole = F.col("gap") == 0
-    offers = variants.select("first", *LINE_ID, "gap", F.explode(F.when(is_whole, F.array(whole)).otherwise(F.array(same, cut))).alias("key"))
-    sought = variants.select("first", *LINE_ID, "gap", F.explode(F.when(is_whole, F.array(cut)).otherwise(F.array(same, whole))).alias("key"))
-    earliest = offers.groupBy("key").agg(F.min(F.struct("first", *LINE_ID, "gap")).alias("other"))
-    found = sought.join(earliest, "key").filter(F.col("other.first") < F.col("first"))
-    found = found.select(*LINE_ID, "gap", F.col("other.h1").alias("o1"), F.col("other.h2").alias("o2"), F.col("other.gap").alias("other_gap"))
-    text = lines.select(*LINE_ID, "text")
-    other = lines.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), F.col("text").alias("other_text"))
+    offered = F.explode(F.when(is_whole, F.array(whole)).otherwise(F.array(same, cut))).alias("key")
+    sought = F.explode(F.when(is_whole, F.array(cut)).otherwise(F.array(same, whole))).alias("key")
+    earliest = variants.select("n", "gap", offered).groupBy("key")
+    earliest = earliest.agg(F.min("n").alias("other"), F.min_by("gap", "n").alias("other_gap"))
+    found = variants.select("n", "gap", sought).join(earliest, "key").filter("other < n").drop("key").distinct()
+    found = stored(found, "line-pairs")
+    other = lines.select(F.col("n").alias("other"), F.col("text").alias("other_text"))
     left = F.filter(F.split("text", " "), lambda word, at: at != F.col("gap") - 1)
     other_left = F.filter(F.split("other_text", " "), lambda word, at: at != F.col("other_gap") - 1)
-    # Equal remains with one word left out at most on either side: the edit distance is one word.
-    return found.distinct().join(text, LINE_ID).join(other, ["o1", "o2"]).filter(left == other_left).select(*LINE_ID).distinct()
+    # Equal remains with one word left out on either side at most: the edit distance is one word.
+    return found.join(lines, "n").join(other, "other").filter(left == other_left).select("n").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,8 +68,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     For each distinct line, hashes of the line and of all its variants with one
     word left out are joined with the earliest line of equal hash, and the words
-    are then compared. Only lines that share a half with another line get that
-    far; the others can't be within one word of any.
+    are then compared. Only lines that begin or end in the same four words as
+    another get that far; the others can't be within one word of any.
 
     Returns all rows and columns with the text cleaned, and ``n_lines`` and
     ``n_removed``; columns of ``docs`` with these names are replaced. A text may
@@ -89,32 +77,43 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     and text are treated as one, and keep the same lines.
     """
     docs = docs.drop("n_lines", "n_removed")
-    doc, text = docs[id_column], docs[text_column]
-    split = docs.select(
-        doc.alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "text")
-    ).filter(F.trim(F.translate("text", "\t\r\v\f", "    ")) != "")
-    split = split.withColumn("h1", F.xxhash64("text")).withColumn("h2", F.xxhash64(F.lit(1), "text"))
-    words = "(length(text) - length(replace(text, ' ', '')) + 1)"
-    lines = stored(split.select(*PLACE, *LINE_ID, _halves(words).alias("halves")), "lines")
-
-    first = lines.groupBy(*LINE_ID).agg(F.min(F.struct(*PLACE)).alias("first"), F.any_value("halves").alias("halves"))
-    first = stored(first, "distinct-lines")
-    halves = first.select(*LINE_ID, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().filter("count > 1").select("half")
-    candidates = first.drop("halves").join(halves.join(shared, "half").select(*LINE_ID).distinct(), LINE_ID)
-    candidates = candidates.select("first", *[F.col(f"first.{c}").alias(c) for c in PLACE])
-    # Joined by place, so that a line which fills many texts is fetched once.
-    same_place = [split[c].eqNullSafe(candidates[c]) for c in PLACE]
-    near = stored(
-        split.join(candidates, same_place).select("first", *[split[c] for c in [*LINE_ID, "text"]]).distinct(),
-        "candidate-lines",
+    named = docs.select(docs[id_column].alias("doc"), F.xxhash64(docs[text_column]).alias("text_hash"), docs[text_column].alias("text"))
+
+    def split(texts: DataFrame) -> DataFrame:
+        rows = texts.select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        return rows.filter(F.ltrim("text", F.lit(" \t\r\v\f")) != "")
+
+    half = MIN_WORDS // 2
+    long_enough = F.substring_index("text", " ", MIN_WORDS - 1) != F.col("text")
+    lines = stored(
+        split(named).select(
+            *PLACE,
+            F.xxhash64("text").alias("h1"),
+            F.xxhash64(F.lit(1), "text").alias("h2"),
+            F.when(long_enough, F.xxhash64(F.lit(2), F.substring_index("text", " ", half))).alias("begins"),
+            F.when(long_enough, F.xxhash64(F.lit(3), F.substring_index("text", " ", -half))).alias("ends"),
+        ),
+        "lines",
     )
-    kept = first.join(_near_repeats(near), LINE_ID, "left_anti").select("first.*")
-    gone = lines.join(kept, [lines[c].eqNullSafe(kept[c]) for c in PLACE], "left_anti")
-    gone = gone.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("gone"))
+    first = lines.groupBy(*LINE_ID).agg(F.min(F.struct(*PLACE)).alias("first"), F.min("begins").alias("begins"), F.min("ends").alias("ends"))
+    first = stored(first.select("first.*", "begins", "ends"), "distinct-lines")
+
+    sides = first.filter("begins is not null").select(*PLACE, F.explode(F.array("begins", "ends")).alias("side"))
+    shared = sides.groupBy("side").count().filter("count > 1").select("side")
+    candidates = stored(sides.join(shared, "side").select(*PLACE).distinct(), "candidate-places")
+    texts = stored(candidates.select("doc", "text_hash").distinct(), "candidate-texts")
+    near = split(_matching(named, texts, "left_semi"))
+    near = _matching(near, candidates, "left_semi").distinct()
+    near = near.repartitionByRange(*PLACE).withColumns({"part": F.spark_partition_id(), "one": F.lit(1)})
+    near = with_running_totals(stored(near, "candidate-lines"), "part", [F.col(c) for c in PLACE], {"one": "n"})
+    near = stored(near.select("n", *PLACE, "text"), "numbered-lines")
+    repeats = near.join(_near_repeats(near.select("n", "text")), "n").select(*PLACE)
+    gone = _matching(lines.select(*PLACE), first.select(*PLACE), "left_anti").union(repeats)
+    gone = stored(gone.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("gone")), "repeated-lines")
 
     # The column that takes the number of removed lines first holds the text's hash.
-    parts = docs.withColumns({text_column: F.split(text, "\n"), "n_removed": F.xxhash64(text)})
+    parts = docs.withColumns({text_column: F.split(text_column, "\n"), "n_removed": F.xxhash64(text_column)})
+    gone = sent_if_small(gone)
     same_text = parts[id_column].eqNullSafe(gone["doc"]) & (parts["n_removed"] == gone["text_hash"])
     joined = parts.join(gone, same_text, "left")
     places = F.array_except(F.sequence(F.lit(0), F.size(parts[text_column]) - 1), gone["gone"])
@@ -125,3 +124,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.when(parts[text_column].isNull(), 0).otherwise(F.size(parts[text_column])).alias("n_lines"),
         F.when(gone["gone"].isNull(), 0).otherwise(F.size(gone["gone"])).alias("n_removed"),
     )
+
+
+def _matching(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Rows with (or, for an anti join, without) an equal place in ``places``; null ids are equal."""
+    places = sent_if_small(places)
+    return rows.join(places, [rows[c].eqNullSafe(places[c]) for c in places.columns], how)

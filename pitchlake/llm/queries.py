@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.decontamination import find_leaks
+from pitchlake.llm.licenses import find_licenses
 from pitchlake.llm.line_dedup import drop_repeated_lines
 from pitchlake.llm.packing import pack_documents
+from pitchlake.llm.quality_model import held_out, score_quality, train_quality_model
 from pitchlake.llm.quality_rules import clean_documents
 from pitchlake.llm.sharding import assign_shards
 from pitchlake.llm.simhash import near_duplicate_groups
+from pitchlake.llm.suffix_dedup import drop_repeated_strings
 from pitchlake.llm.tables import stored, with_running_totals
 from pitchlake.llm.token_files import read_token_files, write_token_files
 from pitchlake.plans.workspace import fresh_folder
 from pitchlake.sources.files import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+# A document with at least this score is taken as good.
+GOOD_SCORE = 0.3
 
 
 def byte_tokenizer() -> str:
@@ -46,6 +51,35 @@ def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_lines(read_table(spark, folder, "documents"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document, with a model of the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = train_quality_model(docs, read_table(spark, folder, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        "score",
+        F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices that documents hold."""
+    return find_licenses(read_table(spark, folder, "documents"))
+
+
+def repeated_strings_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    cut = drop_repeated_strings(read_table(spark, folder, "documents"), length=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)

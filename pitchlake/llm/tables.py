@@ -66,3 +66,15 @@ def with_running_totals(df: DataFrame, part: str, order: list[Column], totals: d
         .withColumns({name: F.col(name) + F.col(f"before_{name}") for name in totals.values()})
         .drop(*[f"before_{name}" for name in totals.values()])
     )
+
+
+# Rows of a few numbers that every executor may be sent at once, some tens of megabytes.
+SMALL_ROWS = 500_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it has few rows; a larger one is shuffled for its join.
+
+    ``table`` must be stored, so that counting it is cheap.
+    """
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
