@@ -26,7 +26,8 @@ SAMPLED = 4
 CLASS_WIDTH = 1.06
 # Benchmark text that tasks hold at once; a larger benchmark takes more passes.
 PASS_BYTES = 16_000_000
-PAIR_BITS = 22
+# Neighbouring words by which windows are chosen, and bits of their hash.
+GRAM, GRAM_BITS = 4, 22
 
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -111,10 +112,9 @@ class Index:
             if len(ids) >= min_words:
                 classes[int(np.log(len(ids)) / np.log(CLASS_WIDTH))].append(len(self.items))
                 self.items.append((name, ids, int(max_edits * len(ids))))
-        self.pairs = np.zeros(1 << PAIR_BITS, dtype=bool)
+        self.grams = np.zeros(1 << GRAM_BITS, dtype=bool)
         for _, ids, _ in self.items:
-            own = np.array(ids, dtype=np.int64)
-            self.pairs[self.pair(own[:-1], own[1:])] = True
+            self.grams[self.gram(np.array(ids, dtype=np.int64))] = True
         # For each class: window size and edits allowed, by number of repeats that the recall needs.
         self.classes: list[tuple[int, int, int]] = []
         self.by_key: list[dict[int, list[int]]] = []
@@ -122,8 +122,14 @@ class Index:
             self._add_class(members)
 
     @staticmethod
-    def pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left * 1_000_003 + right * 7_919) & ((1 << PAIR_BITS) - 1)
+    def gram(ids: np.ndarray) -> np.ndarray:
+        """A small number for every ``GRAM`` neighbouring words."""
+        ids = ids.astype(np.uint64)
+        mixed = ids[: len(ids) - GRAM + 1]
+        for k in range(1, GRAM):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + ids[k : len(ids) - GRAM + 1 + k]
+            mixed ^= mixed >> np.uint64(32)
+        return (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - GRAM_BITS)).view(np.int64)
 
     def _add_class(self, members: list[int]) -> None:
         """Key the items' windows, in as many repeats as the recall needs."""
@@ -164,15 +170,17 @@ class Index:
         for words in split:
             ids[done : done + len(words)] = list(map(self.number.get, words, repeat(0)))
             done += len(words)
-        known = (ids[:-1] > 0) & (ids[1:] > 0) & self.pairs[self.pair(ids[:-1], ids[1:])]
+        known = np.zeros(0, dtype=bool)
+        if len(ids) >= GRAM:
+            known = self.grams[self.gram(ids)] & (ids[: len(ids) - GRAM + 1] > 0)
         widest = max((width for width, _, _ in self.classes), default=0)
         total = np.concatenate([[0], known.cumsum(dtype=np.int32)])
-        total = np.pad(total, (0, widest), mode="edge")
+        total = np.pad(total, (0, widest + GRAM), mode="edge")
         starts, widths, repeats = [], [], []
         for width, edits, n_repeats in self.classes:
-            # An edit touches two pairs of neighbours at most; other windows can't be near an item.
-            pairs = total[width - 1 : width - 1 + len(ids)] - total[: len(ids)]
-            near = np.flatnonzero(pairs >= width - 1 - 2 * edits)
+            # An edit touches so many grams at most; other windows can't be near an item.
+            grams = width - GRAM + 1
+            near = np.flatnonzero(total[grams : grams + len(ids)] - total[: len(ids)] >= grams - GRAM * edits)
             starts.append(near)
             widths.append(np.full(len(near), width))
             repeats.append(np.full(len(near), n_repeats))
@@ -220,7 +228,7 @@ def find_leaks(
     """Benchmark items that texts hold whole, up to a share of changed words.
 
     Windows of an item's size begin at every word of every text. Those that have
-    enough of the benchmark's word pairs are embedded by random walks, so that
+    enough of the benchmark's four-word sequences are embedded by random walks, so that
     few edits become few differing places; windows and items that agree in some
     sampled places are then compared by exact edit distance. Sampling is repeated
     until ``RECALL`` of randomly edited items are found; unedited ones always are.
