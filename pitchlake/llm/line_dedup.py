@@ -30,15 +30,43 @@ def _variants(lines: DataFrame) -> DataFrame:
     pairs = F.zip_with(F.expr("slice(words, 1, size)"), F.expr("slice(words, 2, size)"), _pair)
     total = F.aggregate(pairs, F.lit(0).cast("long"), lambda done, x: F.pmod(done + x, F.lit(MODULUS)))
     # The first of ``size`` places is the line's begin; leaving that out leaves the line whole.
-    out = words.select("n", "size", "words", total.alias("total"), F.posexplode(F.expr("slice(words, 1, size)")).alias("gap", "word"))
-    before, after = F.get("words", F.col("gap") - 1), F.get("words", F.col("gap") + 1)
-    cut = F.col("total") - _pair(before, F.col("word")) - _pair(F.col("word"), after) + _pair(before, after)
+    words = words.select(
+        "n",
+        "size",
+        total.alias("total"),
+        F.concat(end, F.expr("slice(words, 1, size - 1)")).alias("before"),
+        F.expr("slice(words, 1, size)").alias("word"),
+        F.expr("slice(words, 2, size)").alias("after"),
+    )
+    out = words.select("n", "size", "total", F.posexplode(F.arrays_zip("before", "word", "after")).alias("gap", "x"))
+    before, word, after = (F.col(f"x.{c}") for c in ("before", "word", "after"))
+    cut = F.col("total") - _pair(before, word) - _pair(word, after) + _pair(before, after)
     left = F.when(F.col("gap") == 0, F.col("total")).otherwise(F.pmod(cut, F.lit(MODULUS)))
     return out.select("n", "size", "gap", left.alias("left"))
 
 
+def _sharing(lines: DataFrame, keys: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the lines that have one of their ``keys`` in common with another line."""
+    keyed = lines.select(*columns, F.explode(keys).alias("shared"))
+    common = keyed.groupBy("shared").count().filter("count > 1").select("shared")
+    return keyed.join(common, "shared").select(*columns).distinct()
+
+
+def _halves() -> Column:
+    """Hashes of the first and the last half of a line, for its own number of words and for one less.
+
+    Lines within one changed, added or missing word agree in one of them.
+    """
+    sizes = ("words", "(words - 1)")
+    first = [f"xxhash64(1, substring_index(text, ' ', int({n} div 2)))" for n in sizes]
+    last = [f"xxhash64(2, substring_index(text, ' ', -int(({n} + 1) div 2)))" for n in sizes]
+    return F.expr(f"array_distinct(array({', '.join(first + last)}))")
+
+
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """Numbers ``n`` of the ``lines`` that are within one word of a line with a smaller number."""
+    counted = lines.withColumn("words", F.size(F.split("text", " ")))
+    lines = stored(lines.join(_sharing(counted, _halves(), ["n"]), "n"), "half-equal-lines")
     variants = stored(_variants(lines), "line-variants")
     # Lines of one length match where the same word is left out. A line also matches one that is
     # a word longer, with that word left out: what the one offers the other looks for.
@@ -69,7 +97,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     For each distinct line, hashes of the line and of all its variants with one
     word left out are joined with the earliest line of equal hash, and the words
     are then compared. Only lines that begin or end in the same four words as
-    another get that far; the others can't be within one word of any.
+    another, and then share a half with one, get that far; the others can't be
+    within one word of any.
 
     Returns all rows and columns with the text cleaned, and ``n_lines`` and
     ``n_removed``; columns of ``docs`` with these names are replaced. A text may
@@ -98,9 +127,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     first = lines.groupBy(*LINE_ID).agg(F.min(F.struct(*PLACE)).alias("first"), F.min("begins").alias("begins"), F.min("ends").alias("ends"))
     first = stored(first.select("first.*", "begins", "ends"), "distinct-lines")
 
-    sides = first.filter("begins is not null").select(*PLACE, F.explode(F.array("begins", "ends")).alias("side"))
-    shared = sides.groupBy("side").count().filter("count > 1").select("side")
-    candidates = stored(sides.join(shared, "side").select(*PLACE).distinct(), "candidate-places")
+    candidates = _sharing(first.filter("begins is not null"), F.array("begins", "ends"), PLACE)
+    candidates = stored(candidates, "candidate-places")
     texts = stored(candidates.select("doc", "text_hash").distinct(), "candidate-texts")
     near = split(_matching(named, texts, "left_semi"))
     near = _matching(near, candidates, "left_semi").distinct()
