@@ -9,9 +9,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 
-# Words whose ids a worker remembers before it starts anew, and words encoded in one call.
-CACHED_WORDS = 400_000
+# Words whose ids a worker remembers before it starts anew, words encoded in one call, and
+# characters split at once: few enough for the words to stay in the processor's cache.
+CACHED_WORDS = 1_000_000
 WORDS_A_CALL = 512
+PORTION = 200_000
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
@@ -54,7 +56,8 @@ class Encoder:
                 for x in parts.get("added_tokens", [])
             )
         )
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes | bool] = {}
+        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"} if self.by_word else {}
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for token, k in self.tokenizer.get_vocab().items():
             self.opens[k] = token.startswith("Ġ")  # how a byte-level vocabulary writes a space
@@ -62,48 +65,53 @@ class Encoder:
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of each word with a space before it; None where it can't stand alone."""
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of each word with a space before it; False where it can't stand alone."""
+        known, alone, marked = self.words, [], []
         for word in words:
             if not word or word[0].isspace():
-                self.words[word] = None
-        words = [w for w in words if w and not w[0].isspace()]
-        groups = [words[i : i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
+                known[word] = False
+            elif word[-1] in self.marks and word[:-1].isalpha():
+                marked.append(word)  # letters and a mark are always encoded apart
+                if word[:-1] not in known and word[:-1] not in words:
+                    alone.append(word[:-1])
+            else:
+                alone.append(word)
+        groups = [alone[i : i + WORDS_A_CALL] for i in range(0, len(alone), WORDS_A_CALL)]
         texts = [" " + " ".join(group) for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, dtype=self.type)
             cuts = (np.flatnonzero(self.opens[ids]) * self.type.itemsize).tolist()
             packed = ids.tobytes()
             if len(cuts) == len(group):
-                self.words.update(zip(group, map(packed.__getitem__, map(slice, cuts, [*cuts[1:], len(packed)]))))
+                known.update(zip(group, map(packed.__getitem__, map(slice, cuts, [*cuts[1:], len(packed)]))))
             else:
-                self.words.update((word, self.whole(" " + word)) for word in group)
+                known.update((word, self.whole(" " + word)) for word in group)
+        for word in marked:
+            known[word] = known[word[:-1]] + self.marks[word[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed as ``type``; a null text has none."""
         if not self.by_word:
             return [self.whole(text) if text else b"" for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        pieces = [text.split(" ") if text else [""] for text in texts]
         known = self.words
-        new: set[str] = set()
-        for words in pieces:
-            new.update(words)
-        self._learn([word for word in new if word not in known])
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        # The first word has no space before it and is encoded apart.
+        words = [text.split(" ")[1:] if text else [] for text in texts]
+        packed = [list(map(known.get, own)) for own in words]
+        gaps = [[k for k, ids in enumerate(own) if ids is None] for own in packed]
+        self._learn({own[k] for own, missing in zip(words, gaps) for k in missing})
         out = []
-        for text, words in zip(texts, pieces):
+        for text, own, ids, missing in zip(texts, words, packed, gaps):
+            for k in missing:
+                ids[k] = known[own[k]]
             if not text:
                 out.append(b"")
-                continue
-            first = words[0]
-            words[0] = words[-1]  # looked up below and cut off again
-            packed = list(map(known.__getitem__, words))
-            if None in packed:
+            elif False in ids:
                 out.append(self.whole(text))
             else:
-                packed[0] = self.whole(first)
-                out.append(b"".join(packed))
+                out.append(self.whole(text.partition(" ")[0]) + b"".join(ids))
         return out
 
 
@@ -140,7 +148,7 @@ def tokenize_batches(spec: str, end_id: int) -> Callable[[Iterator[pd.DataFrame]
         encode = encoder(spec)
         last = np.array([end_id], dtype=encode.type).tobytes()
         for batch in batches:
-            for portion in in_portions(batch["text"]):
+            for portion in in_portions(batch["text"], PORTION):
                 rows = batch.iloc[portion]
                 ids = [x + last for x in encode.encode(rows["text"].tolist())]
                 counts = np.array([len(x) for x in ids], dtype=np.int64) // encode.type.itemsize
