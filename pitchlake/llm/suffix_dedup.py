@@ -20,7 +20,7 @@ PASSAGE_STARTS = 64
 # Bytes of text that a task searches for common pieces at once, that share one bucket, and that are sorted at once.
 SEARCH_BYTES = 8_000_000
 BUCKET_BYTES = 8_000_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 500_000
 # Passages of one anchor beyond which each of their strings gets an anchor of its own.
 WIDE_ANCHOR = 100_000
 PLACE_BITS = 32
@@ -197,29 +197,42 @@ def drop_repeated_strings(
         size = 0
 
         def sort(rows: pd.DataFrame) -> pd.DataFrame:
-            owners = earliest_owners(rows["data"].tolist(), rows["owner"].to_numpy(), length)
-            short = [x[:1] if (x == x[0]).all() else x for x in owners]  # one number where all are equal
-            return pd.DataFrame({"key": rows["key"], "name": rows["name"], "owners": short})
+            keys, owner = rows["key"].to_numpy(), rows["owner"].to_numpy()
+            # An anchor with a single passage has nothing to compare: its strings are all in the same texts.
+            alone = (np.diff(keys, prepend=keys[0] - 1) != 0) & (np.diff(keys, append=keys[-1] + 1) != 0)
+            owners = [owner[k : k + 1] for k in range(len(rows))]
+            several = np.flatnonzero(~alone)
+            if len(several):
+                found = earliest_owners(rows["data"].iloc[several].tolist(), owner[several], length)
+                for k, x in zip(several.tolist(), found):
+                    owners[k] = x[:1] if (x == x[0]).all() else x  # one number where all are equal
+            return pd.DataFrame({"key": keys, "name": rows["name"], "owners": owners})
 
         for batch in batches:
             waiting.append(batch)
             size += int(batch["data"].str.len().sum())
             if size >= SHARD_BYTES:
                 rows = pd.concat(waiting, ignore_index=True)
-                last = int(np.searchsorted(rows["key"].to_numpy(), rows["key"].iloc[-1]))  # its passages may go on
-                if last:
-                    yield sort(rows.iloc[:last])
-                waiting = [rows.iloc[last:]]
+                # A shard ends where an anchor does; the last one's passages may go on in the next batch.
+                ends = np.flatnonzero(np.diff(rows["key"].to_numpy())) + 1
+                done = rows["data"].str.len().cumsum().to_numpy()
+                begin = 0
+                while len(ends) and begin < ends[-1]:
+                    full = np.searchsorted(done[ends - 1], (done[begin - 1] if begin else 0) + SHARD_BYTES)
+                    end = int(ends[min(full, len(ends) - 1)])
+                    yield sort(rows.iloc[begin:end])
+                    begin = end
+                waiting = [rows.iloc[begin:]]
                 size = int(waiting[0]["data"].str.len().sum())
         if size:
             yield sort(pd.concat(waiting, ignore_index=True))
 
     shards = distinct.repartition("key").sortWithinPartitions("key").select("key", "name", "data", "owner")
-    owners = shards.mapInPandas(sort_shards, "key long, name long, owners array<long>")
+    owners = stored(shards.mapInPandas(sort_shards, "key long, name long, owners array<long>"), "passage-owners")
     repeats = found.select("doc_id", "key", "name", "first", "starts").join(owners, ["key", "name"])
     repeats = repeats.filter(F.exists("owners", lambda owner: owner < F.col("doc_id")))
     cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("name", "first", "starts", "owners")).alias("at"))
-    cuts = cuts.select("doc_id", *_fields("at", "name", "first", "starts", "owners"))
+    cuts = stored(cuts.select("doc_id", *_fields("at", "name", "first", "starts", "owners")), "string-cuts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

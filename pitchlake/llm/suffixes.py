@@ -34,7 +34,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     symbols = text.astype(np.int32)
     seeded: list[list[np.ndarray]] = [[] for _ in range(n_symbols)]
     _deal(seeds, symbols[seeds], seeded)
-    none = np.empty(0, dtype=np.int64)
+    none = np.empty(0, dtype=seeds.dtype)
 
     def lead(rows: np.ndarray, kind: bool, buckets: list[list[np.ndarray]]) -> None:
         before = rows[rows > 0] - 1
@@ -67,7 +67,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
         if len(upper[symbol]):
             out.append(upper[symbol])
             lead(upper[symbol][::-1], True, lower)
-    out.append(np.array([len(text) - 1]))  # the closing symbol, which nothing leads to
+    out.append(np.array([len(text) - 1], dtype=seeds.dtype))  # the closing symbol, which nothing leads to
     return np.concatenate(out[::-1])
 
 
@@ -110,14 +110,14 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     ``text`` holds small numbers and must end in a 0 that is found nowhere else.
     """
     smaller = _smaller_than_next(text)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + np.int32(1)
     if not len(leftmost):
         return _induce(text, smaller, np.array([len(text) - 1]))
     rough = _induce(text, smaller, leftmost)
     mark = np.zeros(len(text), dtype=bool)
     mark[leftmost] = True
     ordered = rough[mark[rough]]
-    ends = np.zeros(len(text), dtype=np.int64)
+    ends = np.zeros(len(text), dtype=np.int32)
     ends[leftmost] = np.concatenate([leftmost[1:], [len(text) - 1]])
     names = _names(text, ordered, ends)
     if names[-1] + 1 == len(names):
