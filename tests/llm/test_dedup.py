@@ -51,7 +51,7 @@ def test_lines_against_brute_force(table):
     for _ in range(120):
         words = str(draw.choice(base)).split(" ")
         for _ in range(draw.integers(0, 3)):
-            at, kind = int(draw.integers(0, len(words))), draw.integers(0, 3)
+            at, kind = int(draw.integers(0, len(words) + 1)), draw.integers(0, 3)
             words[at : at + int(kind > 0)] = [str(draw.choice(WORDS))] * int(kind != 1)
         lines.append(" ".join(words))
     rows = [(k, "\n".join(lines[3 * k : 3 * k + 3])) for k in range(40)]

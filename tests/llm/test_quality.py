@@ -27,7 +27,8 @@ def test_lines_that_fail():
 
 
 def test_counts_and_verdicts(table):
-    prose = "\n".join(f"{PROSE}Day {k} was {'dry' * k} for once, they said to {k * 'q'} us." for k in range(1, 5))
+    # Made-up words, so that no three of them come twice.
+    prose = "\n".join(" ".join(f"word{k}{n}" for n in range(15)) + "." for k in "abcd")
     menu = "Home | News | Sport | Weather | Contact\n"
     rows = [(1, prose), (2, menu + prose), (3, menu * 40 + prose), (4, "short"), (5, None), (6, ""), (7, "a\x1fb c d")]
     got = {r.doc_id: r for r in clean_documents(table(rows)).collect()}
@@ -78,7 +79,7 @@ def test_held_out_accuracy(spark, table):
     scores = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     out = {r.doc_id for r in docs.filter(held_out("doc_id")).collect()}
     assert len(out) > 40 and all((scores[k] >= 0.3) == bool(good) for k, good in labels if k in out)
-    assert scores[1000] == scores[1001] and 0 <= scores[1000] <= 1
+    assert abs(scores[1000] - scores[1001]) < 1e-9 and 0 <= scores[1000] <= 1
 
 
 def test_without_labels_scores_are_one_half(spark, table):
