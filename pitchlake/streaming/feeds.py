@@ -13,14 +13,10 @@ a processing-time trigger to keep running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchlake.functions.names import sanitize_column_names
 from pitchlake.functions.text import day_first_date, lenient_int, season_of
@@ -62,11 +58,13 @@ def ingest_landing_stream(
     schema: T.StructType | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Append new landing CSV files, names made legal and year added, to raw Avro by year.
 
     Files whose header differs from the declared schema fail the query
-    instead of being read by position. The file sink commits each batch
+    instead of being read by position, and so do line breaks inside quoted values
+    unless ``multi_line`` is set. The file sink commits each batch
     atomically in its metadata log, which readers of ``out`` honour.
     """
     reader = (
@@ -74,7 +72,7 @@ def ingest_landing_stream(
         .schema(schema or landed_text_schema())
         .option("header", True)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "FAILFAST")
     )
@@ -101,6 +99,9 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
+TOTALS_KEY = ("team", goals.YEAR)
+
+
 def team_goal_totals_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running home and away goal sums per club and year, upserted after every batch.
 
@@ -115,14 +116,14 @@ def team_goal_totals_stream(source: DataFrame, out: str, checkpoint: str, trigge
         F.max(is_home).alias("has_home"),
         F.max(~is_home).alias("has_away"),
     )
-    log = BatchLog(source.sparkSession, out, TOTALS_SCHEMA)
+    log = BatchLog(source.sparkSession, out, TOTALS_SCHEMA, key=TOTALS_KEY)
     writer = state.writeStream.outputMode("update").foreachBatch(lambda df, b: log.write(df, b))
     return _start(writer, checkpoint, trigger)
 
 
 def read_team_goal_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current totals: clubs with both a home and an away side in a year."""
-    current = BatchLog(spark, out, TOTALS_SCHEMA).latest(["team", goals.YEAR])
+    current = BatchLog(spark, out, TOTALS_SCHEMA, key=TOTALS_KEY).current()
     return current.where(F.col("has_home") & F.col("has_away")).select(
         "team", goals.YEAR, (F.col("home_goals") + F.col("away_goals")).alias("total_goals")
     )
@@ -130,31 +131,41 @@ def read_team_goal_totals(spark: SparkSession, out: str) -> DataFrame:
 
 # First arrival per fixture ----------------------------------------------------------
 
+def _first_arrivals(spark: SparkSession, out: str, schema: T.StructType) -> BatchLog:
+    fields = [*schema.fields, T.StructField(goals.YEAR, T.IntegerType())]
+    return BatchLog(spark, out, T.StructType(fields), extra_partitions=[goals.YEAR])
+
+
 def dedupe_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each fixture once, from its earliest-arriving line, and never again.
+    """Keep each fixture once, from its earliest-arriving line, and never again.
 
-    A fixture's state is one flag in Spark's state store, so a repeat or
-    resend is dropped however late it comes, also after a restart. Within a
-    batch the line with the smallest ``received_at`` is chosen.
+    Within a batch the line with the smallest ``received_at`` is chosen, then by
+    ``source_file`` and by the other columns in table order. It is logged unless an earlier
+    batch logged its fixture, so a repeat or resend is dropped however late it
+    comes, also after a restart. The log is partitioned by the year of the match,
+    and a batch reads the years that it holds.
     """
-    schema = source.schema
+    log = _first_arrivals(source.sparkSession, out, source.schema)
     key = list(feed.FIXTURE_KEY)
+    order = ["received_at", "source_file"]
+    ranked = [*order, *[c for c in source.columns if c not in key and c not in order]]
 
-    def first_arrival(
-        k: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return iter(())
-        pdf = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        return iter([pdf.loc[[pdf["received_at"].idxmin()]]])
-
-    keyed = source.where(" AND ".join(f"{c} IS NOT NULL" for c in key))
-    firsts = keyed.groupBy(*key).applyInPandasWithState(
-        first_arrival, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("path", out)
-    return _start(writer, checkpoint, trigger)
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(" AND ".join(f"{c} IS NOT NULL" for c in key))
+        earliest = lines.groupBy(*key).agg(F.min(F.struct(*ranked)).alias("line"))
+        earliest = goals.with_match_year(earliest.select(*key, "line.*")).persist()
+        years = [row[0] for row in earliest.select(goals.YEAR).distinct().collect()]
+        seen = log.read().where(F.col("batch_id") < batch_id)
+        seen = seen.where(F.coalesce(goals.YEAR, F.lit(0)).isin([year or 0 for year in years])).select(*key)
+        log.write(earliest.join(seen, key, "left_anti"), batch_id)
+        earliest.unpersist()
+
+    return _start(source.writeStream.foreachBatch(keep_new), checkpoint, trigger)
+
+
+def read_first_arrivals(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The lines that ``dedupe_stream`` has kept; ``schema`` is that of its source."""
+    return _first_arrivals(spark, out, schema).read().select(*schema.names)
 
 
 # Corrections -----------------------------------------------------------------------
@@ -185,7 +196,9 @@ def corrections_upsert_stream(
     each batch the corrected standings are written as a new table version.
     """
     spark = corrections.sparkSession
-    winners = BatchLog(spark, f"{out}/winners", WINNER_SCHEMA)
+    winners = BatchLog(
+        spark, f"{out}/winners", WINNER_SCHEMA, key=["team", "year"], order=["issued_at", "correction_id"]
+    )
     rejected_schema = T.StructType(corrections.schema.fields + [T.StructField("rejection", T.StringType())])
     rejects = BatchLog(spark, f"{out}/rejected", rejected_schema)
     table = VersionedTable(spark, f"{out}/table")
@@ -195,7 +208,7 @@ def corrections_upsert_stream(
         rejects.write(checked.where(F.col("rejection").isNotNull()), batch_id)
         valid = checked.where(F.col("rejection").isNull()).drop("rejection")
         winners.write(standings.winning_corrections(valid), batch_id)
-        current = winners.greatest(["team", "year"], ["issued_at", "correction_id"])
+        current = winners.current()
         table.overwrite(standings.apply_cells(base_standings, current), f"CORRECT batch {batch_id}")
 
     writer = corrections.writeStream.foreachBatch(apply)
@@ -239,15 +252,13 @@ def arrivals_per_hour_stream(source: DataFrame, out: str, checkpoint: str, trigg
             "lines",
         )
     )
-    log = BatchLog(source.sparkSession, out, COUNT_SCHEMA)
+    log = BatchLog(source.sparkSession, out, COUNT_SCHEMA, key=["div", "window_start"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, b: log.write(df, b))
     return _start(writer, checkpoint, trigger)
 
 
 def read_arrivals_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(spark, out, COUNT_SCHEMA).latest(["div", "window_start"]).select(
-        "div", "window_start", "window_end", "lines"
-    )
+    return BatchLog(spark, out, COUNT_SCHEMA, key=["div", "window_start"]).current()
 
 
 # Weekly goals by match date ---------------------------------------------------------
@@ -270,13 +281,17 @@ def weekly_goals_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
     Event time is the match day. Lines landing later than ``watermark``
     after the latest match day seen are dropped, and their weeks' state is
     released, which bounds state for an endless feed.
+
+    A line that lands before its match day has a wrong date. It is left out, as
+    one mistyped year would move the watermark past all later lines;
+    ``future_dated_lines_stream`` keeps such lines.
     """
     day = day_first_date("match_date")
-    rows = source.select(
+    rows = source.where(day <= F.to_date("received_at")).select(
         "div",
         day.cast("timestamp").alias("played"),
-        (lenient_int("fthg") + lenient_int("ftag")).alias("goals"),
-    ).where(F.col("played").isNotNull())
+        (lenient_int("fthg").cast("long") + lenient_int("ftag")).alias("goals"),
+    )
     weekly = (
         rows.withWatermark("played", watermark)
         .groupBy("div", F.window("played", "7 days", startTime="4 days"))
@@ -289,15 +304,19 @@ def weekly_goals_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
             "goals",
         )
     )
-    log = BatchLog(source.sparkSession, out, WEEKLY_SCHEMA)
+    log = BatchLog(source.sparkSession, out, WEEKLY_SCHEMA, key=["div", "week_start"])
     writer = weekly.writeStream.outputMode("update").foreachBatch(lambda df, b: log.write(df, b))
     return _start(writer, checkpoint, trigger)
 
 
+def future_dated_lines_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append lines that landed before their own match day to a Parquet table, for correction."""
+    wrong = source.where(day_first_date("match_date") > F.to_date("received_at"))
+    return _start(wrong.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint, trigger)
+
+
 def read_weekly_goals(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(spark, out, WEEKLY_SCHEMA).latest(["div", "week_start"]).select(
-        "div", "week_start", "week_end", "matches", "goals"
-    )
+    return BatchLog(spark, out, WEEKLY_SCHEMA, key=["div", "week_start"]).current()
 
 
 # Validation with quarantine -----------------------------------------------------------
@@ -342,6 +361,23 @@ def read_validated(spark: SparkSession, out: str) -> DataFrame:
 # League tables --------------------------------------------------------------------------
 
 
+TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("div", T.StringType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("team", T.StringType()),
+        T.StructField("played", T.LongType()),
+        T.StructField("won", T.LongType()),
+        T.StructField("drawn", T.LongType()),
+        T.StructField("lost", T.LongType()),
+        T.StructField("goals_for", T.LongType()),
+        T.StructField("goals_against", T.LongType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)
+
+
 def league_table_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """League tables kept current as fixtures stream in; resends replace earlier deliveries.
 
@@ -350,6 +386,7 @@ def league_table_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
     fixture rule, so replays and ties across batches resolve the same way.
     The tables of the league seasons a batch touched are recomputed from the
     current fixtures of those seasons and replace their previous rows.
+    Invitational matches have no table and are not logged.
     """
     spark = source.sparkSession
     fixture_cols = list(source.columns)
@@ -357,65 +394,34 @@ def league_table_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
         spark,
         f"{out}/fixtures",
         T.StructType(source.schema.fields + [T.StructField("season", T.IntegerType())]),
+        key=feed.FIXTURE_KEY,
+        order=["received_at", "source_file"],
         extra_partitions=["season"],
     )
-    tables_schema = T.StructType(
-        [
-            T.StructField("div", T.StringType()),
-            T.StructField("season", T.IntegerType()),
-            T.StructField("team", T.StringType()),
-            T.StructField("played", T.LongType()),
-            T.StructField("won", T.LongType()),
-            T.StructField("drawn", T.LongType()),
-            T.StructField("lost", T.LongType()),
-            T.StructField("goals_for", T.LongType()),
-            T.StructField("goals_against", T.LongType()),
-            T.StructField("points", T.LongType()),
-            T.StructField("position", T.IntegerType()),
-        ]
-    )
-    tables = BatchLog(spark, f"{out}/tables", tables_schema)
+    tables = BatchLog(spark, f"{out}/tables", TABLE_SCHEMA, group=["div", "season"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        checked = feed.with_checks(batch).where(F.col("valid") & F.col("div").isNotNull())
-        clean = checked.select(*fixture_cols, season_of(F.col("match_day")).alias("season"))
+        checked = feed.with_checks(batch).where(F.col("valid") & (F.col("div") != league.INVITATIONAL))
+        clean = checked.select(*fixture_cols, season_of(F.col("match_day")).alias("season")).persist()
         deliveries.write(clean, batch_id)
-        seasons = [r["season"] for r in clean.select("season").distinct().collect()]
-        if not seasons:
-            return
         # A fixture key holds its league and date, so every delivery of a
         # fixture lies in one (div, season): the log is cut to the touched
         # league seasons before the latest delivery per fixture is taken.
         touched = clean.select("div", "season").distinct()
-        logged = (
-            deliveries.read()
-            .where(F.col("season").isin(seasons))
-            .join(touched, ["div", "season"], "left_semi")
-            .select(*fixture_cols)
-        )
-        fresh = league.league_table_by_season(feed.clean_fixtures(logged))
-        tables.write(fresh, batch_id)
+        seasons = [r["season"] for r in touched.select("season").distinct().collect()]
+        if seasons:
+            logged = (
+                deliveries.read()
+                .where(F.col("season").isin(seasons))
+                .join(touched, ["div", "season"], "left_semi")
+                .select(*fixture_cols)
+            )
+            tables.write(league.league_table_by_season(feed.clean_fixtures(logged)), batch_id)
+        clean.unpersist()
 
     return _start(source.writeStream.foreachBatch(refresh), checkpoint, trigger)
 
 
 def read_league_tables(spark: SparkSession, out: str) -> DataFrame:
     """Current league tables: for each league season, the rows of its latest refresh."""
-    schema = T.StructType(
-        [
-            T.StructField("div", T.StringType()),
-            T.StructField("season", T.IntegerType()),
-            T.StructField("team", T.StringType()),
-            T.StructField("played", T.LongType()),
-            T.StructField("won", T.LongType()),
-            T.StructField("drawn", T.LongType()),
-            T.StructField("lost", T.LongType()),
-            T.StructField("goals_for", T.LongType()),
-            T.StructField("goals_against", T.LongType()),
-            T.StructField("points", T.LongType()),
-            T.StructField("position", T.IntegerType()),
-        ]
-    )
-    return BatchLog(spark, f"{out}/tables", schema).latest_groups(["div", "season"]).select(
-        *[f.name for f in schema.fields]
-    )
+    return BatchLog(spark, f"{out}/tables", TABLE_SCHEMA, group=["div", "season"]).current().select(*TABLE_SCHEMA.names)

@@ -4,12 +4,11 @@ A ``foreachBatch`` function writes its batch's rows to the partition
 ``batch_id=<n>`` of a Parquet log with dynamic partition overwrite. A batch
 replayed after a failure rewrites exactly its own partition, so the log holds
 each batch once however often it ran. The table's current content is the log
-merged on read: per key, the row of the highest batch (``latest``), or the
-greatest row by a chosen ordering (``greatest``) when replacement must not
-depend on arrival order.
+merged on read (``current``): an ordinary aggregate, combined on the map side.
 
-Writing a batch costs only that batch's rows; merging is an ordinary
-aggregate, combined on the map side.
+Every so many batches the current content is written as a new version of a
+merged table beside the log. Reads then start from that version and add the
+batches after it, so they cost the table and not the stream's whole history.
 """
 
 from __future__ import annotations
@@ -20,65 +19,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlake.functions.text import col
+from pitchlake.plans.versioned import VersionedTable
+
 BATCH = "batch_id"
+# Batches between two merges of a keyed log.
+MERGE_EVERY = 20
 
 
 class BatchLog:
-    """A Parquet folder of rows written by micro-batches, one partition per batch."""
+    """A Parquet folder of rows written by micro-batches, one partition per batch.
+
+    ``key`` makes it a table with one row per key: the row of the highest batch
+    or, with ``order``, the greatest row by those columns and then the others, so
+    that replacement does not depend on arrival order. ``group`` makes it a table
+    whose groups are replaced whole by the highest batch that wrote them. With
+    neither every row stays.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, extra_partitions: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        group: Sequence[str] = (),
+        extra_partitions: Sequence[str] = (),
+        merge_every: int = MERGE_EVERY,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key, self.order, self.group = list(key), list(order), list(group)
         self.partitions = list(extra_partitions) + [BATCH]
+        self.merge_every = merge_every
+        self.merged = VersionedTable(spark, f"{self.root}-merged")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace this batch's rows (and only them) with ``df``."""
         (
-            df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields])
+            df.select(*[col(f.name) for f in self.schema.fields])
             .withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partitions)
             .parquet(self.root)
         )
+        if (self.key or self.group) and (batch_id + 1) % self.merge_every == 0 and self._last_merge()[1] < batch_id:
+            self.merged.overwrite(self._current(self.read()), f"{BATCH}={batch_id}")
+
+    def _last_merge(self) -> tuple[int | None, int]:
+        """Version of the last merge and the batch up to which it goes; None and -1 before the first."""
+        last = self.merged.history().agg(F.max(F.struct("version", "operation")).alias("m")).first()["m"]
+        return (None, -1) if last is None else (last["version"], int(last["operation"].partition("=")[2]))
 
     def read(self) -> DataFrame:
-        """All logged rows with their ``batch_id``; empty before the first batch."""
+        """Rows of the last merge and of all batches after it, with their ``batch_id``.
+
+        Empty before the first batch.
+        """
+        names = [f.name for f in self.schema.fields]
         full = T.StructType(
             [f for f in self.schema.fields if f.name not in self.partitions]
             + [f for f in self.schema.fields if f.name in self.partitions and f.name != BATCH]
             + [T.StructField(BATCH, T.LongType())]
         )
         try:
-            return self.spark.read.schema(full).parquet(self.root)
+            log = self.spark.read.schema(full).parquet(self.root).select(*map(col, names), BATCH)
         except Exception as e:  # nothing written yet
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], full)
+                return self.spark.createDataFrame([], full).select(*map(col, names), BATCH)
             raise
+        if not (self.key or self.group):
+            return log
+        version, batch = self._last_merge()
+        if version is None:
+            return log
+        return self.merged.read(version).select(*map(col, names), BATCH).unionByName(log.where(F.col(BATCH) > batch))
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """Per key, the row written by the highest batch."""
-        payload = [f.name for f in self.schema.fields if f.name not in key]
-        best = self.read().groupBy(*key).agg(
-            F.max(F.struct(F.col(BATCH), *[F.col(f"`{c}`") for c in payload])).alias("r")
-        )
-        return best.select(*key, *[F.col("r")[c].alias(c) for c in payload])
+    def current(self) -> DataFrame:
+        """The table's rows as of the last batch."""
+        return self._current(self.read()).drop(BATCH)
 
-    def greatest(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Per key, the greatest row by ``order`` then the remaining columns."""
-        payload = list(order) + [f.name for f in self.schema.fields if f.name not in key and f.name not in order]
-        best = self.read().groupBy(*key).agg(
-            F.max(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("r")
-        )
-        return best.select(*key, *[F.col("r")[c].alias(c) for c in payload])
-
-    def latest_groups(self, group: Sequence[str]) -> DataFrame:
-        """All rows of the highest batch that wrote each group (whole-group replacement)."""
-        df = self.read()
-        last = df.groupBy(*group).agg(F.max(BATCH).alias("last_batch"))
-        return (
-            df.join(last, list(group))
-            .where(F.col(BATCH) == F.col("last_batch"))
-            .drop(BATCH, "last_batch")
-        )
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self.group:
+            last = rows.groupBy(*self.group).agg(F.max(BATCH).alias("last_batch"))
+            return rows.join(last, self.group).where(F.col(BATCH) == F.col("last_batch")).drop("last_batch")
+        if not self.key:
+            return rows
+        order = self.order or [BATCH]
+        rest = [f.name for f in self.schema.fields if f.name not in self.key and f.name not in order]
+        ranked = [*order, *rest, *([BATCH] if self.order else [])]
+        best = rows.groupBy(*map(col, self.key)).agg(F.max(F.struct(*map(col, ranked))).alias("r"))
+        values = {c: F.col("r")[c] for c in ranked} | {k: col(k) for k in self.key}
+        return best.select(*[values[f.name].alias(f.name) for f in self.schema.fields], values[BATCH].alias(BATCH))

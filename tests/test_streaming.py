@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import goals
 from pitchlake.streaming import feeds
+from pitchlake.streaming.upserts import BatchLog
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in feeds.FEED_COLUMNS[:-1]) + ", received_at timestamp_ntz"
 DRAIN = {"availableNow": True}
@@ -21,6 +22,7 @@ def _row(div, date, home, away, hg, ag, source, received):
 
 
 T = dt.datetime(2001, 1, 1)
+WEEK = dt.timedelta(days=7)
 BATCHES = [
     [_row("E0", "1/1/01", "A", "B", "2", "1", "f1", T), _row("E0", "2/1/01", "B", "A", "0", "3", "f1", T)],
     [_row("E0", "1/1/01", "A", "B", "2", "1", "f1", T), _row("E0", "3/1/01", "C", "A", "1", "1", "f2", T + dt.timedelta(hours=2))],
@@ -60,7 +62,7 @@ def test_dedupe_emits_each_fixture_once_from_first_arrival(spark, tmp_folder):
     for i, b in enumerate(BATCHES):
         _land(spark, landing, b)
         _run(feeds.dedupe_stream(_stream(spark, landing), out, ckpt, DRAIN))
-    rows = spark.read.parquet(out).collect()
+    rows = feeds.read_first_arrivals(spark, out, _stream(spark, landing).schema).collect()
     keys = [(r.div, r.match_date, r.home_team, r.away_team) for r in rows]
     assert len(keys) == len(set(keys)) == 4
     first = [r for r in rows if r.match_date == "1/1/01"][0]
@@ -130,11 +132,11 @@ def test_ingest_stream_rejects_a_file_with_another_header(spark, tmp_folder):
 def test_weekly_goals_drop_lines_behind_the_watermark(spark, tmp_folder):
     landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
     batches = [
-        [_row("E0", "3/1/01", "A", "B", "2", "1", "f1", T), _row("E0", "4/1/01", "C", "D", "1", "0", "f1", T)],
+        [_row("E0", "3/1/01", "A", "B", "2", "1", "f1", T + WEEK), _row("E0", "4/1/01", "C", "D", "1", "0", "f1", T + WEEK)],
         # A match two months later moves the watermark past the first week.
-        [_row("E0", "5/3/01", "A", "C", "0", "0", "f2", T + dt.timedelta(days=60))],
+        [_row("E0", "5/3/01", "A", "C", "0", "0", "f2", T + dt.timedelta(days=65))],
         # A line for the first week that lands after that: too late, dropped.
-        [_row("E0", "2/1/01", "B", "D", "4", "4", "f3", T + dt.timedelta(days=61))],
+        [_row("E0", "2/1/01", "B", "D", "4", "4", "f3", T + dt.timedelta(days=66))],
     ]
     for b in batches:
         _land(spark, landing, b)
@@ -144,3 +146,54 @@ def test_weekly_goals_drop_lines_behind_the_watermark(spark, tmp_folder):
     assert weeks[dt.date(2001, 1, 1)] == (2, 4)
     assert weeks[dt.date(2001, 3, 5)] == (1, 0)
     assert len(weeks) == 2
+
+
+def test_a_mistyped_year_drops_no_later_line(spark, tmp_folder):
+    landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    batches = [
+        [_row("E0", "3/1/49", "A", "B", "2", "1", "f1", T + WEEK)],
+        [_row("E0", "3/1/01", "C", "D", "1", "0", "f2", T + WEEK), _row("E0", "4/1/01", "A", "C", "2", "2", "f2", T + WEEK)],
+    ]
+    for b in batches:
+        _land(spark, landing, b)
+        _run(feeds.weekly_goals_stream(_stream(spark, landing), out, ckpt, DRAIN))
+        _run(feeds.future_dated_lines_stream(_stream(spark, landing), f"{out}-future", f"{ckpt}-future", DRAIN))
+    assert [(r.matches, r.goals) for r in feeds.read_weekly_goals(spark, out).collect()] == [(2, 5)]
+    assert [r.match_date for r in spark.read.parquet(f"{out}-future").collect()] == ["3/1/49"]
+
+
+def test_hourly_arrivals(spark, tmp_folder):
+    landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for b in BATCHES:
+        _land(spark, landing, b)
+        _run(feeds.arrivals_per_hour_stream(_stream(spark, landing), out, ckpt, DRAIN))
+    got = {r.window_start: r.lines for r in feeds.read_arrivals_per_hour(spark, out).collect()}
+    assert got == {T: 3, T + dt.timedelta(hours=2): 1, T + dt.timedelta(days=3): 2}
+
+
+def test_league_tables_follow_a_resend(spark, tmp_folder):
+    landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    later = [_row("E0", "2/1/01", "B", "A", "9", "0", "f9_resend", T + dt.timedelta(days=9)),
+             _row("INT0", "2/1/01", "B", "A", "9", "0", "f9", T + dt.timedelta(days=9))]
+    for b in [*BATCHES, later]:
+        _land(spark, landing, b)
+        _run(feeds.league_table_stream(_stream(spark, landing), out, ckpt, DRAIN))
+    got = {r.team: (r.played, r.goals_for, r.points, r.position) for r in feeds.read_league_tables(spark, out).collect()}
+    # A beat B 5-1 (resent), lost 0-9 (resent) and drew 1-1 with C.
+    assert got == {"A": (3, 6, 4, 1), "B": (2, 10, 3, 2), "C": (1, 1, 1, 3)}
+
+
+def test_merged_log_equals_the_plain_one(spark, tmp_folder):
+    def write(log):
+        for batch in range(7):
+            log.write(spark.createDataFrame([(batch % 3, 10 - batch), (9, batch)], "k int, v int"), batch)
+        # A batch that runs again after a merge that holds it changes nothing.
+        log.write(spark.createDataFrame([(0, 7), (9, 3)], "k int, v int"), 3)
+        return sorted(map(tuple, log.current().collect()))
+
+    schema = spark.createDataFrame([], "k int, v int").schema
+    for name, how in (("latest", {"key": ["k"]}), ("greatest", {"key": ["k"], "order": ["v"]}), ("groups", {"group": ["k"]})):
+        plain = write(BatchLog(spark, f"{tmp_folder}/{name}", schema, **how))
+        often = BatchLog(spark, f"{tmp_folder}/{name}-often", schema, merge_every=2, **how)
+        assert write(often) == plain
+        assert often.read().filter("batch_id > 5").count() <= often.read().count() < 14
