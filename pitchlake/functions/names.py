@@ -104,8 +104,3 @@ def unpivot_years(
         F.col("y").cast("int").alias(year_col),
         F.col("v").cast("string").alias(value_col),
     )
-
-
-def position_columns(years: Iterable[int] = STANDINGS_YEARS, source: str = "pos_{year}") -> list:
-    """Names of the wide standings year columns."""
-    return [source.format(year=y) for y in years]

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: a $ would also match before a final line break.
 # Optional sign, digits, then optionally a point and more digits.
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Day/month/year with one- or two-digit day and month, two- or four-digit year.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 # Digits only: no sign, space or point.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A plain decimal price: digits, optionally a point and digits.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Two-digit years below this value belong to the 2000s, the rest to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 50
 
@@ -45,11 +46,6 @@ def digits_int(c: Column | str) -> Column:
     return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("int"))
 
 
-def is_digits(c: Column | str) -> Column:
-    """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(col(c).rlike(DIGITS_PATTERN), F.lit(False))
-
-
 def plain_price(c: Column | str) -> Column:
     """A decimal price greater than 1 as double, else NULL."""
     c = col(c)

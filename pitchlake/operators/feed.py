@@ -18,23 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import col, day_first_date, digits_int, is_digits, season_of
+from pitchlake.functions.text import col, day_first_date, digits_int, season_of
 
 FIXTURE_KEY = ("div", "match_date", "home_team", "away_team")
 
-VALIDATION_COLUMNS = (
-    "source_file",
-    "received_at",
-    "home_team",
-    "away_team",
-    "match_date",
-    "home_goals",
-    "away_goals",
-    "valid",
-    "reasons",
-)
-
-
 def _blank(c) -> F.Column:
     return c.isNull() | (F.trim(c) == "")
 
@@ -45,8 +32,8 @@ def with_checks(df: DataFrame) -> DataFrame:
     Added: ``match_day`` (date), ``home_goals``, ``away_goals`` (int),
     ``valid`` and ``reasons``. Checks, in the alphabetical order ``reasons``
     lists them: ``bad_date`` (not a real day-first date), ``bad_goals`` (either
-    goal text not digits only), ``missing_team`` (a team NULL or blank) and
-    ``same_team`` (both teams equal after trimming, ignoring case).
+    goal text not digits only, or beyond 32 bits), ``missing_team`` (a team NULL
+    or blank) and ``same_team`` (both teams equal after trimming, ignoring case).
     """
     home, away = col("home_team"), col("away_team")
     day = day_first_date("match_date")
@@ -57,7 +44,7 @@ def with_checks(df: DataFrame) -> DataFrame:
         digits_int("ftag").alias("away_goals"),
     )
     bad_date = F.col("match_day").isNull()
-    bad_goals = ~(is_digits("fthg") & is_digits("ftag"))
+    bad_goals = F.col("home_goals").isNull() | F.col("away_goals").isNull()
     missing = _blank(home) | _blank(away)
     # Case-insensitive equality through the lower-case collation: the same
     # test as comparing lower-cased names, without building lower-cased copies.
@@ -98,17 +85,19 @@ def latest_per_key(
     """The greatest row per ``key`` by ``order``, then by the payload columns.
 
     Columns compare in the given order with NULL lowest, so exact repeats
-    collapse to one row. Rows with a NULL key column are dropped.
+    collapse to one row. Rows with a NULL key column are dropped. Key columns of
+    the payload come from the group itself, so a later filter on them reaches
+    the scan.
     """
     key = list(key)
     payload = [c for c in (payload or df.columns)]
-    ranked = list(order) + [c for c in payload if c not in order]
+    ranked = list(order) + [c for c in payload if c not in order and c not in key]
     packed = F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(ranked)])
     not_null = F.lit(True)
     for k in key:
         not_null = not_null & col(k).isNotNull()
     best = df.where(not_null).groupBy(*[col(k) for k in key]).agg(F.max(packed).alias("best"))
-    fields = {c: F.col(f"best.c{i}") for i, c in enumerate(ranked)}
+    fields = {c: F.col(f"best.c{i}") for i, c in enumerate(ranked)} | {k: col(k) for k in key}
     return best.select(*[fields[c].alias(c) for c in payload])
 
 
@@ -121,19 +110,33 @@ def dedupe_match_feed(df: DataFrame) -> DataFrame:
     return latest_per_key(df, FIXTURE_KEY, order, df.columns)
 
 
-def clean_fixtures(df: DataFrame) -> DataFrame:
+def clean_fixtures(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Usable fixtures: valid rows with a league, one per fixture, latest delivery.
 
     Columns: ``div, match_date`` (date), ``home_team, away_team, home_goals,
-    away_goals, season`` and the raw columns other analyses need
-    (referee, cards, odds), as text.
+    away_goals, season`` and the raw columns named in ``extra`` (referee, cards,
+    odds), as text.
+
+    Deliveries that tie on arrival and file compare column by column in table
+    order. The columns up to the last one needed decide between them just as the
+    whole row would, so the columns after it are not read.
     """
+    order = ["received_at", "source_file"]
+    rest = [c for c in df.columns if c not in order and c not in FIXTURE_KEY]
+    carried = rest[: 1 + max(rest.index(c) for c in ("fthg", "ftag", *extra))]
     checked = with_checks(df).where(F.col("valid") & F.col("div").isNotNull())
-    keep = [c for c in df.columns] + ["match_day", "home_goals", "away_goals"]
-    latest = latest_per_key(checked, FIXTURE_KEY, ["received_at", "source_file"], keep)
-    return latest.drop("match_date", "fthg", "ftag").withColumnRenamed(
-        "match_day", "match_date"
-    ).withColumn("season", season_of(F.col("match_date")))
+    latest = latest_per_key(checked, FIXTURE_KEY, order, [*FIXTURE_KEY, *carried])
+    day = day_first_date("match_date")
+    return latest.select(
+        "div",
+        day.alias("match_date"),
+        "home_team",
+        "away_team",
+        digits_int("fthg").alias("home_goals"),
+        digits_int("ftag").alias("away_goals"),
+        season_of(day).alias("season"),
+        *[col(c) for c in extra],
+    )
 
 
 def ingest_file_audit(df: DataFrame) -> DataFrame:

@@ -141,3 +141,41 @@ def team_statistics(
     in_range = matches.where(col(year_col).cast("int").between(min(years), max(years)))
     totals = team_total_goals(in_range, year_col)
     return join_on_keys(totals, unpivot_standings(standings, source, years), ["team", YEAR])
+
+
+def reconcile_statistics(matches: DataFrame, standings: DataFrame, years: Sequence[int] = STANDINGS_YEARS) -> DataFrame:
+    """Where every goal of the feed ends up: ``match_year_date, fate, entries, goals``.
+
+    Each match gives an entry per club. Its ``fate`` is ``kept`` if it is part of
+    ``team_statistics``, or the first reason why not: ``no_year``, ``no_team``,
+    ``one_side_only`` (the club has no home or no away match that year),
+    ``no_standing`` (the standings lack the year or the club), ``unknown_total``
+    (all goals of one side are unreadable). All entries of a club and year share
+    a fate, so they are counted together first.
+    """
+    sides = F.array(
+        F.struct(col("home_team").alias("team"), F.lit(True).alias("home"), lenient_int("fthg").alias("goals")),
+        F.struct(col("away_team").alias("team"), F.lit(False).alias("home"), lenient_int("ftag").alias("goals")),
+    )
+    home = F.col("home")
+    clubs = matches.select(YEAR, F.inline(sides)).groupBy(YEAR, "team").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("goals").alias("goals"),
+        F.count(F.when(home, 1)).alias("at_home"),
+        F.sum(F.when(home, F.col("goals"))).alias("home_goals"),
+        F.sum(F.when(~home, F.col("goals"))).alias("away_goals"),
+    )
+    listed = standings.select(col("team").alias("listed")).distinct()
+    fate = (
+        F.when(F.col(YEAR).isNull(), "no_year")
+        .when(F.col("team").isNull(), "no_team")
+        .when((F.col("at_home") == 0) | (F.col("at_home") == F.col("entries")), "one_side_only")
+        .when(~F.col(YEAR).between(min(years), max(years)) | F.col("listed").isNull(), "no_standing")
+        .when(F.col("home_goals").isNull() | F.col("away_goals").isNull(), "unknown_total")
+        .otherwise("kept")
+    )
+    return (
+        clubs.join(listed, F.col("team") == F.col("listed"), "left")
+        .groupBy(YEAR, fate.alias("fate"))
+        .agg(F.sum("entries").alias("entries"), F.coalesce(F.sum("goals"), F.lit(0)).alias("goals"))
+    )

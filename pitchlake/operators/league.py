@@ -87,6 +87,54 @@ def league_table_by_season(fixtures: DataFrame, exclude_invitational: bool = Tru
     )
 
 
+def table_before_each_match(fixtures: DataFrame) -> DataFrame:
+    """Played, points and position of both clubs before each match's day.
+
+    The table before a day holds the matches of its league season on earlier
+    days. Clubs are ranked as in ``league_table_by_season``, among those that have
+    played; a club that has not has no position. Running totals are taken per
+    club and season and spread over the season's match days, so every group is
+    bounded by the calendar and the clubs of one league.
+    """
+    games = fixtures.where(F.col("div") != INVITATIONAL)
+    season = ["div", "season"]
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    daily = appearances(games).groupBy(*season, "team", "match_date").agg(
+        F.count(F.lit(1)).alias("played"), F.sum("points").alias("points"), F.sum(gf).alias("goals_for"), F.sum(ga).alias("goals_against")
+    )
+    # A club's total holds from the day after one of its match days up to its next one.
+    own = Window.partitionBy(*season, "team").orderBy("match_date")
+    totals = daily.select(
+        *season,
+        "team",
+        F.col("match_date").alias("after"),
+        F.lead("match_date").over(own).alias("until"),
+        *[F.sum(c).over(own).alias(c) for c in ("played", "points", "goals_for", "goals_against")],
+    )
+    days = games.select(*season, "match_date").distinct()
+    standing = days.join(totals, season).where(
+        (F.col("match_date") > F.col("after")) & (F.col("until").isNull() | (F.col("match_date") <= F.col("until")))
+    )
+    order = Window.partitionBy(*season, "match_date").orderBy(
+        F.col("points").desc(), (F.col("goals_for") - F.col("goals_against")).desc(), F.col("goals_for").desc()
+    )
+    standing = standing.select(*season, "match_date", "team", "played", "points", F.rank().over(order).cast("int").alias("position"))
+    out = games.select(*season, "match_date", "home_team", "away_team")
+    for side in ("home", "away"):
+        own = standing.select(
+            *season,
+            "match_date",
+            F.col("team").alias(f"{side}_team"),
+            *[F.col(c).alias(f"{side}_{c}") for c in ("played", "points", "position")],
+        )
+        out = out.join(own, [*season, "match_date", f"{side}_team"], "left")
+    counts = {f"{side}_{c}": F.coalesce(f"{side}_{c}", F.lit(0)) for side in ("home", "away") for c in ("played", "points")}
+    return out.withColumns(counts).select(
+        *season, "match_date", "home_team", "away_team",
+        "home_played", "home_points", "home_position", "away_played", "away_points", "away_position",
+    )
+
+
 def head_to_head_record(fixtures: DataFrame) -> DataFrame:
     """Meetings, wins, draws and goals for every pair of clubs that met.
 
@@ -138,7 +186,7 @@ def over_under_rate(fixtures: DataFrame) -> DataFrame:
     """
     over, under = plain_price("bbav_over_2_5"), plain_price("bbav_under_2_5")
     implied = (1 / over) / (1 / over + 1 / under)
-    goals = F.col("home_goals") + F.col("away_goals")
+    goals = F.col("home_goals").cast("bigint") + F.col("away_goals")
     n = F.count(F.lit(1))
     return fixtures.groupBy("div", "season").agg(
         n.alias("matches"),
@@ -325,8 +373,8 @@ def scoreline_distribution(fixtures: DataFrame) -> DataFrame:
 def referee_discipline(fixtures: DataFrame, max_name_length: int = 100) -> DataFrame:
     """Matches and mean yellow and red cards per referee (names trimmed, lower-cased)."""
     ref = F.lower(F.trim(col("referee")))
-    yellow = digits_int("home_yellows") + digits_int("away_yellows")
-    red = digits_int("home_reds") + digits_int("away_reds")
+    yellow = digits_int("home_yellows").cast("bigint") + digits_int("away_yellows")
+    red = digits_int("home_reds").cast("bigint") + digits_int("away_reds")
     return (
         fixtures.select(ref.alias("referee"), yellow.alias("y"), red.alias("r"))
         .where(
@@ -349,7 +397,7 @@ def goals_rollup_by_division_year(fixtures: DataFrame) -> DataFrame:
         fixtures.select(
             "div",
             F.year("match_date").alias("year"),
-            (F.col("home_goals") + F.col("away_goals")).alias("goals"),
+            (F.col("home_goals").cast("bigint") + F.col("away_goals")).alias("goals"),
         )
         .rollup("div", "year")
         .agg(F.count(F.lit(1)).alias("matches"), F.sum("goals").cast("bigint").alias("goals"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import plain_price
+from pitchlake.plans.workspace import materialize
 
 TRAIN_LAST_SEASON = 2012
 TEST_SEASONS = (2013, 2016)
@@ -44,6 +45,8 @@ def outcome_from_odds_model(fixtures: DataFrame) -> DataFrame:
         F.log((1 / a) / total).alias("lp_away"),
         F.when(hg > ag, 0.0).when(hg == ag, 1.0).when(hg < ag, 2.0).alias("label"),
     ).where(F.col("lp_home").isNotNull() & F.col("lp_draw").isNotNull() & F.col("lp_away").isNotNull())
+    # Written once: training reads the rows many times and scoring once more.
+    rows = materialize(rows, "priced-fixtures")
     features = VectorAssembler(inputCols=["lp_home", "lp_draw", "lp_away"], outputCol="features")
     train, test = _split(features.transform(rows))
     model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.0, tol=1e-6).fit(
@@ -63,13 +66,14 @@ def over_under_classifier(fixtures: DataFrame) -> DataFrame:
     """
     over, under = plain_price("bbav_over_2_5"), plain_price("bbav_under_2_5")
     implied = (1 / over) / (1 / over + 1 / under)
-    goals = F.col("home_goals") + F.col("away_goals")
+    goals = F.col("home_goals").cast("bigint") + F.col("away_goals")
     rows = fixtures.select(
         *KEY,
         "season",
         F.log(implied / (1 - implied)).alias("logit"),
         F.when(goals >= 3, 1.0).when(goals < 3, 0.0).alias("label"),
     ).where(F.col("logit").isNotNull())
+    rows = materialize(rows, "priced-fixtures")
     features = VectorAssembler(inputCols=["logit"], outputCol="features")
     train, test = _split(features.transform(rows))
     model = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6).fit(

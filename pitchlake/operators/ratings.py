@@ -41,7 +41,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return materialize(df, "components")
 
 
-def connected_team_components(fixtures: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_team_components(fixtures: DataFrame) -> DataFrame:
     """Clubs grouped by having played each other: component (smallest name) and size.
 
     Each round every club takes the smallest label among its own and its
@@ -58,7 +58,7 @@ def connected_team_components(fixtures: DataFrame, max_rounds: int = 100) -> Dat
     labels = _checkpointed(
         edges.groupBy(F.col("a").alias("team")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     )
-    for _ in range(max_rounds):
+    while True:
         offered = (
             edges.join(labels.withColumnRenamed("team", "b"), "b")
             .groupBy(F.col("a").alias("team"))
@@ -182,30 +182,36 @@ def _massey_solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
 def massey_ratings(fixtures: DataFrame) -> DataFrame:
     """Least-squares ratings per league season with one home advantage per season.
 
-    Each fixture is a row ``r_home - r_away + h = goal difference``. Spark
-    sums its contributions to the normal equations ``XᵀX x = Xᵀy`` per
-    group; the minimum-norm solution is then the pseudo-inverse solution of
+    Each fixture is a row ``r_home - r_away + h = goal difference``. Spark sums
+    fixtures per pairing, and the pairings' contributions to the normal equations
+    ``XᵀX x = Xᵀy`` per group; the minimum-norm solution is then the pseudo-inverse solution of
     that small system.
     """
-    f = fixtures.where(
-        (F.col("div") != INVITATIONAL) & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    f = (
+        fixtures.where(
+            (F.col("div") != INVITATIONAL) & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+        )
+        .groupBy("div", "season", "home_team", "away_team")
+        .agg(
+            F.count(F.lit(1)).cast("double").alias("n"),
+            F.sum(F.col("home_goals").cast("double") - F.col("away_goals")).alias("y"),
+        )
     )
-    d = (F.col("home_goals") - F.col("away_goals")).cast("double")
     # Row of X: +1 for home club, -1 for away club, +1 for home advantage.
     coef = F.array(
         F.struct(F.col("home_team").alias("u"), F.lit(1.0).alias("c")),
         F.struct(F.col("away_team").alias("u"), F.lit(-1.0).alias("c")),
         F.struct(F.lit(_HOME).alias("u"), F.lit(1.0).alias("c")),
     )
-    rows = f.select("div", "season", d.alias("y"), coef.alias("x"))
+    rows = f.select("div", "season", "n", "y", coef.alias("x"))
     cells = rows.select(
-        "div", "season", "y",
+        "div", "season", "n", "y",
         F.explode("x").alias("p"),
         F.col("x").alias("x2"),
-    ).select("div", "season", "y", F.col("p.u").alias("i"), F.col("p.c").alias("ci"), F.explode("x2").alias("q"))
+    ).select("div", "season", "n", "y", F.col("p.u").alias("i"), F.col("p.c").alias("ci"), F.explode("x2").alias("q"))
     entries = cells.select(
         "div", "season", "i", F.col("q.u").alias("j"),
-        (F.col("ci") * F.col("q.c")).alias("a"),
+        (F.col("n") * F.col("ci") * F.col("q.c")).alias("a"),
         F.when(F.col("i") == F.col("q.u"), F.col("ci") * F.col("y")).otherwise(0.0).alias("b"),
     )
     normal = entries.groupBy("div", "season", "i", "j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
@@ -283,7 +289,12 @@ POISSON_SCHEMA = T.StructType(
 )
 
 
+# Newton steps before a fit counts as failed, and the largest slope of a finished one.
+POISSON_STEPS, POISSON_SLOPE = 100, 1e-7
+
+
 def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Newton's method with conjugate gradients; memory grows with the pairings alone."""
     clubs = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
     c = len(clubs)
     idx = {n: k for k, n in enumerate(clubs)}
@@ -292,35 +303,45 @@ def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     n = pdf["n"].to_numpy(dtype=float)
     sh = pdf["hg"].to_numpy(dtype=float)
     sa = pdf["ag"].to_numpy(dtype=float)
-    # Parameters: m, h, a[0..c), d[0..c).
-    k = 2 + 2 * c
-    theta = np.zeros(k)
-    total = n.sum()
-    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * total), 1e-9))
-    # Design rows: home goals use m + h + a_home - d_away, away goals m + a_away - d_home.
-    xh = np.zeros((len(n), k))
-    xa = np.zeros((len(n), k))
-    rows = np.arange(len(n))
-    xh[:, 0] = 1
-    xh[:, 1] = 1
-    xh[rows, 2 + hi] += 1
-    xh[rows, 2 + c + ai] -= 1
-    xa[:, 0] = 1
-    xa[rows, 2 + ai] += 1
-    xa[rows, 2 + c + hi] -= 1
-    x = np.vstack([xh, xa])
-    y = np.concatenate([sh, sa])
-    w = np.concatenate([n, n])
-    pen = np.zeros(k)
-    pen[2:] = 2 * POISSON_RIDGE
-    for _ in range(100):
-        mu = w * np.exp(x @ theta)
-        grad = x.T @ (y - mu) - pen * theta
-        hess = (x * mu[:, None]).T @ x + np.diag(pen)
-        step = np.linalg.solve(hess + 1e-12 * np.eye(k), grad)
-        theta = theta + step
-        if np.max(np.abs(step)) < 1e-10:
+
+    # Parameters: m, h, a[0..c), d[0..c). Home goals use m + h + a_home - d_away,
+    # away goals m + a_away - d_home.
+    def spread(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, d = v[2 : 2 + c], v[2 + c :]
+        return v[0] + v[1] + a[hi] - d[ai], v[0] + a[ai] - d[hi]
+
+    def gather(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        a = np.bincount(hi, x, c) + np.bincount(ai, y, c)
+        d = np.bincount(ai, x, c) + np.bincount(hi, y, c)
+        return np.concatenate([[x.sum() + y.sum(), x.sum()], a, -d])
+
+    penalty = np.full(2 + 2 * c, 2 * POISSON_RIDGE)
+    penalty[:2] = 0
+    theta = np.zeros(2 + 2 * c)
+    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * n.sum()), 1e-9))
+    for _ in range(POISSON_STEPS):
+        home, away = (n * np.exp(x) for x in spread(theta))
+        slope = gather(sh - home, sa - away) - penalty * theta
+        if np.abs(slope).max() < POISSON_SLOPE:
             break
+        # Each diagonal entry of the curvature is the expected goals that its parameter touches.
+        scale = 1 / (np.abs(gather(home, away)) + penalty + 1e-12)
+        step, left = np.zeros_like(theta), slope.copy()
+        towards = scale * left
+        size = left @ towards
+        for _ in range(4 * len(theta)):
+            x, y = spread(towards)
+            curved = gather(home * x, away * y) + (penalty + 1e-12) * towards
+            move = size / (towards @ curved)
+            step += move * towards
+            left -= move * curved
+            if np.abs(left).max() < 0.01 * POISSON_SLOPE:
+                break
+            before, size = size, left @ (scale * left)
+            towards = scale * left + size / before * towards
+        theta += step
+    else:
+        raise RuntimeError(f"the goals model of season {key[0]} has not converged")
     return pd.DataFrame(
         {
             "season": key[0],
@@ -337,7 +358,8 @@ def poisson_strength_model(fixtures: DataFrame) -> DataFrame:
 
     The log-likelihood depends on the fixtures only through, per pairing,
     the number of meetings and the goals each side scored, so Spark reduces
-    fixtures to those sums; Newton's method then runs per season on them.
+    fixtures to those sums; Newton's method then runs per season on them. A fit
+    that does not converge is an error.
     """
     f = fixtures.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
     pairs = f.groupBy("season", "home_team", "away_team").agg(

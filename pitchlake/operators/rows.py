@@ -57,7 +57,7 @@ def transform_chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFra
 
 # Default user functions over match rows. They read goals with the same rule as
 # the JVM-side ``lenient_int``: optional sign, digits, optional fraction.
-_LENIENT = r"^([+-]?[0-9]+)(?:\.[0-9]*)?$"
+_LENIENT = r"^([+-]?[0-9]+)(?:\.[0-9]*)?\Z"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 

@@ -27,9 +27,12 @@ def approx_distinct_teams(matches: DataFrame, rsd: float = DISTINCT_RSD) -> Data
 
 
 def approx_goal_quantiles(matches: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact row count and approximate median, 90th and 99th percentile of goals per line."""
+    """Exact row count and approximate median, 90th and 99th percentile of goals per line.
+
+    A percentile beyond the 32-bit range is NULL.
+    """
     goals = matches.select(
-        "div", (lenient_int("fthg") + lenient_int("ftag")).alias("goals")
+        "div", (lenient_int("fthg").cast("bigint") + lenient_int("ftag")).alias("goals")
     ).where(F.col("goals").isNotNull())
     q = F.percentile_approx("goals", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -38,9 +41,9 @@ def approx_goal_quantiles(matches: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         .select(
             "div",
             "rows",
-            F.col("q")[0].cast("int").alias("q50"),
-            F.col("q")[1].cast("int").alias("q90"),
-            F.col("q")[2].cast("int").alias("q99"),
+            F.col("q")[0].try_cast("int").alias("q50"),
+            F.col("q")[1].try_cast("int").alias("q90"),
+            F.col("q")[2].try_cast("int").alias("q99"),
         )
     )
 
@@ -76,8 +79,10 @@ def approx_frequent_home_teams(matches: DataFrame, share: float = 0.01, slack: f
 def stratified_sample(matches: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each row kept independently with probability ``fraction``, in every league.
 
-    Bernoulli sampling per row keeps every stratum's size near
-    ``n * fraction`` with no shuffle. The same input files, seed and
-    partitioning give the same rows.
+    A row is kept if a hash of its file, its place there and ``seed`` is small
+    enough. That keeps every stratum's size near ``n * fraction`` with no
+    shuffle, and gives the same rows however the files are split into tasks.
+    ``matches`` must be a file scan.
     """
-    return matches.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+    return matches.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

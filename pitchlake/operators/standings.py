@@ -16,7 +16,7 @@ from pitchlake.plans.workspace import materialize
 
 FIRST_YEAR, LAST_YEAR = STANDINGS_YEARS[0], STANDINGS_YEARS[-1]
 # A valid corrected position: 1 to 20, digits only, no leading zero.
-POSITION_PATTERN = r"^([1-9]|1[0-9]|20)$"
+POSITION_PATTERN = r"^([1-9]|1[0-9]|20)\z"
 
 
 def long_standings(standings: DataFrame, ids=("team",), source: str = "pos_{year}") -> DataFrame:

@@ -40,9 +40,9 @@ def matches_with_year(spark: SparkSession, folder: str) -> DataFrame:
     return goals.with_match_year(_t(spark, folder, MATCHES))
 
 
-def fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean fixtures of the raw feed."""
-    return feed.clean_fixtures(_t(spark, folder, MATCHES))
+def fixtures(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    """Clean fixtures of the raw feed, with the raw columns named in ``extra``."""
+    return feed.clean_fixtures(_t(spark, folder, MATCHES), extra)
 
 
 # Sources and sinks ---------------------------------------------------------
@@ -259,9 +259,9 @@ def validate_match_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines written to a typed table, rejects with reasons to a quarantine; both read back."""
     root = fresh_folder(spark, "validated")
     checked = feed.validate_match_rows(_t(spark, folder, MATCHES))
-    checked.where(F.col("valid")).write.mode("overwrite").parquet(f"{root}/valid")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/valid").unionByName(spark.read.parquet(f"{root}/quarantine"))
+    # One pass over the feed fills both folders, valid=true and valid=false.
+    checked.write.partitionBy("valid").parquet(root)
+    return spark.read.schema(checked.schema).parquet(root).select(*checked.columns)
 
 
 def dedupe_match_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,12 +322,12 @@ def home_advantage_by_division(spark: SparkSession, folder: str) -> DataFrame:
 
 def over_under_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of three-goal matches against the priced probability."""
-    return league.over_under_rate(fixtures(spark, folder))
+    return league.over_under_rate(fixtures(spark, folder, "bbav_over_2_5", "bbav_under_2_5"))
 
 
 def odds_implied_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Implied home-win probability deciles against observed home wins."""
-    return league.odds_implied_calibration(fixtures(spark, folder))
+    return league.odds_implied_calibration(fixtures(spark, folder, "bbavh", "bbavd", "bbava"))
 
 
 def team_form_rolling(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,7 +352,8 @@ def scoreline_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def referee_discipline(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and mean cards per referee."""
-    return league.referee_discipline(fixtures(spark, folder))
+    cards = ("home_yellows", "away_yellows", "home_reds", "away_reds")
+    return league.referee_discipline(fixtures(spark, folder, "referee", *cards))
 
 
 def goals_rollup_by_division_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +368,8 @@ def standings_position_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def bookmaker_margin_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Mean bookmaker overround per bookmaker and season."""
-    return league.bookmaker_margin_by_season(fixtures(spark, folder))
+    prices = [f"{prefix}{result}" for _, prefix in league.BOOKMAKERS for result in "hda"]
+    return league.bookmaker_margin_by_season(fixtures(spark, folder, *prices))
 
 
 def standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,14 +482,14 @@ def outcome_from_odds_model(spark: SparkSession, folder: str) -> DataFrame:
     """Result probabilities for held-out seasons from pre-match prices."""
     from pitchlake.operators.models import outcome_from_odds_model as model
 
-    return model(fixtures(spark, folder))
+    return model(fixtures(spark, folder, "b365h", "b365d", "b365a"))
 
 
 def over_under_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of three or more goals for held-out seasons."""
     from pitchlake.operators.models import over_under_classifier as model
 
-    return model(fixtures(spark, folder))
+    return model(fixtures(spark, folder, "bbav_over_2_5", "bbav_under_2_5"))
 
 
 # Consistency reports ------------------------------------------------------------
@@ -501,3 +503,13 @@ def league_size_check(spark: SparkSession, folder: str) -> DataFrame:
     """Clubs per league season from results against clubs with a published place."""
     table = league.league_table_by_season(fixtures(spark, folder))
     return standings.league_size_check(table, _t(spark, folder, STANDINGS))
+
+
+def team_statistics_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many goals of the feed reach the team statistics, and why the others do not."""
+    return goals.reconcile_statistics(matches_with_year(spark, folder), _t(spark, folder, STANDINGS))
+
+
+def table_before_each_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Where both clubs stood in the league table before each match."""
+    return league.table_before_each_match(fixtures(spark, folder))

@@ -60,8 +60,7 @@ CHECKED_CTE = f"""checked AS (
          {digits('fthg')} AS home_goals, {digits('ftag')} AS away_goals,
          concat_ws(',',
            CASE WHEN {day('match_date')} IS NULL THEN 'bad_date' END,
-           CASE WHEN NOT (coalesce(regexp_full_match(fthg, '[0-9]+'), false)
-                          AND coalesce(regexp_full_match(ftag, '[0-9]+'), false)) THEN 'bad_goals' END,
+           CASE WHEN {digits('fthg')} IS NULL OR {digits('ftag')} IS NULL THEN 'bad_goals' END,
            CASE WHEN {_ANY_BLANK} THEN 'missing_team' END,
            CASE WHEN NOT {_ANY_BLANK} AND lower(trim(home_team)) = lower(trim(away_team)) THEN 'same_team' END
          ) AS r
@@ -479,3 +478,34 @@ SELECT coalesce(c.div, p.div) AS div, coalesce(c.season, p.season) AS season,
        coalesce(c.n, 0) AS computed_clubs, coalesce(p.n, 0) AS published_clubs,
        coalesce(c.n, 0) - coalesce(p.n, 0) AS difference
 FROM c FULL JOIN p ON c.div = p.div AND c.season = p.season"""
+
+TEAM_STATISTICS_RECONCILIATION = f"""WITH entries AS (
+  SELECT year({day('match_date')}) AS y, home_team AS team, true AS home, {lenient('fthg')} AS g FROM match_results
+  UNION ALL
+  SELECT year({day('match_date')}), away_team, false, {lenient('ftag')} FROM match_results),
+clubs AS (SELECT y, team, bool_or(home) AND bool_or(NOT home) AS both_sides,
+                 sum(g) FILTER (home) + sum(g) FILTER (NOT home) AS total FROM entries GROUP BY 1, 2),
+judged AS (
+  SELECT e.y, e.g, CASE WHEN e.y IS NULL THEN 'no_year' WHEN e.team IS NULL THEN 'no_team'
+                        WHEN NOT both_sides THEN 'one_side_only'
+                        WHEN e.y NOT BETWEEN 2000 AND 2016 OR e.team NOT IN (SELECT team FROM league_standings) THEN 'no_standing'
+                        WHEN total IS NULL THEN 'unknown_total' ELSE 'kept' END AS fate
+  FROM entries e JOIN clubs c ON e.y IS NOT DISTINCT FROM c.y AND e.team IS NOT DISTINCT FROM c.team)
+SELECT CAST(y AS INTEGER) AS match_year_date, fate, count(*) AS entries, CAST(coalesce(sum(g), 0) AS BIGINT) AS goals
+FROM judged GROUP BY 1, 2"""
+
+TABLE_BEFORE_EACH_MATCH = f"""WITH {CLEAN_CTE}, {_APPEARANCES},
+games AS (SELECT * FROM clean WHERE div <> 'INT0'),
+days AS (SELECT DISTINCT div, season, match_date FROM games),
+sums AS (
+  SELECT d.div, d.season, d.match_date, a.team, count(*) AS played, CAST(sum(a.points) AS BIGINT) AS points,
+         sum(a.gf) AS gf, sum(a.ga) AS ga
+  FROM days d JOIN pointed a ON a.div = d.div AND a.season = d.season AND a.match_date < d.match_date GROUP BY 1, 2, 3, 4),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY div, season, match_date ORDER BY points DESC, gf - ga DESC, gf DESC) AS INTEGER)
+                     AS position FROM sums)
+SELECT g.div, g.season, g.match_date, g.home_team, g.away_team,
+       coalesce(h.played, 0) AS home_played, coalesce(h.points, 0) AS home_points, h.position AS home_position,
+       coalesce(a.played, 0) AS away_played, coalesce(a.points, 0) AS away_points, a.position AS away_position
+FROM games g
+LEFT JOIN ranked h ON h.div = g.div AND h.season = g.season AND h.match_date = g.match_date AND h.team = g.home_team
+LEFT JOIN ranked a ON a.div = g.div AND a.season = g.season AND a.match_date = g.match_date AND a.team = g.away_team"""

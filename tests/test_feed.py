@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pitchlake.operators import feed
+from pitchlake.operators import feed, league
+from pitchlake.sources.files import read_table
 
 COLS = ["div", "match_date", "home_team", "away_team", "fthg", "ftag", "source_file", "received_at"]
 SCHEMA = ", ".join(f"{c} string" for c in COLS[:-1]) + ", received_at timestamp_ntz"
@@ -30,7 +32,7 @@ def test_validation_reasons_and_types(spark):
     assert out[3].reasons == "bad_date,bad_goals,missing_team" and not out[3].valid
     assert out[4].reasons == "same_team"
     assert out[5].valid
-    assert out[6].valid and out[6].home_goals is None
+    assert out[6].reasons == "bad_goals" and out[6].home_goals is None
 
 
 def test_dedupe_keeps_latest_delivery(spark):
@@ -54,7 +56,27 @@ def test_dedupe_breaks_ties_by_file_then_row(spark):
 def test_clean_fixtures_and_file_audit(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     clean = feed.clean_fixtures(df).collect()
-    assert {(r.home_team, r.home_goals) for r in clean} == {("A", 2), ("C", None)}
+    assert {(r.home_team, r.home_goals) for r in clean} == {("A", 2)}
     audit = {r.source_file: r for r in feed.ingest_file_audit(df).collect()}
     assert (audit["f1.csv"].rows, audit["f1.csv"].invalid_rows, audit["f1.csv"].repeated_rows) == (3, 1, 1)
+    assert (audit["f2.csv"].rows, audit["f2.csv"].invalid_rows) == (3, 2)
     assert audit["f2.csv"].first_match_date == dt.date(2000, 8, 21)
+
+
+def test_clean_fixtures_read_no_more_than_they_need(spark, small):
+    matches = read_table(spark, small, "match_results")
+    table = league.league_table_by_season(feed.clean_fixtures(matches))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    columns = re.search(r"FileScan parquet \[(.*?)\]", plan)[1]
+    assert columns.count("#") == 8
+    assert re.search(r"PushedFilters: \[.*Not\(EqualTo\(d", plan)
+
+
+def test_clean_fixtures_break_ties_like_whole_rows(spark, small):
+    matches = read_table(spark, small, "match_results")
+    extra = ["bbav_under_2_5"]
+    checked = feed.with_checks(matches).where("valid and div is not null")
+    whole = feed.latest_per_key(checked, feed.FIXTURE_KEY, ["received_at", "source_file"], matches.columns)
+    key = ["div", "home_team", "away_team", *extra]
+    narrow = feed.clean_fixtures(matches, extra).select(*key)
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.select(*key).collect()))

@@ -16,7 +16,7 @@ def _log_loss(pairs):
 
 
 def test_outcome_model_is_no_worse_than_implied_prices(spark, data_dir):
-    fx = feed.clean_fixtures(read_table(spark, f"{data_dir}/sf0.01", "match_results"))
+    fx = feed.clean_fixtures(read_table(spark, f"{data_dir}/sf0.01", "match_results"), ["b365h", "b365d", "b365a"])
     pred = models.outcome_from_odds_model(fx)
     h, d, a = plain_price("b365h"), plain_price("b365d"), plain_price("b365a")
     t = 1 / h + 1 / d + 1 / a
@@ -36,7 +36,7 @@ def test_outcome_model_is_no_worse_than_implied_prices(spark, data_dir):
 
 
 def test_over_under_model_is_no_worse_than_implied_prices(spark, data_dir):
-    fx = feed.clean_fixtures(read_table(spark, f"{data_dir}/sf0.01", "match_results"))
+    fx = feed.clean_fixtures(read_table(spark, f"{data_dir}/sf0.01", "match_results"), ["bbav_over_2_5", "bbav_under_2_5"])
     pred = models.over_under_classifier(fx)
     o, u = plain_price("bbav_over_2_5"), plain_price("bbav_under_2_5")
     joined = pred.join(

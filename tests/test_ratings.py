@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from pitchlake.operators import ratings
 
@@ -46,6 +48,19 @@ def test_components_match_union_find(spark):
     assert all(out[f"C{i}"] == ("C0", 8) for i in range(8))
 
 
+def test_a_long_chain_of_clubs_is_one_component(spark):
+    chain = [("E0", 2001, dt.date(2001, 8, 1), f"C{k:03}", f"C{k + 1:03}", 1, 0) for k in range(60)]
+    out = ratings.connected_team_components(spark.createDataFrame(chain, SCHEMA)).collect()
+    assert {(r.component, r.size) for r in out} == {("C000", 61)} and len(out) == 61
+
+
+def test_a_goals_model_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "POISSON_STEPS", 1)
+    pairs = pd.DataFrame({"home_team": ["A", "B"], "away_team": ["B", "A"], "n": [1, 1], "hg": [5.0, 0.0], "ag": [0.0, 1.0]})
+    with pytest.raises(RuntimeError, match="not converged"):
+        ratings._poisson_fit((2001,), pairs)
+
+
 def test_massey_is_the_minimum_norm_least_squares_solution(spark):
     data = [r for r in _fixtures() if r[0] == "E0"]
     out = ratings.massey_ratings(spark.createDataFrame(data, SCHEMA)).collect()

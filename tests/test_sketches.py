@@ -56,3 +56,20 @@ def test_sample_is_reproducible_and_near_the_fraction(spark, data_dir):
     kept = Counter(r.div for r in a.select("div").collect())
     for div, n in per_div.items():
         assert abs(kept[div] - n * 0.01) <= max(3, 4 * (n * 0.01) ** 0.5)
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    kept = []
+    for size in (before, "200k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        matches = read_table(spark, f"{data_dir}/sf0.01", "match_results")
+        kept.append(sorted(map(tuple, sketches.stratified_sample(matches, 0.01, 11).collect()), key=str))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert kept[0] == kept[1]
+
+
+def test_quantiles_of_goals_beyond_32_bits(spark):
+    rows = [("E0", "2147483647", "1"), ("E0", "1", "0"), ("E0", "1", "0")]
+    got = sketches.approx_goal_quantiles(spark.createDataFrame(rows, "div string, fthg string, ftag string")).first()
+    assert (got.rows, got.q50, got.q99) == (3, 1, None)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pitchlake.functions import text
 from pitchlake.functions.text import day_first_date, lenient_int, plain_price, year_from_date
 
 
@@ -41,3 +42,10 @@ def test_day_first_gives_the_calendar_day(spark):
 def test_plain_price_needs_a_decimal_above_one(spark):
     values = ["2.10", "1", "0.5", "1.0", "abc", "2,1", " 2.1", "3"]
     assert _one_col(spark, values, plain_price) == [2.1, None, None, None, None, None, None, 3.0]
+
+
+def test_a_final_line_break_is_not_a_digit(spark):
+    row = spark.createDataFrame([("3\n", "1/1/01\n", "2.5\n")], "a string, b string, c string").select(
+        text.lenient_int("a"), text.digits_int("a"), text.day_first_date("b"), text.plain_price("c")
+    ).first()
+    assert tuple(row) == (None, None, None, None)
