@@ -24,16 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def text_schema(names: Sequence[str]) -> T.StructType:
-    """An all-text schema with the given column names."""
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-
-
 def read_csv_text(
     spark: SparkSession,
     path: str | Sequence[str],
     schema: T.StructType | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Landing CSV files with a header, every value as text.
 
@@ -41,8 +36,11 @@ def read_csv_text(
     each file's header against the schema, so a file with other or reordered
     columns fails instead of being read by position. Empty fields and quoted
     empty strings both read as NULL. Values keep their spaces, quotes and
-    commas; quotes inside quoted values are doubled, as in RFC 4180;
-    ``multi_line`` keeps line breaks inside quoted values.
+    commas; quotes inside quoted values are doubled, as in RFC 4180.
+
+    Large files are split between tasks. Set ``multi_line`` if quoted values hold
+    line breaks; each file is then read by one task. Without it such a value is
+    an error.
     """
     reader = (
         spark.read.format("csv")
@@ -133,8 +131,3 @@ def partition_profile(df: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
-
-
-def task_profile(df: DataFrame) -> DataFrame:
-    """Rows per task of the current plan, for spotting skewed partitions."""
-    return df.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows"))

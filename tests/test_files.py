@@ -25,7 +25,7 @@ def test_csv_keeps_text_exactly_and_reads_empty_as_null(spark, tmp_folder):
     folder = _local(tmp_folder)
     _write_text(f"{folder}/a.csv", 'div,team,ref\nE0, Leeds ,"a, ""b"""\nE1,,""\n')
     _write_text(f"{folder}/b.csv", 'div,team,ref\nE2,"multi\nline",x\n')
-    df = files.read_csv_text(spark, f"{folder}/*.csv")
+    df = files.read_csv_text(spark, f"{folder}/*.csv", multi_line=True)
     assert df.columns == ["div", "team", "ref"]
     assert dict(df.dtypes) == {"div": "string", "team": "string", "ref": "string"}
     rows = sorted(df.collect(), key=lambda r: r.div)
@@ -83,3 +83,22 @@ def test_partitioned_parquet_layout_and_profile(spark, tmp_folder):
     prof = {r.div: (r.rows, r.files) for r in files.partition_profile(back, "div").collect()}
     assert sum(v[0] for v in prof.values()) == 400 and prof["INT0"][0] == 40
     assert all(1 <= v[1] <= 4 for v in prof.values())
+
+
+def test_a_line_break_inside_a_value_needs_the_option(spark, tmp_folder):
+    folder = _local(f"{tmp_folder}/broken")
+    _write_text(f"{folder}/a.csv", 'div,team,ref\nE2,"multi\nline",x\n')
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        files.read_csv_text(spark, f"{folder}/*.csv").collect()
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_folder):
+    folder = _local(f"{tmp_folder}/large")
+    _write_text(f"{folder}/a.csv", "div,team\n" + "E0,A club with a long name\n" * 20_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        df = files.read_csv_text(spark, f"{folder}/*.csv")
+        assert df.rdd.getNumPartitions() >= 4 and df.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
