@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.llm.tables import sent_if_small, stored
 from pitchlake.llm.tokens import in_portions
 
 MIN_WORDS = 8
@@ -272,4 +273,5 @@ def find_leaks(
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows without an id are judged by id and so stay."""
     leaks = find_leaks(docs, benchmark, id_column=id_column).select("doc_id").distinct()
+    leaks = sent_if_small(stored(leaks, "leaks"))
     return docs.join(leaks, docs[id_column] == leaks["doc_id"], "left_anti")

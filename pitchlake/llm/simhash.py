@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.components import connected_components
-from pitchlake.llm.tables import stored
+from pitchlake.llm.tables import sent_if_small, stored
 
 SEED = 42
 BLOCKS = 6
@@ -158,4 +158,5 @@ def first_of_each_group(
     """The rows of ``docs`` without those that have a near-duplicate with a smaller id."""
     groups = near_duplicate_groups(docs, shingle, distance, id_column, text_column)
     later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("later_id")).distinct()
+    later = sent_if_small(stored(later, "later-duplicates"))
     return docs.join(later, docs[id_column] == later["later_id"], "left_anti")

@@ -123,6 +123,12 @@ class Code:
         return out
 
 
+def _groups(counts: np.ndarray, ids: int = 1_000_000) -> list[slice]:
+    """Slices of a batch with about so many ids each, to bound memory."""
+    heads = np.flatnonzero(np.diff(counts.cumsum() // ids, prepend=-1)).tolist()
+    return [slice(begin, end) for begin, end in zip(heads, [*heads[1:], len(counts)])]
+
+
 def _read_code(spark: SparkSession, folder: str) -> Code:
     codes = spark.read.parquet(f"{folder}/codes").toPandas()  # a row per id of the vocabulary at most
     return Code(codes["id"].to_numpy(), codes["length"].to_numpy())
@@ -152,14 +158,14 @@ def write_token_files(
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                more = np.bincount(np.frombuffer(ids, dtype=packed), minlength=len(seen))
+            for rows in _groups(batch["n_tokens"].to_numpy()):
+                more = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[rows]), dtype=packed), minlength=len(seen))
                 more[: len(seen)] += seen
                 seen = more
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"id": found, "n": seen[found]})
 
-    counts = tokens.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select("n_tokens", "ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = counts.orderBy("id").toPandas()  # a row per id of the vocabulary at most
     counts["length"] = code_lengths(counts["n"].to_numpy())
     write_table(spark.createDataFrame(counts, "id long, n long, length long").coalesce(1), f"{folder}/codes")
@@ -167,14 +173,11 @@ def write_token_files(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Code(counts["id"].to_numpy(), counts["length"].to_numpy())
         for batch in batches:
-            n = batch["n_tokens"].to_numpy()
-            groups = np.flatnonzero(np.diff(n.cumsum() // 1_000_000, prepend=-1)).tolist()
-            for b, e in zip(groups, [*groups[1:], len(n)]):
-                ids = np.frombuffer(b"".join(batch["ids"].iloc[b:e]), dtype=packed)
-                streams, blocks = code.encode(ids, n[b:e])
-                yield pd.DataFrame(
-                    {"doc_id": batch["doc_id"].iloc[b:e], "n_tokens": n[b:e], "stream": streams, "blocks": blocks}
-                )
+            for rows in _groups(batch["n_tokens"].to_numpy()):
+                part = batch.iloc[rows]
+                ids = np.frombuffer(b"".join(part["ids"]), dtype=packed)
+                streams, blocks = code.encode(ids, part["n_tokens"].to_numpy())
+                yield part[["doc_id", "n_tokens"]].assign(stream=streams, blocks=blocks)
 
     encoded = tokens.select("doc_id", "n_tokens", "ids").mapInPandas(
         encode, f"doc_id {kind}, n_tokens long, stream binary, blocks array<long>"
@@ -193,20 +196,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Code(ids, lengths)
         for batch in batches:
-            n = batch["n_tokens"].to_numpy()
-            groups = np.flatnonzero(np.diff(n.cumsum() // 1_000_000, prepend=-1)).tolist()
-            for b, e in zip(groups, [*groups[1:], len(n)]):
-                rows = batch.iloc[b:e]
-                found = own.decode(rows["stream"].tolist(), rows["blocks"].tolist(), n[b:e]).tobytes()
-                ends = (4 * n[b:e].cumsum()).tolist()
-                yield pd.DataFrame(
-                    {
-                        "part": rows["part"],
-                        "doc_id": rows["doc_id"],
-                        "n_tokens": n[b:e],
-                        "ids": [found[x:y] for x, y in zip([0, *ends], ends)],
-                    }
-                )
+            for rows in _groups(batch["n_tokens"].to_numpy()):
+                part = batch.iloc[rows]
+                counts = part["n_tokens"].to_numpy()
+                found = own.decode(part["stream"].tolist(), part["blocks"].tolist(), counts).tobytes()
+                ends = (4 * counts.cumsum()).tolist()
+                ids = [found[x:y] for x, y in zip([0, *ends], ends)]
+                yield part[["part", "doc_id", "n_tokens"]].assign(ids=ids)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("part", "doc_id", "n_tokens", "stream", "blocks").mapInPandas(
