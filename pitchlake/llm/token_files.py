@@ -201,8 +201,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 counts = part["n_tokens"].to_numpy()
                 found = own.decode(part["stream"].tolist(), part["blocks"].tolist(), counts).tobytes()
                 ends = (4 * counts.cumsum()).tolist()
-                ids = [found[x:y] for x, y in zip([0, *ends], ends)]
-                yield part[["part", "doc_id", "n_tokens"]].assign(ids=ids)
+                packed = [found[x:y] for x, y in zip([0, *ends], ends)]
+                yield part[["part", "doc_id", "n_tokens"]].assign(ids=packed)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("part", "doc_id", "n_tokens", "stream", "blocks").mapInPandas(
