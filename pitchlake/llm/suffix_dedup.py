@@ -173,15 +173,21 @@ def drop_repeated_strings(
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            columns: list[tuple] = []
+            data: list[bytes] = []
             for doc, text, keys, firsts, counts, wide in batch.itertuples(index=False, name=None):
-                for key, first, starts, own in zip(keys.tolist(), firsts.tolist(), counts.tolist(), wide.tolist()):
+                if wide.any():
                     # Every string of a wide anchor is a passage of its own.
-                    for begin in range(first, first + starts) if own else (first,):
-                        n = 1 if own else starts
-                        if begin + n + length - 1 <= len(text):  # a row with the same id may be longer
-                            found.append((doc, key, own, begin, n, text[begin : begin + n + length - 1]))
-            yield pd.DataFrame(found, columns=["doc_id", "key", "own_key", "first", "starts", "data"])
+                    again = np.repeat(np.arange(len(keys)), np.where(wide, counts, 1))
+                    firsts = firsts[again] + (np.arange(len(again)) - np.searchsorted(again, again))
+                    keys, wide, counts = keys[again], wide[again], np.where(wide, 1, counts)[again]
+                ends = firsts + counts + (length - 1)
+                fits = ends <= len(text)  # a row with the same id may be longer
+                columns.append((np.full(fits.sum(), doc), keys[fits], wide[fits], firsts[fits], counts[fits]))
+                data += [text[b:e] for b, e in zip(columns[-1][3].tolist(), ends[fits].tolist())]
+            if columns:
+                names = ("doc_id", "key", "own_key", "first", "starts")
+                yield pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*columns))}).assign(data=data)
 
     found = distinct_texts.join(places, "doc_id").select("doc_id", "text", *_fields("at", "key", "first", "starts", "wide"))
     found = found.mapInPandas(cut_out, "doc_id long, key long, own_key boolean, first int, starts int, data binary")
@@ -249,11 +255,11 @@ _RUN = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("first", "<i4"), ("starts",
 
 
 def _several(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs sorted by anchor and id: whether an anchor begins here, and whether several ids have this one."""
+    """For runs sorted by anchor: whether an anchor begins here, and whether several ids have this one."""
     heads = np.diff(runs["key"], prepend=runs["key"][:1] - 1) != 0
     at = np.flatnonzero(heads)
-    ids = runs["doc_id"]
-    several = ids[at] != ids[np.append(at[1:], len(runs)) - 1]
+    ids = np.ascontiguousarray(runs["doc_id"])
+    several = np.minimum.reduceat(ids, at) != np.maximum.reduceat(ids, at)
     return heads, np.repeat(several, np.diff(np.append(at, len(runs))))
 
 
@@ -268,7 +274,7 @@ def _packed(parts: list[tuple], buckets: int) -> pd.DataFrame:
     for column, name in enumerate(("doc_id", "key", "first", "starts")):
         runs[name] = np.concatenate([p[column] for p in parts])
     runs["known"] = 0
-    runs = runs[np.lexsort((runs["doc_id"], runs["key"]))]
+    runs = runs[np.argsort(runs["key"])]
     if not len(runs):
         return pd.DataFrame({"bucket": [], "runs": []})
     heads, several = _several(runs)
@@ -292,7 +298,7 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def common(parts: list[bytes]) -> pd.DataFrame:
         runs = np.frombuffer(b"".join(parts), dtype=_RUN)
-        runs = runs[np.lexsort((runs["doc_id"], runs["key"]))]
+        runs = runs[np.argsort(runs["key"])]
         # A known run stands for several ids.
         heads, several = _several(runs)
         group = heads.cumsum() - 1
