@@ -289,12 +289,11 @@ POISSON_SCHEMA = T.StructType(
 )
 
 
-# Newton steps before a fit counts as failed, and the largest slope of a finished one.
-POISSON_STEPS, POISSON_SLOPE = 100, 1e-7
+# Newton steps before a fit counts as failed.
+POISSON_STEPS = 100
 
 
 def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Newton's method with conjugate gradients; memory grows with the pairings alone."""
     clubs = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
     c = len(clubs)
     idx = {n: k for k, n in enumerate(clubs)}
@@ -303,43 +302,35 @@ def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     n = pdf["n"].to_numpy(dtype=float)
     sh = pdf["hg"].to_numpy(dtype=float)
     sa = pdf["ag"].to_numpy(dtype=float)
-
-    # Parameters: m, h, a[0..c), d[0..c). Home goals use m + h + a_home - d_away,
-    # away goals m + a_away - d_home.
-    def spread(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        a, d = v[2 : 2 + c], v[2 + c :]
-        return v[0] + v[1] + a[hi] - d[ai], v[0] + a[ai] - d[hi]
-
-    def gather(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        a = np.bincount(hi, x, c) + np.bincount(ai, y, c)
-        d = np.bincount(ai, x, c) + np.bincount(hi, y, c)
-        return np.concatenate([[x.sum() + y.sum(), x.sum()], a, -d])
-
-    penalty = np.full(2 + 2 * c, 2 * POISSON_RIDGE)
-    penalty[:2] = 0
-    theta = np.zeros(2 + 2 * c)
-    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * n.sum()), 1e-9))
+    # Parameters: m, h, a[0..c), d[0..c).
+    k = 2 + 2 * c
+    theta = np.zeros(k)
+    total = n.sum()
+    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * total), 1e-9))
+    # Design rows: home goals use m + h + a_home - d_away, away goals m + a_away - d_home.
+    xh = np.zeros((len(n), k))
+    xa = np.zeros((len(n), k))
+    rows = np.arange(len(n))
+    xh[:, 0] = 1
+    xh[:, 1] = 1
+    xh[rows, 2 + hi] += 1
+    xh[rows, 2 + c + ai] -= 1
+    xa[:, 0] = 1
+    xa[rows, 2 + ai] += 1
+    xa[rows, 2 + c + hi] -= 1
+    x = np.vstack([xh, xa])
+    y = np.concatenate([sh, sa])
+    w = np.concatenate([n, n])
+    pen = np.zeros(k)
+    pen[2:] = 2 * POISSON_RIDGE
     for _ in range(POISSON_STEPS):
-        home, away = (n * np.exp(x) for x in spread(theta))
-        slope = gather(sh - home, sa - away) - penalty * theta
-        if np.abs(slope).max() < POISSON_SLOPE:
+        mu = w * np.exp(x @ theta)
+        grad = x.T @ (y - mu) - pen * theta
+        hess = (x * mu[:, None]).T @ x + np.diag(pen)
+        step = np.linalg.solve(hess + 1e-12 * np.eye(k), grad)
+        theta = theta + step
+        if np.max(np.abs(step)) < 1e-8:
             break
-        # Each diagonal entry of the curvature is the expected goals that its parameter touches.
-        scale = 1 / (np.abs(gather(home, away)) + penalty + 1e-12)
-        step, left = np.zeros_like(theta), slope.copy()
-        towards = scale * left
-        size = left @ towards
-        for _ in range(4 * len(theta)):
-            x, y = spread(towards)
-            curved = gather(home * x, away * y) + (penalty + 1e-12) * towards
-            move = size / (towards @ curved)
-            step += move * towards
-            left -= move * curved
-            if np.abs(left).max() < 0.01 * POISSON_SLOPE:
-                break
-            before, size = size, left @ (scale * left)
-            towards = scale * left + size / before * towards
-        theta += step
     else:
         raise RuntimeError(f"the goals model of season {key[0]} has not converged")
     return pd.DataFrame(
