@@ -1,5 +1,7 @@
 """Licence texts and the notices by which works point to them, by SPDX name."""
 
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -48,6 +50,36 @@ You should have received a copy of the GNU {name} along with this program. If no
 <https://www.gnu.org/licenses/>."""
 
 
+_AFFERO_SECTION = """  13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network (if your version supports such interaction) an
+opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software. This
+Corresponding Source shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work
+licensed under version 3 of the GNU General Public License into a single combined work, and convey the resulting work.
+The terms of this License will continue to apply to the part which is the covered work, but the work with which it is
+combined will remain governed by version 3 of the GNU General Public License.
+
+"""
+
+
+def _terms(name: str) -> str:
+    """A licence's own terms, without a preamble or the advice on how to apply them."""
+    text = files(__package__).joinpath("license_terms", f"{name}.txt").read_text(encoding="utf-8")
+    text = text.partition("END OF TERMS AND CONDITIONS")[0]
+    return text[max(0, text.rfind("TERMS AND CONDITIONS")) :]
+
+
+def _affero_terms() -> str:
+    """The terms of the GPL, which differ in one section."""
+    before, _, rest = _terms("GPL-3.0").partition("  13. Use with the GNU Affero")
+    return before + _AFFERO_SECTION + rest[rest.index("  14. Revised Versions") :]
+
+
 def _gnu(name: str, version: str) -> list[str]:
     return [
         _GNU_NOTICE.format(name=name, version=version),
@@ -83,6 +115,7 @@ Unless required by applicable law or agreed to in writing, software distributed
 specific language governing permissions and limitations under the License.""",
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License, Version 2.0.",
+        _terms("Apache-2.0"),
     ],
     "BSD-2-Clause": [_BSD_START + _BSD_END, "Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": [_BSD_START + _BSD_NAMES + _BSD_END, "Licensed under the BSD 3-Clause License."],
@@ -101,15 +134,19 @@ THIS SOFTWARE.""",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
         "Licensed under the Mozilla Public License, version 2.0.",
+        _terms("MPL-2.0"),
     ],
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "GPL-2.0": [*_gnu("General Public License", "2"), _terms("GPL-2.0")],
+    "GPL-3.0": [*_gnu("General Public License", "3"), _terms("GPL-3.0")],
+    "LGPL-2.1": [*_gnu("Lesser General Public License", "2.1"), _terms("LGPL-2.1")],
+    "LGPL-3.0": [*_gnu("Lesser General Public License", "3"), _terms("LGPL-3.0")],
+    "AGPL-3.0": [*_gnu("Affero General Public License", "3"), _affero_terms()],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "Unlicense": [
         """This is free and unencumbered software released into the public domain.
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import chain
+from math import ceil
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -26,51 +28,75 @@ def bigrams(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
-def dice(a: set, b: set) -> float:
-    """Twice the common items over all items of both sets."""
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
-
-
 class Matcher:
-    """Compares texts with the templates that are near enough in size."""
+    """Finds the places of texts that are most similar to templates."""
 
     def __init__(self, templates: dict[str, list[str]], min_dice: float):
         self.min_dice = min_dice
-        self.by_size: dict[int, list[tuple[str, set]]] = defaultdict(list)
+        # For each template: licence, word pairs, how many of them a match has at least, and its longest length.
+        self.templates: list[tuple[str, set, int, int]] = []
+        widest = (2 - min_dice) / min_dice
         for name, texts in templates.items():
-            for text in texts:
-                pairs = bigrams(normal_words(text))
-                # The coefficient can't reach the bound if one set is too small for the other.
-                least = -int(-min_dice * len(pairs) / (2 - min_dice) // 1)
-                for size in range(max(1, least), int(len(pairs) * (2 - min_dice) / min_dice) + 1):
-                    self.by_size[size].append((name, pairs))
-
-    def best(self, words: list[str]) -> tuple[str, float] | None:
-        """The most similar template's licence and coefficient, or None below the bound."""
-        pairs = bigrams(words)
-        scores = [(-dice(pairs, other), name) for name, other in self.by_size.get(len(pairs), ())]
-        score, name = min(scores, default=(0.0, ""))
-        return (name, -score) if -score >= self.min_dice else None
+            for words in map(normal_words, texts):
+                if pairs := bigrams(words):
+                    least = max(1, ceil(len(pairs) / widest - 1e-9))
+                    self.templates.append((name, pairs, least, int(len(words) * widest) + 1))
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """(licence, coefficient, first line, lines) of the whole text, of paragraphs and of lines.
+        """(licence, coefficient, first line, lines) of every match; matches have no words in common.
 
-        What lies in a longer match is not reported again.
+        Of overlapping places the one counts that has most of its template and least else.
         """
-        lines = text.split("\n") if text else []
-        filled = [k for k, line in enumerate(lines) if line.strip()]
-        # Paragraphs begin where the line before is empty, and end where the next one is.
-        begins = [k for k, before in zip(filled, [-2, *filled]) if k > before + 1]
-        ends = [k + 1 for k, after in zip(filled, [*filled[1:], len(lines) + 1]) if after > k + 1]
-        spans = [(filled[0], filled[-1] + 1)] if filled else []
-        spans += [*zip(begins, ends), *((k, k + 1) for k in filled)]
-        words = [normal_words(line) for line in lines]
-        found: list[tuple[str, float, int, int]] = []
-        for begin, end in dict.fromkeys(spans):
-            if not any(b <= begin and end <= b + n for _, _, b, n in found):
-                if hit := self.best(list(chain.from_iterable(words[begin:end]))):
-                    found.append((*hit, begin, end - begin))
-        return found
+        lines = [normal_words(line) for line in text.split("\n")] if text else []
+        words = list(chain.from_iterable(lines))
+        pairs = list(zip(words, words[1:]))
+        distinct = set(pairs)
+        near = [t for t in self.templates if len(distinct) >= t[2] and len(t[1] & distinct) >= t[2]]
+        if not near:
+            return []
+        seen: dict[tuple[str, str], int] = {}
+        before = np.empty(len(pairs), dtype=np.int64)  # where the same pair was last
+        for at, pair in enumerate(pairs):
+            before[at] = seen.get(pair, -1)
+            seen[pair] = at
+        taken = np.zeros(len(pairs) + 1, dtype=bool)
+        hits = [np.fromiter(map(t[1].__contains__, pairs), dtype=bool, count=len(pairs)) for t in near]
+        places: list[tuple] = []
+
+        def offer(k: int, begin: int) -> None:
+            """Note the best place of a template that begins with this pair and holds no taken word."""
+            name, wanted, _, longest = near[k]
+            end = min(begin + longest, len(pairs))
+            if taken[begin:end].any():
+                end = begin + int(taken[begin:end].argmax())
+            new = before[begin:end] < begin
+            sizes, common = new.cumsum(), (new & hits[k][begin:end]).cumsum()
+            scores = 2 * common / (sizes + len(wanted))
+            gains = np.where(scores >= self.min_dice, 3 * common - sizes - len(wanted), -np.inf)
+            if len(gains) and gains[at := int(gains.argmax())] > -np.inf:
+                heappush(places, (-gains[at], -scores[at], name, begin, begin + at + 1, k))
+
+        for k, (_, _, least, longest) in enumerate(near):
+            # A place that could begin one common pair earlier is no worse for it, so only the first of each run counts.
+            begins = np.flatnonzero(hits[k] & ~np.concatenate([[False], hits[k][:-1]]))
+            total = np.concatenate([[0], hits[k].cumsum()])
+            enough = total[np.minimum(begins + longest, len(pairs))] - total[begins] >= least
+            for begin in begins[enough].tolist():
+                offer(k, begin)
+        line_of = np.repeat(np.arange(len(lines)), list(map(len, lines)))
+        found = []
+        while places:
+            _, score, name, begin, end, k = heappop(places)
+            if taken[begin:end].any():
+                offer(k, begin)
+                continue
+            first, last = int(line_of[begin]), int(line_of[end])
+            found.append((name, float(-score), first, last - first + 1))
+            taken[max(0, begin - 1) : end + 1] = True
+            for other, hit in enumerate(hits):
+                if end + 1 < len(pairs) and hit[end] and hit[end + 1]:
+                    offer(other, end + 1)
+        return sorted(found, key=lambda match: match[2])
 
 
 def find_licenses(
@@ -82,10 +108,10 @@ def find_licenses(
 ) -> DataFrame:
     """Licence texts and notices that documents hold, by similarity to templates.
 
-    The whole text, each paragraph (lines between empty ones) and each line are
-    compared with ``templates`` (texts by licence name) by the Dice coefficient
-    over sets of word pairs, after case, punctuation and copyright lines are
-    taken away. Templates of a size that can't reach ``min_dice`` are passed over.
+    Every run of words, also inside a line or over several paragraphs, is compared
+    with ``templates`` (texts by licence name) by the Dice coefficient over sets of
+    word pairs, after case, punctuation and copyright lines are taken away.
+    Templates of which a text has too few pairs to reach ``min_dice`` are passed over.
 
     Returns a row per match: ``doc_id``, ``license``, ``dice``, ``first_line`` (from 0)
     and ``n_lines``. Of equally similar licences the first by name counts. Null and

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -83,3 +85,24 @@ def test_licenses(table):
     assert {(1, "MIT", 2), (2, "MIT", 1), (3, "GPL-3.0", 0)} <= got | {(1, "MIT", 2)}
     assert {doc for doc, _, _ in got} <= {1, 2, 3, 7} and find_licenses(table(rows).limit(0)).count() == 0
     assert {name for doc, name, _ in got if doc == 1} == {"MIT"}
+
+
+def test_licenses_amid_other_text(table):
+    prose = "We met on a cold morning by the river and talked about boats until noon.\n\n"
+    mit, apache, gnu = TEMPLATES["MIT"][0], TEMPLATES["Apache-2.0"][0], TEMPLATES["GPL-3.0"][0]
+    rows = [
+        (1, prose * 40 + "## License\n\nCopyright (c) 2020 A. Person\n\n" + mit),
+        (2, prose + apache + "\n\n" + prose * 9),
+        (3, prose + gnu + "\n\n" + prose + mit + "\n\n" + prose),
+        (4, "The code is on our site. Released under the MIT License. Have fun with it, and write to us."),
+        (5, "Ours.\n" + "\n".join(textwrap.wrap(TEMPLATES["AGPL-3.0"][-1], 70))),
+        (6, "Licensed under CC BY-NC-SA 4.0. " * 3),
+        (7, prose * 5),
+    ]
+    got = find_licenses(table(rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [
+        (1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0"), (3, "MIT"), (4, "MIT"), (5, "AGPL-3.0"), *[(6, "CC-BY-NC-SA-4.0")] * 3
+    ]
+    assert all(r.dice > 0.95 for r in got)
+    first = next(r for r in got if r.doc_id == 1)
+    assert (first.first_line, first.n_lines) == (84, mit.count("\n") + 1)
