@@ -18,7 +18,8 @@ from pitchlake.llm.tokens import in_portions
 MIN_WORDS = 8
 # Changed, added or missing words that an item may have, as a share of its words.
 MAX_EDITS = 0.1
-# Chance that a window within the bound is found by one of the repeats, and how many there may be.
+# Chance that a window within the bound is found by one of the repeats. Items that need
+# more repeats than this are found by parts that have no edit.
 RECALL = 0.98
 MAX_REPEATS = 64
 # Words of an embedding that make a key.
@@ -119,6 +120,8 @@ class Index:
         # For each class: window size and edits allowed, by number of repeats that the recall needs.
         self.classes: list[tuple[int, int, int]] = []
         self.by_key: list[dict[int, list[int]]] = []
+        # For each number of words: the parts that long items have, with the item and the part's place in it.
+        self.parts: dict[int, dict[tuple, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for _, members in sorted(classes.items()):
             self._add_class(members)
 
@@ -139,16 +142,28 @@ class Index:
         windows = np.array([self.items[m][1][:width] for m in members], dtype=np.int64)
         sizes = np.full(len(members), width)
         changed, changed_sizes = self._changed(windows, edits)
-        found, k = np.zeros(len(changed), dtype=bool), 0
-        while k < MAX_REPEATS and (k == 0 or found.mean() < RECALL):
-            keys = keys_of(windows, sizes, k)
-            found |= np.resize(keys, len(changed)) == keys_of(changed, changed_sizes, k)
+        found, tables = np.zeros(len(changed), dtype=bool), []
+        while not tables or found.mean() < RECALL:
+            if len(tables) == MAX_REPEATS:
+                self._add_parts(members)
+                return
+            keys = keys_of(windows, sizes, len(tables))
+            found |= np.resize(keys, len(changed)) == keys_of(changed, changed_sizes, len(tables))
+            tables.append(keys.tolist())
+        for k, keys in enumerate(tables):
             if k == len(self.by_key):
                 self.by_key.append({})
-            for key, m in zip(keys.tolist(), members):
+            for key, m in zip(keys, members):
                 self.by_key[k].setdefault(key, []).append(m)
-            k += 1
-        self.classes.append((width, edits, k))
+        self.classes.append((width, edits, len(tables)))
+
+    def _add_parts(self, members: list[int]) -> None:
+        """Cut items into one part more than they may have edits, so that an edited copy has one part unedited."""
+        for m in members:
+            _, ids, limit = self.items[m]
+            size = len(ids) // (limit + 1)
+            for at in range(0, size * (limit + 1), size):
+                self.parts[size][tuple(ids[at : at + size])].append((m, at))
 
     def _changed(self, windows: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows with as many random edits as are allowed, to measure the recall."""
@@ -190,8 +205,34 @@ class Index:
             rows = [np.concatenate(x) for x in (starts, widths, repeats)]
             for begin in range(0, len(rows[0]), 20_000):
                 self._verify(ids, ends, *[x[begin : begin + 20_000] for x in rows], best)
+        for size, parts in self.parts.items():
+            self._search_parts(ids, ends, known, size, parts, best)
         return [(text, self.items[m][0], *found) for (text, m), found in best.items()]
 
+    def _search_parts(self, ids, ends, known, size, parts, best) -> None:
+        """Extend the places of unedited parts to both sides; ``best`` takes the closest place of each item."""
+        grams = max(0, size - GRAM + 1)
+        total = np.concatenate([[0], known.cumsum()])
+        last = np.arange(max(0, len(ids) - size + 1))
+        if grams:
+            last = last[total[last + grams] - total[last] == grams]
+        for at in last.tolist():
+            for m, place in parts.get(tuple(ids[at : at + size].tolist()), ()):
+                text = int(np.searchsorted(ends, at, side="right"))
+                start, stop = int(ends[text - 1]) if text else 0, int(ends[text])
+                _, item, limit = self.items[m]
+                allowed = min(limit, best[text, m][2] - 1) if (text, m) in best else limit
+                if allowed < 0 or at + size > stop:
+                    continue
+                after = ids[at : min(stop, at + len(item) - place + allowed)].tolist()
+                edits, length = edit_distance(item[place:], after, allowed)
+                if edits > allowed:
+                    continue
+                before = ids[max(start, at - place - allowed) : at][::-1].tolist()
+                more, longer = edit_distance(item[:place][::-1], before, allowed - edits)
+                if edits + more <= allowed:
+                    best[text, m] = (at - longer - start, longer + length, edits + more)
+
     def _verify(self, ids, ends, starts, widths, repeats, best) -> None:
         """Compare windows with the items whose keys they share; ``best`` takes the closest place of each."""
         text = np.searchsorted(ends, starts, side="right")
@@ -233,6 +274,8 @@ def find_leaks(
     few edits become few differing places; windows and items that agree in some
     sampled places are then compared by exact edit distance. Sampling is repeated
     until ``RECALL`` of randomly edited items are found; unedited ones always are.
+    Long items, for which that takes too many repeats, are cut into so many parts
+    that one of them has no edit, and all their copies within the bound are found.
 
     Returns a row per text and item: ``doc_id``, ``item_id``, ``first_word``,
     ``n_words`` and ``edits``, for the place with the fewest edits. Case and ASCII

@@ -62,6 +62,16 @@ def test_leaks_are_found_and_clean_texts_are_not(table, benchmark, monkeypatch,
     assert all(doc < 200 and item == doc % 100 for doc, item in found)
 
 
+def test_long_edited_items_are_all_found():
+    draw = np.random.default_rng(12)
+    items = [(k, " ".join(f"w{x}" for x in draw.integers(0, 3000, n))) for k, n in enumerate([400, 800] * 10)]
+    texts = [f"before it {edited(text, len(text.split()) // 10, draw)} and after" for _, text in items]
+    far = [edited(text, len(text.split()) // 10 + 9, draw) for _, text in items]
+    found = decontamination.Index(items, 0.1, 8).search([*texts, *far])
+    assert sorted((text, item) for text, item, *_ in found) == [(k, k) for k in range(len(items))]
+    assert all(edits <= len(items[item][1].split()) // 10 for _, item, _, _, edits in found)
+
+
 def test_leaks_go(table, benchmark):
     leak = benchmark.filter("item_id = 4").first().text
     docs = table([(1, f"a {leak} b"), (2, "clean"), (3, None), (None, "clean")])
