@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pitchlake.llm.tables import sent_if_small, stored
 from pitchlake.llm.tokens import in_portions
 
 MIN_WORDS = 8
+# Shorter items count where they fill whole lines or sentences; one or two words are no question or answer of their own.
+MIN_EXACT_WORDS = 3
 # Changed, added or missing words that an item may have, as a share of its words.
 MAX_EDITS = 0.1
 # Chance that a window within the bound is found by one of the repeats. Items that need
@@ -36,6 +39,9 @@ _FOLD = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 
+# Ends of lines and sentences.
+_BREAK = re.compile(r"\n|(?<=[.!?:;])[\"')\]]*\s+")
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words in lower case, with ASCII punctuation read as spaces."""
@@ -108,14 +114,21 @@ class Index:
     def __init__(self, items: list[tuple], max_edits: float, min_words: int):
         self.number: dict[bytes, int] = {}
         self.items: list[tuple] = []
+        # Items under ``min_words``, by their words.
+        self.short: dict[tuple, list[int]] = defaultdict(list)
         classes = defaultdict(list)
         for name, text in items:
             ids = [self.number.setdefault(word, len(self.number) + 1) for word in words_of(text)]
             if len(ids) >= min_words:
                 classes[int(np.log(len(ids)) / np.log(CLASS_WIDTH))].append(len(self.items))
                 self.items.append((name, ids, int(max_edits * len(ids))))
+            elif len(ids) >= MIN_EXACT_WORDS:
+                self.short[tuple(words_of(text))].append(len(self.items))
+                self.items.append((name, ids, 0))
         self.grams = np.zeros(1 << GRAM_BITS, dtype=bool)
         for _, ids, _ in self.items:
+            if len(ids) < GRAM:
+                continue
             self.grams[self.gram(np.array(ids, dtype=np.int64))] = True
         # For each class: window size and edits allowed, by number of repeats that the recall needs.
         self.classes: list[tuple[int, int, int]] = []
@@ -207,8 +220,22 @@ class Index:
                 self._verify(ids, ends, *[x[begin : begin + 20_000] for x in rows], best)
         for size, parts in self.parts.items():
             self._search_parts(ids, ends, known, size, parts, best)
+        if self.short:
+            self._search_short(texts, split, best)
         return [(text, self.items[m][0], *found) for (text, m), found in best.items()]
 
+    def _search_short(self, texts, split, best) -> None:
+        """Look for short items that begin and end with a line or sentence; ``best`` takes the first place of each."""
+        sizes = sorted(set(map(len, self.short)))
+        for number, (text, words) in enumerate(zip(texts, split)):
+            breaks = [0, *accumulate(len(words_of(piece)) for piece in _BREAK.split(text or ""))]
+            stops = set(breaks)
+            for begin in breaks:
+                for size in sizes:
+                    if begin + size in stops:
+                        for m in self.short.get(tuple(words[begin : begin + size]), ()):
+                            best.setdefault((number, m), (begin, size, 0))
+
     def _search_parts(self, ids, ends, known, size, parts, best) -> None:
         """Extend the places of unedited parts to both sides; ``best`` takes the closest place of each item."""
         grams = max(0, size - GRAM + 1)
@@ -279,8 +306,9 @@ def find_leaks(
 
     Returns a row per text and item: ``doc_id``, ``item_id``, ``first_word``,
     ``n_words`` and ``edits``, for the place with the fewest edits. Case and ASCII
-    punctuation don't count. Items under ``min_words`` words are too common to
-    tell and are not looked for, nor are null ones. Null and empty texts hold
+    punctuation don't count. Items under ``min_words`` words are found where they
+    fill whole lines or sentences unedited, as they can be common phrases. Those of
+    one or two words are not looked for, nor are null ones. Null and empty texts hold
     none. Repeated rows are reported each. Other columns are not read.
     """
     items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("text"))

@@ -72,6 +72,20 @@ def test_long_edited_items_are_all_found():
     assert all(edits <= len(items[item][1].split()) // 10 for _, item, _, _, edits in found)
 
 
+def test_short_items_count_as_whole_lines_or_sentences():
+    items = [("sky", "Why is the sky blue?"), ("sum", "What is 3.5 times two?"), ("two", "It rains. Who knows?"), ("ten", "It is so")]
+    texts = [
+        "Quiz\nwhy is the sky blue\nIt scatters.",
+        "I asked: what is 3.5 times two? Seven.",
+        "They told us why is the sky blue and more. It is so cold.",
+        "First. It rains. Who knows? Nobody.",
+        None,
+        "",
+    ]
+    found = decontamination.Index(items, 0.1, 8).search(texts)
+    assert sorted(found) == [(0, "sky", 1, 5, 0), (1, "sum", 2, 6, 0), (3, "two", 1, 4, 0)]
+
+
 def test_leaks_go(table, benchmark):
     leak = benchmark.filter("item_id = 4").first().text
     docs = table([(1, f"a {leak} b"), (2, "clean"), (3, None), (None, "clean")])
