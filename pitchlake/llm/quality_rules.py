@@ -29,6 +29,8 @@ BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 SHORT_LINE = 12
+# Lines of narrower blocks are not taken as wrapped for their length alone.
+MIN_WIDTH = 30
 
 METRICS = {
     "n_words": "long",
@@ -56,7 +58,7 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def failed_rule(line: str) -> str | None:
-    """The rule that a line with words breaks, if any: punctuation, navigation or boilerplate."""
+    """The rule that a line with words breaks, if any: punctuation, navigation, boilerplate or unfinished."""
     words = line.split()
     n = len(words)
     marked = sum(map(line.count, SYMBOLS))
@@ -69,10 +71,41 @@ def failed_rule(line: str) -> str | None:
     if n >= 8 and 2 * sum(map(str.__eq__, words, words[1:])) > n:
         return "boilerplate"
     if not SENTENCE_END.search(line[-40:]) and n < SHORT_LINE:
-        return "punctuation"
+        return "unfinished"
     return None
 
 
+def goes_on(line: str, following: str, width: int) -> bool:
+    """Whether a sentence of ``line`` seems to go on in the next line, in a block that is ``width`` wide.
+
+    The next line begins in lower case, or its first word had no room in this one.
+    """
+    if SENTENCE_END.search(line[-40:]):
+        return False
+    word = (following.split(None, 1) or [""])[0]
+    return word.lstrip("\"'([“‘«")[:1].islower() or len(line.rstrip()) + 1 + len(word) > max(width, MIN_WIDTH)
+
+
+def dropped_lines(lines: list[str], verdicts: dict[str, str | None]) -> set[int]:
+    """Places of lines that fail a rule, without unfinished ones whose sentence a good neighbour begins or ends."""
+    bad = {k for k, line in enumerate(lines) if verdicts.get(line)}
+    unfinished = [k for k in sorted(bad) if verdicts[lines[k]] == "unfinished"]
+    if not unfinished:
+        return bad
+    widths, begin = [0] * len(lines), 0
+    for end in range(len(lines) + 1):
+        if end == len(lines) or lines[end] not in verdicts:
+            widths[begin:end] = [max(map(len, lines[begin:end]), default=0)] * (end - begin)
+            begin = end + 1
+    for step, places in ((1, reversed(unfinished)), (-1, unfinished)):
+        for k in places:
+            other = k + step
+            if 0 <= other < len(lines) and other not in bad and lines[other] in verdicts:
+                if goes_on(lines[min(k, other)], lines[max(k, other)], widths[k]):
+                    bad.discard(k)
+    return bad
+
+
 def judge(text: str | None) -> tuple:
     """The cleaned text and the values of ``METRICS``."""
     if text is None:
@@ -84,9 +117,9 @@ def judge(text: str | None) -> tuple:
     repeats = repeated_words(words)
     failed = n < MIN_WORDS or repeats > MAX_REPEATED * n
     verdicts = {line: failed_rule(line) for line in set(filled)}
-    dropped = [line for line in filled if verdicts[line]]
-    lost = sum(len(line.encode().split()) for line in dropped)
-    clean = "\n".join(line for line in lines if not verdicts.get(line)) if dropped else text
+    dropped = dropped_lines(lines, verdicts) if any(verdicts.values()) else set()
+    lost = sum(len(lines[k].encode().split()) for k in dropped)
+    clean = "\n".join(line for k, line in enumerate(lines) if k not in dropped) if dropped else text
     return (
         clean,
         n,
@@ -106,7 +139,8 @@ def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     A line with words fails if it is navigation (items between separators), has
     symbols or exclamation marks in place of prose, repeats one word again and
     again, or is a short line that ends in no sentence mark or holds a phrase of
-    page furniture. Empty lines stay.
+    page furniture. A short line without a mark stays where its sentence goes on in
+    a good line next to it, as in wrapped text. Empty lines stay.
 
     Returns all rows and columns with the text cleaned, and after them counts
     taken on the text as it came (``n_words``, ``word_chars``, ``n_symbols``,

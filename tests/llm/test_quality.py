@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 
 from pitchlake.llm.quality_model import LineModel, fit, held_out, marginals, score_quality, text_features, train_quality_model
-from pitchlake.llm.quality_rules import clean_documents, failed_rule, kept_documents, repeated_words
+from pitchlake.llm.quality_rules import clean_documents, failed_rule, judge, kept_documents, repeated_words
 
 PROSE = "The river rose again last night, and the lower fields are under water this morning. "
 
@@ -26,6 +28,20 @@ def test_lines_that_fail():
     assert failed_rule(PROSE) is None
 
 
+def test_wrapped_sentences_stay():
+    text = (
+        "When the ferry from Kirkwall reached the island, Anna Berg and her two brothers stood on the pier with lamps. "
+        "Nobody had told Captain Olsen that the harbour was closed for the winter, so he tied up beside the old store "
+        "and asked for coffee. They talked until dawn about herring, engines and the price of rope."
+    )
+    for width in (40, 65, 72):
+        wrapped = "\n".join(textwrap.wrap(text, width))
+        clean, *_, lost, kept = judge(wrapped + "\n\n" + wrapped.replace("e", "a"))
+        assert kept and lost == 0 and clean.startswith(wrapped)
+        # Menus are still dropped, also right before and after the text.
+        assert judge("home\nabout us\nNews\nOur Team\n" + wrapped + "\nContact\nImprint")[0] == wrapped
+
+
 def test_counts_and_verdicts(table):
     # Made-up words, so that no three of them come twice.
     prose = "\n".join(" ".join(f"word{k}{n}" for n in range(15)) + "." for k in "abcd")
