@@ -77,13 +77,25 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     sought = F.explode(F.when(is_whole, F.array(cut)).otherwise(F.array(same, whole))).alias("key")
     earliest = variants.select("n", "gap", offered).groupBy("key")
     earliest = earliest.agg(F.min("n").alias("other"), F.min_by("gap", "n").alias("other_gap"))
-    found = variants.select("n", "gap", sought).join(earliest, "key").filter("other < n").drop("key").distinct()
+    found = variants.select("n", "gap", sought).join(earliest, "key").filter("other < n")
     found = stored(found, "line-pairs")
     other = lines.select(F.col("n").alias("other"), F.col("text").alias("other_text"))
     left = F.filter(F.split("text", " "), lambda word, at: at != F.col("gap") - 1)
     other_left = F.filter(F.split("other_text", " "), lambda word, at: at != F.col("other_gap") - 1)
     # Equal remains with one word left out on either side at most: the edit distance is one word.
-    return found.join(lines, "n").join(other, "other").filter(left == other_left).select("n").distinct()
+    compared = found.join(lines, "n").join(other, "other").select("n", "key", (left == other_left).alias("near"))
+    compared = stored(compared, "compared-lines")
+    repeats = compared.filter("near").select("n")
+    mixed = compared.filter("not near").select("key").distinct()
+    if not mixed.isEmpty():
+        # Sums don't see the order of word pairs. Where that gave different remains one key, they are told apart by all words.
+        def exact(keys: Column) -> DataFrame:
+            keyed = variants.select("n", "gap", keys).join(mixed, "key", "left_semi").join(lines, "n")
+            return keyed.select("n", "key", F.xxhash64(left).alias("remains"))
+
+        earliest = exact(offered).groupBy("key", "remains").agg(F.min("n").alias("other"))
+        repeats = repeats.union(exact(sought).join(earliest, ["key", "remains"]).filter("other < n").select("n"))
+    return repeats.distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,7 +108,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     For each distinct line, hashes of the line and of all its variants with one
     word left out are joined with the earliest line of equal hash, and the words
-    are then compared. Only lines that begin or end in the same four words as
+    are then compared. Where they differ, all lines of that hash are joined again by
+    a hash of the words in their order. Only lines that begin or end in the same four words as
     another, and then share a half with one, get that far; the others can't be
     within one word of any.
 

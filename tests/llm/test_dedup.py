@@ -59,6 +59,16 @@ def test_lines_against_brute_force(table):
     assert [r.text for r in got] == without_repeats(rows)
 
 
+def test_lines_with_equal_word_pairs_in_another_order(table):
+    lines = [
+        "near the door the wall the floor is cold and wet today",
+        "near the wall the door the floor is cold and wet today",
+        "near the wall the door the floor is cold and wet today again",
+    ]
+    got = drop_repeated_lines(table(list(enumerate(lines)))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == without_repeats(list(enumerate(lines))) == [*lines[:2], ""]
+
+
 def test_lines_of_odd_rows(table):
     rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (3, "c\na"), (None, "b"), (4, "a\n\nb\nz")]
     docs = table(rows)
