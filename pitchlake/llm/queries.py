@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.decontamination import find_leaks
 from pitchlake.llm.licenses import find_licenses
 from pitchlake.llm.line_dedup import drop_repeated_lines
+from pitchlake.llm.minhash import similar_set_groups
 from pitchlake.llm.packing import pack_documents
 from pitchlake.llm.quality_model import held_out, score_quality, train_quality_model
 from pitchlake.llm.quality_rules import clean_documents
@@ -85,6 +86,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
 
 
+def similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by the similarity of its set of three-word shingles."""
+    return similar_set_groups(read_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, and where."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
