@@ -106,6 +106,32 @@ def team_total_goals(matches: DataFrame, year_col: str = YEAR) -> DataFrame:
     )
 
 
+# Per club and year and side: lines, those with readable goals, and their goals.
+SUM_COLUMNS = ("home_lines", "away_lines", "home_known", "away_known", "home_goals", "away_goals")
+
+
+def club_year_sums(matches: DataFrame, year_col: str = YEAR) -> DataFrame:
+    """What ``matches`` add to each (team, year): the ``SUM_COLUMNS``.
+
+    Sums of several sets of matches add up to those of all of them.
+    """
+    home = F.col("side") == "home"
+    sides = {"home": home, "away": ~home}
+    values = {f"{side}_lines": F.when(on, 1) for side, on in sides.items()}
+    values |= {f"{side}_known": F.when(on & F.col("goals").isNotNull(), 1) for side, on in sides.items()}
+    values |= {f"{side}_goals": F.when(on, F.col("goals")) for side, on in sides.items()}
+    sums = [F.coalesce(F.sum(values[name]), F.lit(0)).cast("long").alias(name) for name in SUM_COLUMNS]
+    return side_goals(matches, year_col).groupBy("team", YEAR).agg(*sums)
+
+
+def totals_from_sums(sums: DataFrame) -> DataFrame:
+    """``team_total_goals`` from the sums of ``club_year_sums``."""
+    known = (F.col("home_known") > 0) & (F.col("away_known") > 0)
+    return sums.where("home_lines > 0 and away_lines > 0").select(
+        "team", YEAR, F.when(known, F.col("home_goals") + F.col("away_goals")).alias("total_goals")
+    )
+
+
 def unpivot_standings(
     standings: DataFrame, source: str = "pos_{year}", years: Sequence[int] = STANDINGS_YEARS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions import names as N
 from pitchlake.functions import text
 from pitchlake.functions.text import col, lenient_int
-from pitchlake.operators import feed, goals, league, rows, standings, tablelog
+from pitchlake.operators import betting, feed, goals, league, renames, rows, standings, tablelog
 from pitchlake.plans.versioned import VersionedTable
 from pitchlake.plans.workspace import fresh_folder
 from pitchlake.sources import files
@@ -513,3 +513,23 @@ def team_statistics_reconciliation(spark: SparkSession, folder: str) -> DataFram
 def table_before_each_match(spark: SparkSession, folder: str) -> DataFrame:
     """Where both clubs stood in the league table before each match."""
     return league.table_before_each_match(fixtures(spark, folder))
+
+
+# Prices and names ------------------------------------------------------------
+
+def renamed_clubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs that the standings list under two spellings."""
+    return renames.renamed_clubs(_t(spark, folder, STANDINGS))
+
+
+def season_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected points and chance of finishing first, from average prices; without the invitational circuit."""
+    priced = fixtures(spark, folder, *betting.AVERAGE_PRICES).where(F.col("div") != league.INVITATIONAL)
+    return betting.season_simulation(priced)
+
+
+def value_bet_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What bets on prices above the fair ones returned; without the invitational circuit."""
+    prices = [f"{book}{letter}" for book in betting.BOOKMAKERS for letter in "hda"]
+    priced = fixtures(spark, folder, *betting.AVERAGE_PRICES, *prices).where(F.col("div") != league.INVITATIONAL)
+    return betting.value_bets(priced)

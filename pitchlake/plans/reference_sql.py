@@ -289,6 +289,20 @@ SELECT CAST(least(floor(10 * p), 9) AS INTEGER) AS bucket, count(*) AS matches,
        avg(CAST(home_win AS DOUBLE)) AS home_win_share
 FROM p WHERE p IS NOT NULL GROUP BY 1"""
 
+_BOOKS = ("b365", "bw", "iw", "lb", "ps", "wh", "vc")
+_BETS = " UNION ALL ".join(
+    f"SELECT div, season, (1 / {price(f'bbav{x}')}) / all_prices AS chance, "
+    f"greatest({', '.join(price(f'{book}{x}') for book in _BOOKS)}) AS best, home_goals {sign} away_goals AS happened FROM priced"
+    for x, sign in (("h", ">"), ("d", "="), ("a", "<"))
+)
+VALUE_BET_BACKTEST = f"""WITH {CLEAN_CTE},
+priced AS (SELECT *, 1 / {price('bbavh')} + 1 / {price('bbavd')} + 1 / {price('bbava')} AS all_prices
+           FROM clean WHERE div <> 'INT0'),
+bets AS ({_BETS})
+SELECT div, season, count(*) AS bets, count(*) FILTER (happened) AS won,
+       coalesce(sum(best) FILTER (happened), 0) AS returned
+FROM bets WHERE chance * best - 1.05 > 1e-9 GROUP BY 1, 2"""
+
 _APPEARANCE_ORDER = (
     "PARTITION BY team ORDER BY match_date, div, opponent, CASE side WHEN 'H' THEN 0 ELSE 1 END, "
     "gf NULLS FIRST, ga NULLS FIRST"
