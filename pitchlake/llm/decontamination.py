@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, repeat
@@ -17,8 +18,8 @@ from pitchlake.llm.tables import sent_if_small, stored
 from pitchlake.llm.tokens import in_portions
 
 MIN_WORDS = 8
-# Shorter items count where they fill whole lines or sentences; one or two words are no question or answer of their own.
-MIN_EXACT_WORDS = 3
+# Shorter items count where they fill whole lines or sentences, and those under so many words where they fill a line.
+MIN_SENTENCE_WORDS = 3
 # Changed, added or missing words that an item may have, as a share of its words.
 MAX_EDITS = 0.1
 # Chance that a window within the bound is found by one of the repeats. Items that need
@@ -41,6 +42,9 @@ _FOLD = bytes.maketrans(
 
 # Ends of lines and sentences.
 _BREAK = re.compile(r"\n|(?<=[.!?:;])[\"')\]]*\s+")
+_LINE_END = re.compile(r"\n")
+# The index that this worker used last, by the search that made it.
+_LAST_INDEX: dict[str, "Index"] = {}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -122,7 +126,7 @@ class Index:
             if len(ids) >= min_words:
                 classes[int(np.log(len(ids)) / np.log(CLASS_WIDTH))].append(len(self.items))
                 self.items.append((name, ids, int(max_edits * len(ids))))
-            elif len(ids) >= MIN_EXACT_WORDS:
+            elif ids:
                 self.short[tuple(words_of(text))].append(len(self.items))
                 self.items.append((name, ids, 0))
         self.grams = np.zeros(1 << GRAM_BITS, dtype=bool)
@@ -227,14 +231,18 @@ class Index:
     def _search_short(self, texts, split, best) -> None:
         """Look for short items that begin and end with a line or sentence; ``best`` takes the first place of each."""
         sizes = sorted(set(map(len, self.short)))
+        tiny = [size for size in sizes if size < MIN_SENTENCE_WORDS]
         for number, (text, words) in enumerate(zip(texts, split)):
-            breaks = [0, *accumulate(len(words_of(piece)) for piece in _BREAK.split(text or ""))]
-            stops = set(breaks)
-            for begin in breaks:
-                for size in sizes:
-                    if begin + size in stops:
-                        for m in self.short.get(tuple(words[begin : begin + size]), ()):
-                            best.setdefault((number, m), (begin, size, 0))
+            for pattern, looked_for in ((_BREAK, sizes[len(tiny) :]), (_LINE_END, tiny)):
+                if not looked_for:
+                    continue
+                breaks = [0, *accumulate(len(words_of(piece)) for piece in pattern.split(text or ""))]
+                stops = set(breaks)
+                for begin in breaks:
+                    for size in looked_for:
+                        if begin + size in stops:
+                            for m in self.short.get(tuple(words[begin : begin + size]), ()):
+                                best.setdefault((number, m), (begin, size, 0))
 
     def _search_parts(self, ids, ends, known, size, parts, best) -> None:
         """Extend the places of unedited parts to both sides; ``best`` takes the closest place of each item."""
@@ -308,8 +316,8 @@ def find_leaks(
     ``n_words`` and ``edits``, for the place with the fewest edits. Case and ASCII
     punctuation don't count. Items under ``min_words`` words are found where they
     fill whole lines or sentences unedited, as they can be common phrases. Those of
-    one or two words are not looked for, nor are null ones. Null and empty texts hold
-    none. Repeated rows are reported each. Other columns are not read.
+    one or two words must fill a line. Items without words, and null ones, are not
+    looked for. Null and empty texts hold none. Repeated rows are reported each. Other columns are not read.
     """
     items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("text"))
     items = items.filter("text is not null")
@@ -320,8 +328,15 @@ def find_leaks(
     passes = int(size // PASS_BYTES) + 1
 
     def search(part: list[tuple]):
+        name = uuid.uuid4().hex
+
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = Index(part, max_edits, min_words)
+            from pitchlake.llm.decontamination import _LAST_INDEX  # the worker's own, not a copy sent with this function
+
+            if name not in _LAST_INDEX:
+                _LAST_INDEX.clear()
+                _LAST_INDEX[name] = Index(part, max_edits, min_words)
+            index = _LAST_INDEX[name]
             for batch in batches:
                 ids = batch["doc_id"].tolist()
                 for portion in in_portions(batch["text"], 8_000_000):

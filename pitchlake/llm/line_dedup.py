@@ -78,15 +78,24 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     earliest = variants.select("n", "gap", offered).groupBy("key")
     earliest = earliest.agg(F.min("n").alias("other"), F.min_by("gap", "n").alias("other_gap"))
     found = variants.select("n", "gap", sought).join(earliest, "key").filter("other < n")
+    # Two lines can meet once for each word. Their texts are joined once, and compared until they match.
+    found = found.groupBy("n", "other").agg(
+        F.collect_set(F.struct("gap", "other_gap")).alias("gaps"), F.collect_set("key").alias("keys")
+    )
     found = stored(found, "line-pairs")
-    other = lines.select(F.col("n").alias("other"), F.col("text").alias("other_text"))
-    left = F.filter(F.split("text", " "), lambda word, at: at != F.col("gap") - 1)
-    other_left = F.filter(F.split("other_text", " "), lambda word, at: at != F.col("other_gap") - 1)
+    other = lines.select(F.col("n").alias("other"), F.split("text", " ").alias("other_words"))
+
+    def without(words: str, gap: Column) -> Column:
+        return F.concat(F.slice(words, 1, F.greatest(gap - 1, F.lit(0))), F.slice(words, gap + 1, F.size(words)))
+
     # Equal remains with one word left out on either side at most: the edit distance is one word.
-    compared = found.join(lines, "n").join(other, "other").select("n", "key", (left == other_left).alias("near"))
+    near = F.exists("gaps", lambda gaps: without("words", gaps["gap"]) == without("other_words", gaps["other_gap"]))
+    own = lines.select("n", F.split("text", " ").alias("words"))
+    compared = found.join(own, "n").join(other, "other").select("n", "keys", near.alias("near"))
     compared = stored(compared, "compared-lines")
     repeats = compared.filter("near").select("n")
-    mixed = compared.filter("not near").select("key").distinct()
+    mixed = compared.filter("not near").select(F.explode("keys").alias("key")).distinct()
+    left = F.filter(F.split("text", " "), lambda word, at: at != F.col("gap") - 1)
     if not mixed.isEmpty():
         # Sums don't see the order of word pairs. Where that gave different remains one key, they are told apart by all words.
         def exact(keys: Column) -> DataFrame:

@@ -177,14 +177,14 @@ def write_token_files(
                 part = batch.iloc[rows]
                 ids = np.frombuffer(b"".join(part["ids"]), dtype=packed)
                 streams, blocks = code.encode(ids, part["n_tokens"].to_numpy())
-                yield part[["doc_id", "n_tokens"]].assign(stream=streams, blocks=blocks)
-
-    encoded = tokens.select("doc_id", "n_tokens", "ids").mapInPandas(
-        encode, f"doc_id {kind}, n_tokens long, stream binary, blocks array<long>"
-    )
-    ordered = encoded.repartitionByRange("doc_id", F.crc32("stream"))
-    ordered = ordered.withColumn("part", F.spark_partition_id()).sortWithinPartitions("doc_id", F.crc32("stream"))
-    write_table(ordered, f"{folder}/texts")
+                yield part[["doc_id", "n_tokens", "part"]].assign(stream=streams, blocks=blocks)
+
+    # Ordered before they are encoded: drawing the ranges reads the stored ids, and encodes nothing.
+    order = ["doc_id", F.crc32("ids")]
+    ordered = tokens.select("doc_id", "n_tokens", "ids").repartitionByRange(*order)
+    ordered = ordered.withColumn("part", F.spark_partition_id()).sortWithinPartitions(*order)
+    encoded = ordered.mapInPandas(encode, f"doc_id {kind}, n_tokens long, part int, stream binary, blocks array<long>")
+    write_table(encoded, f"{folder}/texts")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,12 +108,33 @@ class Encoder:
                 ids[k] = known[own[k]]
             if not text:
                 out.append(b"")
-            elif False in ids:
-                out.append(self.whole(text))
-            else:
-                out.append(self.whole(text.partition(" ")[0]) + b"".join(ids))
+                continue
+            first = text.partition(" ")[0]
+            if False in ids:
+                first = self._join(first, own, ids)
+            out.append(self.whole(first) + b"".join(ids))
         return out
 
+    def _join(self, first: str, own: list[str], ids: list[bytes | bool]) -> str:
+        """Encode words that can't stand alone with the word before them, in ``ids``; returns the first word's stretch."""
+        loose = [k for k, found in enumerate(ids) if found is False]
+        k = 0
+        while k < len(loose):
+            begin = end = loose[k]
+            while k < len(loose) and loose[k] == end:
+                ids[end] = b""
+                k, end = k + 1, end + 1
+            stretch = " " + " ".join(own[max(0, begin - 1) : end])
+            if begin == 0:
+                first += stretch
+            elif stretch in self.words:
+                ids[begin - 1] = self.words[stretch]
+            else:
+                ids[begin - 1] = self.whole(stretch)
+                if len(stretch) < 50:  # others hardly come again
+                    self.words[stretch] = ids[begin - 1]
+        return first
+
 
 def encoder(spec: str) -> Encoder:
     """This worker's encoder for ``spec``, with the words that it knows."""

@@ -44,6 +44,12 @@ def without_repeats(rows):
     return out
 
 
+def test_long_lines_of_one_word_meet_once(table):
+    rows = [(1, "so " * 30_000 + "so"), (2, "so " * 30_001 + "so"), (3, "so " * 30_003 + "so"), (4, "a short line")]
+    got = drop_repeated_lines(table(rows)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == [0, 1, 0, 0]
+
+
 def test_lines_against_brute_force(table):
     draw = np.random.default_rng(4)
     base = [" ".join(draw.choice(WORDS, n)) for n in (1, 3, 7, 8, 8, 9, 12, 20)]

@@ -59,6 +59,7 @@ def test_leaks_are_found_and_clean_texts_are_not(table, benchmark, monkeypatch,
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
     assert all((k, k) in found and found[k, k].edits == 0 and found[k, k].first_word == 2 for k in items)
     assert sum((100 + k, k) in found for k in items) >= 0.9 * len(items)
+    assert found.pop((402, 98)).n_words == 2  # fills a line
     assert all(doc < 200 and item == doc % 100 for doc, item in found)
 
 
@@ -73,7 +74,7 @@ def test_long_edited_items_are_all_found():
 
 
 def test_short_items_count_as_whole_lines_or_sentences():
-    items = [("sky", "Why is the sky blue?"), ("sum", "What is 3.5 times two?"), ("two", "It rains. Who knows?"), ("ten", "It is so")]
+    items = [("sky", "Why is the sky blue?"), ("sum", "What is 3.5 times two?"), ("two", "It rains. Who knows?"), ("ten", "It is so"), ("one", "Paris."), ("pair", "Mount Fuji")]
     texts = [
         "Quiz\nwhy is the sky blue\nIt scatters.",
         "I asked: what is 3.5 times two? Seven.",
@@ -81,9 +82,12 @@ def test_short_items_count_as_whole_lines_or_sentences():
         "First. It rains. Who knows? Nobody.",
         None,
         "",
+        "Where? Paris. Then on.\nPARIS\nA mount Fuji view",
+        "mount fuji",
     ]
     found = decontamination.Index(items, 0.1, 8).search(texts)
-    assert sorted(found) == [(0, "sky", 1, 5, 0), (1, "sum", 2, 6, 0), (3, "two", 1, 4, 0)]
+    expected = [(0, "sky", 1, 5, 0), (1, "sum", 2, 6, 0), (3, "two", 1, 4, 0), (6, "one", 4, 1, 0), (7, "pair", 0, 2, 0)]
+    assert sorted(found) == expected
 
 
 def test_leaks_go(table, benchmark):

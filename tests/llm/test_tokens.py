@@ -42,6 +42,23 @@ def test_encoder_equals_the_library(byte_bpe):
             assert [*np.frombuffer(packed, dtype=encoder.type).tolist(), 0] == ids(byte_bpe, text, 0)
 
 
+def test_any_white_space(byte_bpe):
+    draw = np.random.default_rng(8)
+    encoder = Encoder(tokenizer_spec(byte_bpe))
+    pieces = ["a", "word", "it's", "7", "é", "!", " ", "  ", "   ", "\n", " \n", "\t", "\u00a0", "\u3000"]
+    texts = ["".join(draw.choice(pieces, draw.integers(1, 14))) for _ in range(3000)]
+    for text, packed in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(packed, dtype=encoder.type).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_double_space_keeps_a_long_text_in_pieces(byte_bpe, monkeypatch):
+    encoder = Encoder(tokenizer_spec(byte_bpe))
+    whole, longest = Encoder.whole, []
+    monkeypatch.setattr(Encoder, "whole", lambda self, text: (longest.append(len(text)), whole(self, text))[1])
+    text = "some words in a row " * 500_000 + " and  one more"
+    assert len(encoder.encode([text])[0]) > 2 * 2_500_000 and max(longest) < 100
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.random.default_rng(3).zipf(1.3, 300).clip(max=10**9)
     heap = [(int(c), k) for k, c in enumerate(counts)]
