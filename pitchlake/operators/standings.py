@@ -264,6 +264,53 @@ def standings_cell_history(
     return hist.withColumn("applied", ~F.col("new_position").eqNullSafe(F.col("old_position")))
 
 
+def standings_known_at_match(fixtures: DataFrame, standings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Both clubs' places of the season before each fixture, as they were known when its day began.
+
+    ``fixtures`` are clean fixtures. Returns ``div, season, match_date, home_team,
+    away_team, home_last_place, away_last_place``. A place is the last valid
+    correction issued before the day, or else the cell that all of the club's
+    standings rows agree on. Later corrections never change it.
+
+    A day only needs the last correction of each day before it. Corrections and
+    match days are therefore reduced to one row a club, season and day before they
+    are put in order, so a club with very many of either gives a short list.
+    """
+    last = F.max(F.struct("issued_at", "correction_id", "new_position"))
+    checked = check_corrections(corrections, standings).where("rejection is null")
+    known = checked.groupBy("team", "year", F.date_add(F.to_date("issued_at"), 1).alias("day")).agg(last.alias("known"))
+    sides = F.explode(F.array("home_team", "away_team")).alias("team")
+    asked = fixtures.select(sides, (F.col("season") - 1).alias("year"), F.col("match_date").alias("day")).distinct()
+    so_far = Window.partitionBy("team", "year").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        known.withColumn("asked", F.lit(False))
+        .unionByName(asked.withColumns({"known": F.lit(None).cast(known.schema["known"].dataType), "asked": F.lit(True)}))
+        .groupBy("team", "year", "day")
+        .agg(F.max("known").alias("known"), F.max("asked").alias("asked"))
+        .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+        .where("asked")
+    )
+    cells = long_standings(standings).groupBy("team", "year").agg(
+        F.when(F.min(F.struct("cell")) == F.max(F.struct("cell")), F.max("cell")).alias("cell")
+    )
+    place = F.when(F.col("known").isNotNull(), F.col("known.new_position")).otherwise(F.col("cell"))
+    places = days.join(cells, ["team", "year"], "left").select("team", "year", "day", place.alias("place"))
+
+    def of(side: str) -> DataFrame:
+        return places.select(
+            F.col("team").alias(f"{side}_team"),
+            (F.col("year") + 1).alias("season"),
+            F.col("day").alias("match_date"),
+            F.col("place").alias(f"{side}_last_place"),
+        )
+
+    joined = fixtures.join(of("home"), ["home_team", "season", "match_date"])
+    joined = joined.join(of("away"), ["away_team", "season", "match_date"])
+    return joined.select(
+        "div", "season", "match_date", "home_team", "away_team", "home_last_place", "away_last_place"
+    )
+
+
 def league_size_check(table: DataFrame, standings: DataFrame) -> DataFrame:
     """Clubs per league season computed from results against clubs holding a published place.
 

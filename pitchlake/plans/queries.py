@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions import names as N
 from pitchlake.functions import text
 from pitchlake.functions.text import col, lenient_int
-from pitchlake.operators import betting, feed, goals, league, renames, rows, standings, tablelog
+from pitchlake.operators import betting, feed, goals, league, periods, renames, rows, standings, tablelog
 from pitchlake.plans.versioned import VersionedTable
 from pitchlake.plans.workspace import fresh_folder
 from pitchlake.sources import files
@@ -533,3 +533,20 @@ def value_bet_backtest(spark: SparkSession, folder: str) -> DataFrame:
     prices = [f"{book}{letter}" for book in betting.BOOKMAKERS for letter in "hda"]
     priced = fixtures(spark, folder, *betting.AVERAGE_PRICES, *prices).where(F.col("div") != league.INVITATIONAL)
     return betting.value_bets(priced)
+
+
+def standings_known_at_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Both clubs' places of the season before every match, as known on its day."""
+    return standings.standings_known_at_match(
+        fixtures(spark, folder), _t(spark, folder, STANDINGS), _t(spark, folder, CORRECTIONS)
+    )
+
+
+def clubs_in_any_period(spark: SparkSession, folder: str, first_year: int = 1995, last_year: int = 2017) -> DataFrame:
+    """How many clubs played in each span of whole years, from stored summaries of each day."""
+    summaries = VersionedTable(spark, fresh_folder(spark, "club-summaries"))
+    periods.extend_summaries(summaries, _t(spark, folder, MATCHES))
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("a"))
+    spans = years.select("a", F.explode(F.sequence("a", F.lit(last_year))).alias("b"))
+    asked = spans.select(F.make_date("a", F.lit(1), F.lit(1)).alias("first_day"), F.make_date("b", F.lit(12), F.lit(31)).alias("last_day"))
+    return periods.clubs_in_periods(summaries.read(), asked)

@@ -523,3 +523,31 @@ SELECT g.div, g.season, g.match_date, g.home_team, g.away_team,
 FROM games g
 LEFT JOIN ranked h ON h.div = g.div AND h.season = g.season AND h.match_date = g.match_date AND h.team = g.home_team
 LEFT JOIN ranked a ON a.div = g.div AND a.season = g.season AND a.match_date = g.match_date AND a.team = g.away_team"""
+
+STANDINGS_KNOWN_AT_MATCH = f"""WITH {CLEAN_CTE}, {_VALID_CORRECTIONS}, {STANDINGS_LONG_CTE},
+cells AS (SELECT team, year, CASE WHEN count(DISTINCT cell) = 1 AND count(cell) = count(*) THEN max(cell) END AS cell
+          FROM standings_long GROUP BY 1, 2),
+games AS (SELECT *, row_number() OVER () AS game FROM clean),
+sides AS (SELECT game, 'home' AS side, home_team AS team, season - 1 AS year, match_date FROM games
+          UNION ALL SELECT game, 'away', away_team, season - 1, match_date FROM games),
+latest_known AS (
+  SELECT game, side, max(struct_pack(t := issued_at, id := correction_id)) AS k, arg_max(struct_pack(p := new_position),
+         struct_pack(t := issued_at, id := correction_id)) AS v
+  FROM sides JOIN valid USING (team, year) WHERE issued_at < match_date GROUP BY 1, 2),
+places AS (SELECT s.game, s.side, CASE WHEN l.k IS NOT NULL THEN l.v.p ELSE c.cell END AS place
+           FROM sides s LEFT JOIN latest_known l USING (game, side) LEFT JOIN cells c ON c.team = s.team AND c.year = s.year)
+SELECT div, season, match_date, home_team, away_team, h.place AS home_last_place, a.place AS away_last_place
+FROM games g JOIN places h ON h.game = g.game AND h.side = 'home' JOIN places a ON a.game = g.game AND a.side = 'away'"""
+
+RESEND_PAIRS = """SELECT d.div, d.match_date, d.home_team, d.away_team, d.received_at AS delivered_at, r.received_at AS resent_at,
+       d.fthg AS old_fthg, d.ftag AS old_ftag, r.fthg AS new_fthg, r.ftag AS new_ftag
+FROM match_results d JOIN match_results r USING (div, match_date, home_team, away_team)
+WHERE NOT suffix(d.source_file, '_resend.csv') AND suffix(r.source_file, '_resend.csv')
+  AND r.received_at > d.received_at AND r.received_at <= d.received_at + INTERVAL 2160 HOUR"""
+
+DELIVERY_BURSTS = """WITH spaced AS (
+  SELECT div, received_at, coalesce(received_at > lag(received_at) OVER (PARTITION BY div ORDER BY received_at)
+         + INTERVAL 24 HOUR, true) AS starts FROM match_results),
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY div ORDER BY received_at) AS burst FROM spaced)
+SELECT div, min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS lines
+FROM numbered GROUP BY div, burst"""

@@ -17,7 +17,7 @@ to find the current version.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +70,11 @@ class VersionedTable:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         return self.spark.read.parquet(self.snapshot_path(v))
 
-    def overwrite(self, df: DataFrame, operation: str = "WRITE") -> int:
+    def overwrite(self, df: DataFrame, operation: str = "WRITE", partition_by: Sequence[str] = ()) -> int:
         """Replace the table's rows with ``df`` as a new version; returns its number."""
         current = self.current_version()
         version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.snapshot_path(version))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.snapshot_path(version))
         commit = self.spark.createDataFrame(
             [(version, operation, _dt.datetime.now())], COMMIT_SCHEMA
         )
@@ -114,14 +114,27 @@ class VersionedTable:
         """
         versions = [int(r["version"]) for r in self.expired_versions(retention_hours, now).collect()]
         if delete:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            for v in versions:
-                if v in self._written:
-                    path = jvm.org.apache.hadoop.fs.Path(self.snapshot_path(v))
-                    path.getFileSystem(conf).delete(path, True)
+            self._delete(versions)
         return versions
 
+    def keep_last(self, versions: int) -> None:
+        """Remove what this object wrote itself before the last ``versions`` versions."""
+        current = self.current_version()
+        self._delete([v for v in sorted(self._written) if v <= current - versions])
+
+    def _delete(self, versions: Sequence[int]) -> None:
+        for v in self._written.intersection(versions):
+            delete_folders(self.spark, self.snapshot_path(v))
+        self._written.difference_update(versions)
+
+
+def delete_folders(spark: SparkSession, pattern: str) -> None:
+    """Remove the folders that a path or glob names. Only for folders that the caller made in this run."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in files.globStatus(hadoop) or []:
+        files.delete(found.getPath(), True)
+
 
 def update_where(df: DataFrame, condition: str, assignments: Mapping[str, str]) -> DataFrame:
     """``df`` with ``assignments`` (column -> SQL expression) applied where ``condition`` is true."""
