@@ -143,13 +143,16 @@ def ingest_file_audit(df: DataFrame) -> DataFrame:
     """Per landing file: lines, rejected lines, repeated lines and date spans.
 
     Identical lines are counted together first, so the per-file step works on
-    distinct lines with their multiplicity.
+    distinct lines with their multiplicity. Lines are told apart by their file
+    and two 64-bit hashes, so that few of their columns are shuffled.
     """
-    checked = with_checks(df)
-    distinct = checked.groupBy(*[col(c) for c in df.columns]).agg(
+    lines = [col(c) for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in lines])  # which columns are null doesn't show in a hash of them alone
+    distinct = with_checks(df).groupBy("source_file", F.xxhash64(nulls, *lines), F.xxhash64(*lines, nulls)).agg(
         F.count(F.lit(1)).alias("n"),
         F.first("valid").alias("valid"),
         F.first("match_day").alias("match_day"),
+        F.first("received_at").alias("received_at"),
     )
     return distinct.groupBy("source_file").agg(
         F.sum("n").alias("rows"),

@@ -93,8 +93,8 @@ def table_before_each_match(fixtures: DataFrame) -> DataFrame:
     The table before a day holds the matches of its league season on earlier
     days. Clubs are ranked as in ``league_table_by_season``, among those that have
     played; a club that has not has no position. Running totals are taken per
-    club and season and spread over the season's match days, so every group is
-    bounded by the calendar and the clubs of one league.
+    club over the season's match days, so there are as many rows as clubs times
+    days, and every group is bounded by the calendar and the clubs of one league.
     """
     games = fixtures.where(F.col("div") != INVITATIONAL)
     season = ["div", "season"]
@@ -102,19 +102,12 @@ def table_before_each_match(fixtures: DataFrame) -> DataFrame:
     daily = appearances(games).groupBy(*season, "team", "match_date").agg(
         F.count(F.lit(1)).alias("played"), F.sum("points").alias("points"), F.sum(gf).alias("goals_for"), F.sum(ga).alias("goals_against")
     )
-    # A club's total holds from the day after one of its match days up to its next one.
-    own = Window.partitionBy(*season, "team").orderBy("match_date")
-    totals = daily.select(
-        *season,
-        "team",
-        F.col("match_date").alias("after"),
-        F.lead("match_date").over(own).alias("until"),
-        *[F.sum(c).over(own).alias(c) for c in ("played", "points", "goals_for", "goals_against")],
-    )
+    # Every club on every match day of its season, with what it had before that day.
     days = games.select(*season, "match_date").distinct()
-    standing = days.join(totals, season).where(
-        (F.col("match_date") > F.col("after")) & (F.col("until").isNull() | (F.col("match_date") <= F.col("until")))
-    )
+    every = days.join(daily.select(*season, "team").distinct(), season).join(daily, [*season, "team", "match_date"], "left")
+    earlier = Window.partitionBy(*season, "team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {c: F.sum(c).over(earlier) for c in ("played", "points", "goals_for", "goals_against")}
+    standing = every.withColumns(totals).where("played > 0")
     order = Window.partitionBy(*season, "match_date").orderBy(
         F.col("points").desc(), (F.col("goals_for") - F.col("goals_against")).desc(), F.col("goals_for").desc()
     )

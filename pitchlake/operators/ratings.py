@@ -8,16 +8,10 @@
 * Connected components use iterative minimum-label propagation, all in Spark
   joins and aggregates, with lineage cut each round by a table written to
   the shared checkpoint folder.
-* Elo is a sequential recurrence over fixtures in date order. Clubs in
-  different connected components never affect each other, so components run
-  in parallel; within one, fixtures stream in order through a task holding
-  one rating per club.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,8 +21,6 @@ from pyspark.sql import types as T
 from pitchlake.operators.league import INVITATIONAL
 from pitchlake.plans.workspace import materialize
 
-# Elo parameters: start rating, update factor, home bonus in rating points, scale.
-ELO_START, ELO_K, ELO_HOME, ELO_SCALE = 1500.0, 20.0, 60.0, 400.0
 # PageRank damping factor.
 DAMPING = 0.85
 # Ridge weight of the Poisson model's attack and defence parameters.
@@ -86,61 +78,6 @@ def connected_team_components(fixtures: DataFrame) -> DataFrame:
     )
 
 
-# Elo ---------------------------------------------------------------------------
-
-ELO_SCHEMA = T.StructType(
-    [
-        T.StructField("team", T.StringType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("matches", T.LongType()),
-    ]
-)
-
-
-def _elo_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ratings: dict[str, float] = {}
-    played: dict[str, int] = {}
-    for b in batches:
-        homes = b["home_team"].tolist()
-        aways = b["away_team"].tolist()
-        hg = b["home_goals"].to_numpy(dtype=float)
-        ag = b["away_goals"].to_numpy(dtype=float)
-        for h, a, x, y in zip(homes, aways, hg, ag):
-            rh = ratings.get(h, ELO_START)
-            ra = ratings.get(a, ELO_START)
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - ELO_HOME) / ELO_SCALE))
-            score = 1.0 if x > y else (0.5 if x == y else 0.0)
-            change = ELO_K * (score - expected)
-            ratings[h] = rh + change
-            ratings[a] = ra - change
-            played[h] = played.get(h, 0) + 1
-            played[a] = played.get(a, 0) + 1
-    if ratings:
-        teams = list(ratings)
-        yield pd.DataFrame(
-            {"team": teams, "rating": [ratings[t] for t in teams], "matches": [played[t] for t in teams]}
-        )
-
-
-def elo_ratings(fixtures: DataFrame) -> DataFrame:
-    """Elo rating of every club after all fixtures, applied in date order.
-
-    Order: match day, then league, home team and away team in code-point
-    order. Fixtures are range-partitioned by component, so a component never
-    spans two tasks, and sorted within each task.
-    """
-    scored = fixtures.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
-    comps = connected_team_components(scored).select(F.col("team").alias("home_team"), "component")
-    tagged = scored.select("home_team", "away_team", "home_goals", "away_goals", "match_date", "div").join(
-        comps, "home_team"
-    )
-    n = max(1, tagged.sparkSession.sparkContext.defaultParallelism)
-    ordered = tagged.repartitionByRange(n, "component").sortWithinPartitions(
-        "component", "match_date", "div", "home_team", "away_team"
-    )
-    return ordered.mapInPandas(_elo_fold, ELO_SCHEMA)
-
-
 # Massey -------------------------------------------------------------------------
 
 MASSEY_SCHEMA = T.StructType(
@@ -307,26 +244,23 @@ def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     theta = np.zeros(k)
     total = n.sum()
     theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * total), 1e-9))
-    # Design rows: home goals use m + h + a_home - d_away, away goals m + a_away - d_home.
-    xh = np.zeros((len(n), k))
-    xa = np.zeros((len(n), k))
-    rows = np.arange(len(n))
-    xh[:, 0] = 1
-    xh[:, 1] = 1
-    xh[rows, 2 + hi] += 1
-    xh[rows, 2 + c + ai] -= 1
-    xa[:, 0] = 1
-    xa[rows, 2 + ai] += 1
-    xa[rows, 2 + c + hi] -= 1
-    x = np.vstack([xh, xa])
-    y = np.concatenate([sh, sa])
-    w = np.concatenate([n, n])
+    # Home goals use m + h + a_home - d_away, away goals m + a_away - d_home: few parameters
+    # for each, which are added straight into the sums over clubs.
+    one, none = np.ones_like(hi), np.zeros_like(hi)
+    places = np.concatenate([np.stack([none, one, 2 + hi, 2 + c + ai]), np.stack([none, none, 2 + ai, 2 + c + hi])])
+    signs = np.array([1.0, 1.0, 1.0, -1.0, 1.0, 0.0, 1.0, -1.0])[:, None]
     pen = np.zeros(k)
     pen[2:] = 2 * POISSON_RIDGE
     for _ in range(POISSON_STEPS):
-        mu = w * np.exp(x @ theta)
-        grad = x.T @ (y - mu) - pen * theta
-        hess = (x * mu[:, None]).T @ x + np.diag(pen)
+        logs = signs * theta[places]
+        expected = n * np.exp(np.stack([logs[:4].sum(axis=0), logs[4:].sum(axis=0)]))
+        grad, hess = -pen * theta, np.diag(pen)
+        for side, scored in enumerate((sh, sa)):
+            rows = range(4 * side, 4 * side + 4)
+            for i in rows:
+                grad += np.bincount(places[i], signs[i] * (scored - expected[side]), k)
+                for j in rows:
+                    np.add.at(hess, (places[i], places[j]), signs[i] * signs[j] * expected[side])
         step = np.linalg.solve(hess + 1e-12 * np.eye(k), grad)
         theta = theta + step
         if np.max(np.abs(step)) < 1e-8:
@@ -349,8 +283,8 @@ def poisson_strength_model(fixtures: DataFrame) -> DataFrame:
 
     The log-likelihood depends on the fixtures only through, per pairing,
     the number of meetings and the goals each side scored, so Spark reduces
-    fixtures to those sums; Newton's method then runs per season on them. A fit
-    that does not converge is an error.
+    fixtures to those sums; Newton's method then runs per season on them, with a
+    matrix of clubs by clubs. A fit that does not converge is an error.
     """
     f = fixtures.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
     pairs = f.groupBy("season", "home_team", "away_team").agg(

@@ -411,13 +411,6 @@ def expire_stale_files(
 
 # Ratings and graphs ----------------------------------------------------------
 
-def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Elo rating of every club after all clean fixtures."""
-    from pitchlake.operators.ratings import elo_ratings as elo
-
-    return elo(fixtures(spark, folder))
-
-
 def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares ratings per league season."""
     from pitchlake.operators.ratings import massey_ratings as massey

@@ -26,21 +26,6 @@ def _fixtures(seed: int = 3, n: int = 120):
     return rows
 
 
-def test_elo_matches_a_sequential_fold(spark):
-    data = _fixtures()
-    out = {r.team: (r.rating, r.matches) for r in ratings.elo_ratings(spark.createDataFrame(data, SCHEMA)).collect()}
-    r, n = {}, {}
-    for d, s, day, h, a, hg, ag in sorted(data, key=lambda x: (x[2], x[0], x[3], x[4])):
-        rh, ra = r.get(h, 1500.0), r.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh - 60) / 400))
-        score = 1.0 if hg > ag else 0.5 if hg == ag else 0.0
-        r[h], r[a] = rh + 20 * (score - e), ra - 20 * (score - e)
-        n[h], n[a] = n.get(h, 0) + 1, n.get(a, 0) + 1
-    assert set(out) == set(r)
-    for t in r:
-        assert abs(out[t][0] - r[t]) < 1e-9 and out[t][1] == n[t]
-
-
 def test_components_match_union_find(spark):
     out = {r.team: (r.component, r.size) for r in ratings.connected_team_components(
         spark.createDataFrame(_fixtures(), SCHEMA)).collect()}
