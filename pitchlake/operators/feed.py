@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import col, day_first_date, digits_int, season_of
+from pitchlake.functions.text import PLAIN_DECIMAL_PATTERN, col, day_first_date, digits_int, season_of
 
 FIXTURE_KEY = ("div", "match_date", "home_team", "away_team")
 
@@ -214,3 +214,33 @@ def resend_score_changes(df: DataFrame) -> DataFrame:
         F.col("first.received_at").alias("first_received_at"),
         F.col("latest.received_at").alias("latest_received_at"),
     )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """How full each column is, and what it holds: a row per column.
+
+    Returns ``column_name, nulls, empty, numbers, distinct_values, most_common,
+    most_common_rows, max_length``. Times are read as text with microseconds.
+    Equal values of a column are counted together first, so a value that fills most
+    rows costs no more than any other.
+    """
+    texts = []
+    for name, kind in df.dtypes:
+        value = F.date_format(col(name), "yyyy-MM-dd HH:mm:ss.SSSSSS") if kind.startswith("timestamp") else col(name)
+        texts.append(F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")))
+    values = df.select(F.inline(F.array(*texts))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    known, n = F.col("value").isNotNull(), F.col("n")
+
+    def rows(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
+    best = F.min(F.when(known, F.struct((-n).alias("n"), "value")))  # ties go to the smaller text
+    return values.groupBy("column_name").agg(
+        rows(~known).alias("nulls"),
+        rows(F.col("value") == "").alias("empty"),
+        rows(F.col("value").rlike(PLAIN_DECIMAL_PATTERN)).alias("numbers"),
+        F.count("value").alias("distinct_values"),
+        best["value"].alias("most_common"),
+        F.coalesce(-best["n"], F.lit(0)).alias("most_common_rows"),
+        F.max(F.length("value")).alias("max_length"),
+    )

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import col, digits_int, plain_price
+from pitchlake.functions.text import col, day_first_date, digits_int, plain_price, season_of
+from pitchlake.operators.feed import clean_fixtures
 from pitchlake.plans.workspace import materialize
 
 INVITATIONAL = "INT0"
@@ -87,6 +88,27 @@ def league_table_by_season(fixtures: DataFrame, exclude_invitational: bool = Tru
     )
 
 
+def restated_league_tables(matches: DataFrame) -> DataFrame:
+    """League tables as known at the end of each season beside those known now.
+
+    ``matches`` is the raw feed. What arrived before July after a season counts as
+    known then, so an earlier delivery counts where a resend came later. A club that
+    was missing then has played nothing and has no position.
+    """
+    season = season_of(day_first_date("match_date"))
+    in_time = F.col("received_at") < F.make_date(season + 1, F.lit(7), F.lit(1)).cast("timestamp_ntz")
+    key = ["div", "season", "team"]
+
+    def table(lines: DataFrame, ending: str) -> DataFrame:
+        return league_table_by_season(clean_fixtures(lines)).select(
+            *key, *[F.col(c).alias(f"{c}_{ending}") for c in ("played", "points", "position")]
+        )
+
+    both = table(matches, "now").join(table(matches.where(in_time), "then"), key, "left")
+    counts = [F.coalesce(f"{c}_then", F.lit(0)).alias(f"{c}_then") for c in ("played", "points")]
+    return both.select(*key, *counts, "position_then", "played_now", "points_now", "position_now")
+
+
 def table_before_each_match(fixtures: DataFrame) -> DataFrame:
     """Played, points and position of both clubs before each match's day.
 

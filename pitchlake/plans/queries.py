@@ -18,7 +18,7 @@ from pitchlake.functions import names as N
 from pitchlake.functions import text
 from pitchlake.functions.text import col, lenient_int
 from pitchlake.operators import betting, feed, goals, league, periods, renames, rows, standings, tablelog
-from pitchlake.plans.versioned import VersionedTable
+from pitchlake.plans.versioned import VersionedTable, changed_rows
 from pitchlake.plans.workspace import fresh_folder
 from pitchlake.sources import files
 
@@ -543,3 +543,22 @@ def clubs_in_any_period(spark: SparkSession, folder: str, first_year: int = 1995
     spans = years.select("a", F.explode(F.sequence("a", F.lit(last_year))).alias("b"))
     asked = spans.select(F.make_date("a", F.lit(1), F.lit(1)).alias("first_day"), F.make_date("b", F.lit(12), F.lit(31)).alias("last_day"))
     return periods.clubs_in_periods(summaries.read(), asked)
+
+
+def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each column of the feed is, and what it holds."""
+    return feed.column_profile(_t(spark, folder, MATCHES))
+
+
+def restated_league_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables as known at the end of each season beside those known now."""
+    return league.restated_league_tables(_t(spark, folder, MATCHES))
+
+
+def table_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What applying the corrections did to the standings, row by row, from the two stored versions."""
+    table = VersionedTable(spark, fresh_folder(spark, "standings-versions"))
+    before = table.overwrite(_t(spark, folder, STANDINGS))
+    corrected, _ = standings.apply_standing_corrections(table.read(before), _t(spark, folder, CORRECTIONS))
+    after = table.overwrite(corrected, "CORRECT")
+    return changed_rows(table.read(before), table.read(after))

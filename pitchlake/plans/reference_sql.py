@@ -551,3 +551,26 @@ DELIVERY_BURSTS = """WITH spaced AS (
 numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY div ORDER BY received_at) AS burst FROM spaced)
 SELECT div, min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS lines
 FROM numbered GROUP BY div, burst"""
+
+_FEED_TEXTS = {c: "strftime(received_at, '%Y-%m-%d %H:%M:%S.%f')" if c == "received_at" else c for c in FEED_COLUMNS}
+FEED_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, coalesce(sum(n) FILTER (v IS NULL), 0) AS nulls, coalesce(sum(n) FILTER (v = ''), 0) AS empty,
+       coalesce(sum(n) FILTER (regexp_full_match(v, '[0-9]+([.][0-9]+)?')), 0) AS numbers, count(v) AS distinct_values,
+       first(v ORDER BY v IS NULL, n DESC, v) AS most_common, coalesce(max(n) FILTER (v IS NOT NULL), 0) AS most_common_rows,
+       CAST(max(length(v)) AS INTEGER) AS max_length
+FROM (SELECT {text} AS v, count(*) AS n FROM match_results GROUP BY 1)"""
+    for name, text in _FEED_TEXTS.items()
+)
+
+_IN_TIME = f"""WITH match_results AS (SELECT * FROM main.match_results
+  WHERE received_at < make_date(CAST({season(day('match_date'))} + 1 AS INTEGER), 7, 1)), """
+RESTATED_LEAGUE_TABLES = f"""SELECT n.div, n.season, n.team, coalesce(t.played, 0) AS played_then, coalesce(t.points, 0) AS points_then,
+       t.position AS position_then, n.played AS played_now, n.points AS points_now, n.position AS position_now
+FROM ({LEAGUE_TABLE_BY_SEASON}) n LEFT JOIN ({LEAGUE_TABLE_BY_SEASON.replace("WITH ", _IN_TIME, 1)}) t
+  ON n.div = t.div AND n.season = t.season AND n.team = t.team"""
+
+TABLE_VERSION_CHANGES = f"""WITH versions AS (
+  SELECT *, 1 AS sign FROM ({APPLY_STANDING_CORRECTIONS}) UNION ALL BY NAME SELECT *, -1 AS sign FROM league_standings),
+counts AS (SELECT * EXCLUDE (sign), sum(sign) AS copies FROM versions GROUP BY ALL)
+SELECT CASE WHEN copies > 0 THEN 'added' ELSE 'removed' END AS change, abs(copies) AS copies, * EXCLUDE (copies)
+FROM counts WHERE copies <> 0"""

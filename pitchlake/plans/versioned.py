@@ -136,6 +136,18 @@ def delete_folders(spark: SparkSession, pattern: str) -> None:
         files.delete(found.getPath(), True)
 
 
+def changed_rows(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """``change``, ``copies`` and all columns of the rows that two versions hold in different numbers.
+
+    A row is ``added`` if ``later`` has more copies of it, else ``removed``. Nulls
+    are equal. An updated row shows in its old and in its new form.
+    """
+    signed = earlier.withColumn("copies", F.lit(-1)).unionByName(later.withColumn("copies", F.lit(1)))
+    counts = signed.groupBy(*map(col, earlier.columns)).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed")
+    return counts.select(change.alias("change"), F.abs("copies").alias("copies"), *map(col, earlier.columns))
+
+
 def update_where(df: DataFrame, condition: str, assignments: Mapping[str, str]) -> DataFrame:
     """``df`` with ``assignments`` (column -> SQL expression) applied where ``condition`` is true."""
     unknown = [c for c in assignments if c not in df.columns]
