@@ -311,6 +311,30 @@ def standings_known_at_match(fixtures: DataFrame, standings: DataFrame, correcti
     )
 
 
+def completed_standings(standings: DataFrame, table: DataFrame) -> DataFrame:
+    """Standings in their wide form, one row per league and club, with gaps filled from results.
+
+    ``table`` is the league table per season. A cell is the smallest published
+    place from 1 to 20 among the club's rows, or else its place in the table.
+    ``filled`` counts the cells of the second kind.
+    """
+    cell = digits_int("cell")
+    published = long_standings(standings, ["div", "team"]).select(
+        "div", "team", "year", F.when(cell.between(1, 20), cell).alias("published"), F.lit(None).cast("int").alias("computed")
+    )
+    computed = table.where(F.col("season").between(FIRST_YEAR, LAST_YEAR)).select(
+        "div", "team", F.col("season").alias("year"), F.lit(None).cast("int").alias("published"), F.col("position").alias("computed")
+    )
+    places = {}
+    for year in STANDINGS_YEARS:
+        own = F.col("year") == year
+        places[year] = [F.min(F.when(own, F.col(c))) for c in ("published", "computed")]
+    filled = sum(((a.isNull() & b.isNotNull()).cast("int") for a, b in places.values()), F.lit(0))
+    return published.unionByName(computed).groupBy("div", "team").agg(
+        *[F.coalesce(*both).alias(f"pos_{year}") for year, both in places.items()], filled.alias("filled")
+    )
+
+
 def league_size_check(table: DataFrame, standings: DataFrame) -> DataFrame:
     """Clubs per league season computed from results against clubs holding a published place.
 

@@ -562,3 +562,10 @@ def table_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     corrected, _ = standings.apply_standing_corrections(table.read(before), _t(spark, folder, CORRECTIONS))
     after = table.overwrite(corrected, "CORRECT")
     return changed_rows(table.read(before), table.read(after))
+
+
+def complete_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Published standings with gaps filled from results, written as a table and read back."""
+    table = VersionedTable(spark, fresh_folder(spark, "complete-standings"))
+    table.overwrite(standings.completed_standings(_t(spark, folder, STANDINGS), league.league_table_by_season(fixtures(spark, folder))))
+    return table.read()

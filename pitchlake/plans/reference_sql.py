@@ -574,3 +574,12 @@ TABLE_VERSION_CHANGES = f"""WITH versions AS (
 counts AS (SELECT * EXCLUDE (sign), sum(sign) AS copies FROM versions GROUP BY ALL)
 SELECT CASE WHEN copies > 0 THEN 'added' ELSE 'removed' END AS change, abs(copies) AS copies, * EXCLUDE (copies)
 FROM counts WHERE copies <> 0"""
+
+_PLACES = {y: (f"min(place) FILTER (year = {y})", f"min(position) FILTER (year = {y})") for y in YEARS}
+COMPLETE_STANDINGS = f"""WITH {LEAGUE_TABLE_CTE}, {STANDINGS_LONG_CTE},
+cells AS (SELECT div, team, year, CASE WHEN {digits('cell')} BETWEEN 1 AND 20 THEN {digits('cell')} END AS place, NULL AS position
+          FROM standings_long
+          UNION ALL SELECT div, team, season, NULL, position FROM league WHERE season BETWEEN 2000 AND 2016)
+SELECT div, team, {", ".join(f"CAST(coalesce({a}, {b}) AS INTEGER) AS pos_{y}" for y, (a, b) in _PLACES.items())},
+       CAST({" + ".join(f"CAST({a} IS NULL AND {b} IS NOT NULL AS INTEGER)" for a, b in _PLACES.values())} AS INTEGER) AS filled
+FROM cells GROUP BY 1, 2"""
