@@ -124,6 +124,32 @@ def table_version_history(log: DataFrame) -> DataFrame:
     )
 
 
+def restorable_versions(listing: DataFrame, log: DataFrame) -> DataFrame:
+    """For every version of each table: its data files, and how many are no longer on storage.
+
+    Returns ``table_path, version, files, missing_files, restorable``. Files are
+    counted where they join and leave a table and summed up over its versions, so
+    a file that stays for many versions isn't repeated for each.
+    """
+    listed = listing.select(F.col("path").alias("listed")).distinct()
+    lives = file_lives(log).where("path is not null and add_version is not null")
+    lives = lives.where("remove_version is null or remove_version > add_version")
+    lives = lives.join(listed, F.col("full_path") == F.col("listed"), "left")
+    missing = F.col("listed").isNull().cast("int")
+    changes = F.array(
+        F.struct(F.col("add_version").alias("version"), F.lit(1).alias("files"), missing.alias("missing")),
+        F.struct(F.col("remove_version").alias("version"), F.lit(-1).alias("files"), (-missing).alias("missing")),
+    )
+    present = log.select("table_path", "version", F.lit(0).alias("files"), F.lit(0).alias("missing")).distinct()
+    steps = lives.select("table_path", F.inline(changes)).where("version is not null").unionByName(present)
+    steps = steps.groupBy("table_path", "version").agg(F.sum("files").alias("files"), F.sum("missing").alias("missing"))
+    so_far = Window.partitionBy("table_path").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    sums = steps.select(
+        "table_path", "version", F.sum("files").over(so_far).alias("files"), F.sum("missing").over(so_far).alias("missing_files")
+    )
+    return sums.withColumn("restorable", F.col("missing_files") == 0)
+
+
 def _ancestors(path) -> F.Column:
     """Every proper ancestor folder of an absolute path, e.g. ``/a``, ``/a/b`` for ``/a/b/c``."""
     parts = F.split(path, "/")

@@ -569,3 +569,8 @@ def complete_standings(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, fresh_folder(spark, "complete-standings"))
     table.overwrite(standings.completed_standings(_t(spark, folder, STANDINGS), league.league_table_by_season(fixtures(spark, folder))))
     return table.read()
+
+
+def restorable_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which versions of each table can still be read with the files on storage."""
+    return tablelog.restorable_versions(_t(spark, folder, LISTING), _t(spark, folder, LOG))

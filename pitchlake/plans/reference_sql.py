@@ -583,3 +583,12 @@ cells AS (SELECT div, team, year, CASE WHEN {digits('cell')} BETWEEN 1 AND 20 TH
 SELECT div, team, {", ".join(f"CAST(coalesce({a}, {b}) AS INTEGER) AS pos_{y}" for y, (a, b) in _PLACES.items())},
        CAST({" + ".join(f"CAST({a} IS NULL AND {b} IS NOT NULL AS INTEGER)" for a, b in _PLACES.values())} AS INTEGER) AS filled
 FROM cells GROUP BY 1, 2"""
+
+RESTORABLE_VERSIONS = f"""WITH {_LIVES},
+counts AS (
+  SELECT v.table_path, v.version, count(l.path) AS files, count(l.path) FILTER (s.path IS NULL) AS missing_files
+  FROM (SELECT DISTINCT table_path, version FROM table_log) v
+  LEFT JOIN lives l ON l.table_path = v.table_path AND l.add_version <= v.version
+    AND (l.remove_version IS NULL OR l.remove_version > v.version)
+  LEFT JOIN (SELECT DISTINCT path FROM storage_listing) s ON s.path = l.full_path GROUP BY 1, 2)
+SELECT *, missing_files = 0 AS restorable FROM counts"""
