@@ -8,7 +8,7 @@ of the feed does not concentrate its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import col, day_first_date, digits_int, plain_price, season_of
@@ -385,9 +385,21 @@ def scoreline_distribution(fixtures: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("matches") / F.sum("matches").over(per_div))
 
 
+def referee_name(text: Column) -> Column:
+    """A referee's name as it is compared: trimmed and in lower case."""
+    return F.lower(F.trim(text))
+
+
+def most_frequent_referee(matches: DataFrame) -> str | None:
+    """The referee with the most lines, as compared; of equally frequent ones, the smaller name."""
+    names = matches.select(referee_name(col("referee")).alias("name")).where("name <> ''")
+    top = names.groupBy("name").count().orderBy(F.desc("count"), "name").first()
+    return top and top["name"]
+
+
 def referee_discipline(fixtures: DataFrame, max_name_length: int = 100) -> DataFrame:
     """Matches and mean yellow and red cards per referee (names trimmed, lower-cased)."""
-    ref = F.lower(F.trim(col("referee")))
+    ref = referee_name(col("referee"))
     yellow = digits_int("home_yellows").cast("bigint") + digits_int("away_yellows")
     red = digits_int("home_reds").cast("bigint") + digits_int("away_reds")
     return (

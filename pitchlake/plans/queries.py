@@ -18,7 +18,9 @@ from pitchlake.functions import names as N
 from pitchlake.functions import text
 from pitchlake.functions.text import col, lenient_int
 from pitchlake.operators import betting, feed, goals, league, periods, renames, rows, standings, tablelog
+from pitchlake.plans import clubnames
 from pitchlake.plans.versioned import VersionedTable, changed_rows
+from pitchlake.plans.warehouse import ResultsWarehouse, load_in_two_parts
 from pitchlake.plans.workspace import fresh_folder
 from pitchlake.sources import files
 
@@ -574,3 +576,18 @@ def complete_standings(spark: SparkSession, folder: str) -> DataFrame:
 def restorable_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Which versions of each table can still be read with the files on storage."""
     return tablelog.restorable_versions(_t(spark, folder, LISTING), _t(spark, folder, LOG))
+
+
+def unify_club_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Team statistics after matches and standings were rewritten with one name per club."""
+    root = fresh_folder(spark, "unified-clubs")
+    return clubnames.unify_club_names(_t(spark, folder, MATCHES), _t(spark, folder, STANDINGS), root)
+
+
+def load_results_warehouse(
+    spark: SparkSession, folder: str, since: _dt.datetime = _dt.datetime(2016, 1, 1)
+) -> DataFrame:
+    """The matches of a new results warehouse: lines received before ``since`` are loaded first, then the rest."""
+    warehouse = ResultsWarehouse(spark, fresh_folder(spark, "results-warehouse"))
+    load_in_two_parts(warehouse, _t(spark, folder, MATCHES), since)
+    return warehouse.matches()

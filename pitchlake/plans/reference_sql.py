@@ -592,3 +592,11 @@ counts AS (
     AND (l.remove_version IS NULL OR l.remove_version > v.version)
   LEFT JOIN (SELECT DISTINCT path FROM storage_listing) s ON s.path = l.full_path GROUP BY 1, 2)
 SELECT *, missing_files = 0 AS restorable FROM counts"""
+
+# Every match of the warehouse without its ids, which may be any numbers.
+WAREHOUSE_MATCHES = f"""WITH {CHECKED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY div, match_day, home_team, away_team ORDER BY {_TIE_ORDER}) AS rn
+  FROM checked WHERE r = '' AND div IS NOT NULL)
+SELECT div, {season('match_day')} AS season, match_day AS match_date, home_team, away_team, home_goals, away_goals
+FROM ranked WHERE rn = 1"""

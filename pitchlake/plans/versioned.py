@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,18 +122,45 @@ class VersionedTable:
         current = self.current_version()
         self._delete([v for v in sorted(self._written) if v <= current - versions])
 
+    def erase(self, column: str, found: Column) -> list[str]:
+        """Set ``column`` to null on the rows where ``found`` is true, and keep no older version that shows them.
+
+        Returns the folders under the table that other runs wrote and that may
+        still hold such rows, left-over ones of stopped writes included. Their
+        removal is left to the storage owner's own tools. Run again after a stop.
+        """
+        rows = self.read()
+        hit = F.coalesce(found, F.lit(False))
+        if not rows.where(hit).isEmpty():
+            self.overwrite(rows.withColumn(column, F.when(~hit, col(column))), "ERASE")
+        current = self.current_version()
+        self._delete([v for v in self._written if v != current])
+        rest = folders(self.spark, f"{self.root}/v=*")
+        return [path for path in rest if not path.endswith(f"/v={current}")]
+
     def _delete(self, versions: Sequence[int]) -> None:
         for v in self._written.intersection(versions):
             delete_folders(self.spark, self.snapshot_path(v))
         self._written.difference_update(versions)
 
 
-def delete_folders(spark: SparkSession, pattern: str) -> None:
-    """Remove the folders that a path or glob names. Only for folders that the caller made in this run."""
+def _matching(spark: SparkSession, pattern: str) -> tuple:
+    """The file system of a path or glob, and what it has there."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for found in files.globStatus(hadoop) or []:
-        files.delete(found.getPath(), True)
+    return files, [found.getPath() for found in files.globStatus(hadoop) or []]
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that a path or glob names."""
+    return sorted(path.toString() for path in _matching(spark, pattern)[1])
+
+
+def delete_folders(spark: SparkSession, pattern: str) -> None:
+    """Remove the folders that a path or glob names. Only for folders that the caller made in this run."""
+    files, found = _matching(spark, pattern)
+    for path in found:
+        files.delete(path, True)
 
 
 def changed_rows(earlier: DataFrame, later: DataFrame) -> DataFrame:
