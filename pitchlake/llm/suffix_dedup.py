@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.suffixes import equal_to_previous, suffix_array
+from pitchlake.llm.suffixes import permuted_common_prefixes, suffix_array
 from pitchlake.llm.tables import sent_if_small, stored
 from pitchlake.llm.tokens import in_portions
 
@@ -100,12 +100,12 @@ def earliest_owners(passages: list[bytes], owners: np.ndarray, length: int) -> l
     data = np.frombuffer(b"\0".join(passages) + b"\0", dtype=np.uint8)
     text = np.append(data.astype(np.uint16) + 2, 0).astype(np.uint16)
     text[first + sizes] = 1  # between passages
-    order = suffix_array(text, length)
+    order = suffix_array(text)
     passage = np.repeat(np.arange(len(passages)), sizes + 1)
     valid = np.zeros(len(text), dtype=bool)
     valid[:-1] = np.arange(len(data)) + length <= (first + sizes)[passage]
     order = order[valid[order]]
-    heads = np.flatnonzero(~equal_to_previous(data, order, length))
+    heads = np.flatnonzero(permuted_common_prefixes(data, order, length)[order] < length)
     least = np.minimum.reduceat(owners[passage[order]], heads)
     found = np.zeros(len(data), dtype=np.int64)
     found[order] = np.repeat(least, np.diff(np.append(heads, len(order))))

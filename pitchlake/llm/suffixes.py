@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Symbols up to which whole buckets are moved at a time. With more, most buckets hold a few suffixes.
+FEW_SYMBOLS = 1_000
+
 
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the one after it; equal symbols follow the next other one."""
@@ -71,6 +74,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     return np.concatenate(out[::-1])
 
 
+def _induce_singly(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """What ``_induce`` returns, with one suffix moved at a time: for texts of many symbols."""
+    counts = np.bincount(text)
+    begins, ends = (counts.cumsum() - counts).tolist(), counts.cumsum().tolist()
+    free = ends.copy()
+    symbols, kinds = text.tolist(), smaller.tolist()
+    order = [0] * len(symbols)  # the first suffix leads to no other, so a 0 also stands for a free place
+    for row in reversed(seeds.tolist()):
+        free[symbols[row]] -= 1
+        order[free[symbols[row]]] = row
+    for row in order:  # larger suffixes are put ahead of where the loop is
+        if row and not kinds[row - 1]:
+            symbol = symbols[row - 1]
+            order[begins[symbol]] = row - 1
+            begins[symbol] += 1
+    for place in range(len(order) - 1, -1, -1):
+        row = order[place]
+        if row and kinds[row - 1]:
+            symbol = symbols[row - 1]
+            ends[symbol] -= 1
+            order[ends[symbol]] = row - 1
+    return np.array(order, dtype=seeds.dtype)
+
+
 def _names(text: np.ndarray, ordered: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Numbers for leftmost-smaller substrings in order; equal ones share a number."""
     a, b = ordered[:-1], ordered[1:]
@@ -86,34 +113,19 @@ def _names(text: np.ndarray, ordered: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.concatenate([[0], differs.cumsum()])
 
 
-def _sort_names(names: np.ndarray, depth: int) -> np.ndarray:
-    """Order of the suffixes of a string of names, at least by their first ``depth`` names.
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Begins of all suffixes in order.
 
-    Each round names pairs of neighbours, which doubles what a name stands for.
-    """
-    step = 1
-    while step < depth and names.max() + 1 < len(names):
-        following = np.zeros(len(names), dtype=np.int64)
-        following[:-step] = names[step:] + 1
-        pairs = names * (int(names.max()) + 2) + following
-        order = np.argsort(pairs, kind="stable")
-        ranks = np.concatenate([[0], (np.diff(pairs[order]) != 0).cumsum()])
-        names = np.empty_like(names)
-        names[order] = ranks
-        step *= 2
-    return np.argsort(names, kind="stable")
-
-
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Begins of all suffixes, in order at least by their first ``depth`` symbols.
-
-    ``text`` holds small numbers and must end in a 0 that is found nowhere else.
+    ``text`` holds numbers from 0 up and must end in a 0 that is found nowhere else.
+    Leftmost-smaller substrings are named in order. Where some are equal, the
+    suffix array of the string of names tells the order of the suffixes they begin.
     """
+    induce = _induce if text.max() < FEW_SYMBOLS else _induce_singly
     smaller = _smaller_than_next(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + np.int32(1)
     if not len(leftmost):
-        return _induce(text, smaller, np.array([len(text) - 1]))
-    rough = _induce(text, smaller, leftmost)
+        return induce(text, smaller, np.array([len(text) - 1]))
+    rough = induce(text, smaller, leftmost)
     mark = np.zeros(len(text), dtype=bool)
     mark[leftmost] = True
     ordered = rough[mark[rough]]
@@ -121,25 +133,30 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     ends[leftmost] = np.concatenate([leftmost[1:], [len(text) - 1]])
     names = _names(text, ordered, ends)
     if names[-1] + 1 == len(names):
-        return _induce(text, smaller, ordered)
+        return induce(text, smaller, ordered)
     in_place = np.zeros(len(text), dtype=np.int64)
     in_place[ordered] = names
-    # Every leftmost-smaller substring is two symbols or more ahead of the next.
-    return _induce(text, smaller, leftmost[_sort_names(in_place[leftmost], (depth + 1) // 2 + 1)])
+    return induce(text, smaller, leftmost[suffix_array(in_place[leftmost])])
 
 
-def equal_to_previous(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """For suffixes in ``order``: whether the first ``length`` bytes equal those of the suffix before.
+def permuted_common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """For each begin in ``data``: the bytes that its suffix shares with the one before it in ``order``.
 
-    Common prefixes are taken in the order of the text, so that one side is read in sequence.
+    At most ``limit`` bytes are counted. Prefixes are taken in the order of the
+    text, so that one side is read in sequence. Begins outside ``order`` and its first have 0.
     """
-    size = min(length, 8)
-    words = np.ndarray((len(data) - size + 1,), dtype=f"V{size}" if size < 8 else "<u8", buffer=data, strides=(1,))
+    padded = np.concatenate([data, np.zeros(8 + limit, dtype=np.uint8)])
+    words = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))
     previous = np.full(len(data), -1, dtype=np.int64)
     previous[order[1:]] = order[:-1]
     live = np.flatnonzero(previous >= 0)
-    for step in dict.fromkeys([*range(0, length - size, size), length - size]):
-        live = live[words[live + step] == words[previous[live] + step]]
-    same = np.zeros(len(data), dtype=bool)
-    same[live] = True
-    return same[order]
+    shared = np.zeros(len(data), dtype=np.int64)
+    for step in range(0, limit, 8):
+        change = words[live + step] ^ words[previous[live] + step]
+        differs = change != 0
+        lowest = change[differs]
+        equal_bytes = np.bitwise_count((lowest & -lowest) - np.uint64(1)) // 8
+        shared[live[differs]] = np.minimum(equal_bytes.astype(np.int64) + step, limit)
+        live = live[~differs]
+    shared[live] = limit
+    return shared

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ from pitchlake.llm import simhash, suffix_dedup
 from pitchlake.llm.components import connected_components
 from pitchlake.llm.line_dedup import MIN_WORDS, drop_repeated_lines
 from pitchlake.llm.suffix_dedup import drop_repeated_strings
-from pitchlake.llm.suffixes import suffix_array
+from pitchlake.llm.suffixes import FEW_SYMBOLS, permuted_common_prefixes, suffix_array
 
 WORDS = "alder birch cedar elm fir hazel larch maple oak pine rowan willow".split()
 
@@ -148,10 +149,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_suffix_arrays():
     draw = np.random.default_rng(2)
-    for _ in range(150):
+    for k in range(300):
         text = np.append(draw.integers(1, draw.integers(2, 6), draw.integers(0, 60)), 0)
+        if k % 3 == 0:
+            text = np.append(np.tile(text[:-1], 4), 0)  # equal substrings on several levels
+        if k % 2 == 0:
+            text[text > 0] += FEW_SYMBOLS
         plain = text.tolist()
-        assert suffix_array(text, len(text)).tolist() == sorted(range(len(plain)), key=lambda k: plain[k:])
+        assert suffix_array(text).tolist() == sorted(range(len(plain)), key=lambda k: plain[k:])
+
+
+def test_common_prefixes():
+    draw = np.random.default_rng(3)
+    for limit in (1, 7, 8, 9, 50):
+        text = np.append(np.tile(draw.integers(1, 3, 40), 3), 0).astype(np.uint8)
+        order, plain = suffix_array(text), text.tobytes()
+        got = permuted_common_prefixes(text, order, limit)
+        assert got[order[0]] == 0
+        for before, begin in zip(order.tolist(), order[1:].tolist()):
+            assert got[begin] == min(limit, len(os.path.commonprefix([plain[before:], plain[begin:]])))
 
 
 def brute_cuts(rows, length):
