@@ -60,7 +60,8 @@ def club_statistics(matches: DataFrame, standings: DataFrame, years: Sequence[in
         F.min("epl_standing").alias("epl_standing")
     )
     in_range = with_match_year(matches).where(F.col(YEAR).between(min(years), max(years)))
-    return join_on_keys(team_total_goals(in_range), places, ["team", YEAR])
+    # Both sides are grouped by these keys already, so neither has to be sent to all tasks.
+    return join_on_keys(team_total_goals(in_range), places.hint("merge"), ["team", YEAR])
 
 
 def unify_club_names(matches: DataFrame, standings: DataFrame, root: str) -> DataFrame:
