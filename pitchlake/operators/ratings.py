@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,44 +224,65 @@ POISSON_SCHEMA = T.StructType(
         T.StructField("home_advantage", T.DoubleType()),
     ]
 )
-
+# The same with the club's number in its season.
+NUMBERED_SCHEMA = T.StructType([T.StructField("team", T.IntegerType()) if f.name == "team" else f for f in POISSON_SCHEMA])
 
 # Newton steps before a fit counts as failed.
 POISSON_STEPS = 100
 
 
+def _solved(times, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """``x`` with ``times(x) == target``, by conjugate gradients, for a positive definite matrix known by its products."""
+    x, rest = np.zeros_like(target), target.copy()
+    scaled = rest / diagonal
+    way, size = scaled.copy(), rest @ scaled
+    enough = 1e-24 * size
+    for _ in range(20 * len(target)):
+        if size <= enough:
+            break
+        product = times(way)
+        length = size / (way @ product)
+        x += length * way
+        rest -= length * product
+        scaled = rest / diagonal
+        size, last = rest @ scaled, size
+        way = scaled + (size / last) * way
+    return x
+
+
 def _poisson_fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    clubs = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
+    clubs, codes = np.unique(np.concatenate([pdf["home_team"], pdf["away_team"]]), return_inverse=True)
     c = len(clubs)
-    idx = {n: k for k, n in enumerate(clubs)}
-    hi = pdf["home_team"].map(idx).to_numpy()
-    ai = pdf["away_team"].map(idx).to_numpy()
+    hi, ai = codes[: len(pdf)], codes[len(pdf) :]
     n = pdf["n"].to_numpy(dtype=float)
     sh = pdf["hg"].to_numpy(dtype=float)
     sa = pdf["ag"].to_numpy(dtype=float)
     # Parameters: m, h, a[0..c), d[0..c).
-    k = 2 + 2 * c
-    theta = np.zeros(k)
-    total = n.sum()
-    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * total), 1e-9))
-    # Home goals use m + h + a_home - d_away, away goals m + a_away - d_home: few parameters
-    # for each, which are added straight into the sums over clubs.
-    one, none = np.ones_like(hi), np.zeros_like(hi)
-    places = np.concatenate([np.stack([none, one, 2 + hi, 2 + c + ai]), np.stack([none, none, 2 + ai, 2 + c + hi])])
-    signs = np.array([1.0, 1.0, 1.0, -1.0, 1.0, 0.0, 1.0, -1.0])[:, None]
-    pen = np.zeros(k)
+    theta = np.zeros(2 + 2 * c)
+    theta[0] = np.log(max((sh.sum() + sa.sum()) / (2 * n.sum()), 1e-9))
+    pen = np.zeros(2 + 2 * c)
     pen[2:] = 2 * POISSON_RIDGE
+
+    # Home goals use m + h + a_home - d_away, away goals m + a_away - d_home. The matrix of second
+    # derivatives is only ever multiplied, pairing by pairing, so it is never laid out.
+    def per_pairing(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, d = x[2 : 2 + c], x[2 + c :]
+        return x[0] + x[1] + a[hi] - d[ai], x[0] + a[ai] - d[hi]
+
+    def per_parameter(home: np.ndarray, away: np.ndarray, sign: int = -1) -> np.ndarray:
+        a = np.bincount(hi, home, c) + np.bincount(ai, away, c)
+        d = np.bincount(ai, home, c) + np.bincount(hi, away, c)
+        return np.concatenate([[home.sum() + away.sum(), home.sum()], a, sign * d])
+
     for _ in range(POISSON_STEPS):
-        logs = signs * theta[places]
-        expected = n * np.exp(np.stack([logs[:4].sum(axis=0), logs[4:].sum(axis=0)]))
-        grad, hess = -pen * theta, np.diag(pen)
-        for side, scored in enumerate((sh, sa)):
-            rows = range(4 * side, 4 * side + 4)
-            for i in rows:
-                grad += np.bincount(places[i], signs[i] * (scored - expected[side]), k)
-                for j in rows:
-                    np.add.at(hess, (places[i], places[j]), signs[i] * signs[j] * expected[side])
-        step = np.linalg.solve(hess + 1e-12 * np.eye(k), grad)
+        home, away = (n * np.exp(logs) for logs in per_pairing(theta))
+
+        def times(x: np.ndarray) -> np.ndarray:
+            by_home, by_away = per_pairing(x)
+            return per_parameter(home * by_home, away * by_away) + pen * x
+
+        grad = per_parameter(sh - home, sa - away) - pen * theta
+        step = _solved(times, grad, per_parameter(home, away, sign=1) + pen)
         theta = theta + step
         if np.max(np.abs(step)) < 1e-8:
             break
@@ -283,13 +304,26 @@ def poisson_strength_model(fixtures: DataFrame) -> DataFrame:
 
     The log-likelihood depends on the fixtures only through, per pairing,
     the number of meetings and the goals each side scored, so Spark reduces
-    fixtures to those sums; Newton's method then runs per season on them, with a
-    matrix of clubs by clubs. A fit that does not converge is an error.
+    fixtures to those sums and numbers the clubs; Newton's method then runs per season on
+    them, in memory that grows with the season's pairings. A fit that does not
+    converge is an error.
     """
     f = fixtures.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
-    pairs = f.groupBy("season", "home_team", "away_team").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("home_goals").cast("double").alias("hg"),
-        F.sum("away_goals").cast("double").alias("ag"),
+    pairs = materialize(
+        f.groupBy("season", "home_team", "away_team").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("home_goals").cast("double").alias("hg"),
+            F.sum("away_goals").cast("double").alias("ag"),
+        ),
+        "pairings",
+    )
+    sides = pairs.select("season", F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+    clubs = materialize(
+        sides.withColumn("club", F.row_number().over(Window.partitionBy("season").orderBy("team"))), "season-clubs"
     )
-    return pairs.groupBy("season").applyInPandas(_poisson_fit, POISSON_SCHEMA)
+    numbered = pairs
+    for side in ("home_team", "away_team"):
+        numbers = clubs.select("season", F.col("team").alias(side), F.col("club").alias(f"{side}_number"))
+        numbered = numbered.join(numbers, ["season", side]).drop(side).withColumnRenamed(f"{side}_number", side)
+    fitted = numbered.groupBy("season").applyInPandas(_poisson_fit, NUMBERED_SCHEMA)
+    return fitted.withColumnRenamed("team", "club").join(clubs, ["season", "club"]).select(POISSON_SCHEMA.names)

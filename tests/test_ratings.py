@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -105,3 +106,16 @@ def test_poisson_fit_is_a_stationary_point(spark):
             if y == club:
                 g += ag - np.exp(m) * q
         assert abs(g - 0.02 * a[club]) < 1e-6
+
+
+def test_memory_of_the_goals_model_grows_with_pairings_not_with_clubs_squared():
+    clubs = np.arange(2000)
+    rng = np.random.default_rng(4)
+    pairs = pd.DataFrame({"home_team": np.repeat(clubs, 5), "away_team": (np.repeat(clubs, 5) + np.tile(np.arange(1, 6), 2000)) % 2000})
+    pairs = pairs.assign(n=1, hg=rng.poisson(1.5, 10_000).astype(float), ag=rng.poisson(1.1, 10_000).astype(float))
+    tracemalloc.start()
+    try:
+        assert len(ratings._poisson_fit((2001,), pairs)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
