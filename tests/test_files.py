@@ -102,3 +102,12 @@ def test_a_large_file_is_read_by_several_tasks(spark, tmp_folder):
         assert df.rdd.getNumPartitions() >= 4 and df.count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_partitioned_tables_are_written_by_more_tasks(spark, tmp_folder):
+    df = spark.range(0, 4000, 1, 8).select((F.col("id") % 50).cast("string").alias("div"), "id")
+    files.write_parquet_partitioned(df, tmp_folder, "div", tasks=4)
+    written = glob.glob(f"{_local(tmp_folder)}/div=*/*.parquet")
+    assert len({os.path.basename(f)[:10] for f in written}) > 4
+    assert max(len(glob.glob(f"{_local(tmp_folder)}/div={k}/*.parquet")) for k in range(50)) <= 4
+    assert files.read_partitioned_parquet(spark, tmp_folder, "div").distinct().count() == 4000
