@@ -122,7 +122,8 @@ def delivery_bursts_stream(
         )
         log.write(_joined_bursts(gap_hours)(stretches), batch_id)
 
-    return _start(source.writeStream.foreachBatch(write), checkpoint, trigger)
+    # Spark reads every column that a batch has, also those that its function leaves out.
+    return _start(source.select("div", "received_at").writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_delivery_bursts(spark: SparkSession, out: str, gap_hours: int = 24) -> DataFrame:
