@@ -348,7 +348,8 @@ def validate_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict
         quarantine.write(checked.where(~F.col("valid")), batch_id)
         checked.unpersist()
 
-    return _start(source.writeStream.foreachBatch(split), checkpoint, trigger)
+    # Spark reads every column that a batch has, so it gets those that are checked or kept.
+    return _start(source.select(*feed.CHECKED_COLUMNS).writeStream.foreachBatch(split), checkpoint, trigger)
 
 
 def read_validated(spark: SparkSession, out: str) -> DataFrame:
