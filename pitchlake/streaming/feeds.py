@@ -387,9 +387,11 @@ def league_table_stream(source: DataFrame, out: str, checkpoint: str, trigger: d
     fixture rule, so replays and ties across batches resolve the same way.
     The tables of the league seasons a batch touched are recomputed from the
     current fixtures of those seasons and replace their previous rows.
-    Invitational matches have no table and are not logged.
+    Invitational matches have no table and are not logged. The log keeps the columns
+    that decide which delivery is current.
     """
     spark = source.sparkSession
+    source = source.select(*feed.fixture_columns(source.columns))
     fixture_cols = list(source.columns)
     deliveries = BatchLog(
         spark,

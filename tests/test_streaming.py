@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import goals
 from pitchlake.streaming import feeds
+from pitchlake.streaming.deliveries import delivery_bursts_stream
 from pitchlake.streaming.upserts import BatchLog
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in feeds.FEED_COLUMNS[:-1]) + ", received_at timestamp_ntz"
@@ -183,6 +184,16 @@ def test_league_tables_follow_a_resend(spark, tmp_folder):
     assert got == {"A": (3, 6, 4, 1), "B": (2, 10, 3, 2), "C": (1, 1, 1, 3)}
 
 
+def test_a_batch_reads_only_the_columns_that_its_job_uses(spark, tmp_folder):
+    _land(spark, f"{tmp_folder}/in", BATCHES[0])
+    jobs = {"bursts": delivery_bursts_stream, "validate": feeds.validate_stream, "tables": feeds.league_table_stream}
+    for name, job in jobs.items():
+        query = job(_stream(spark, f"{tmp_folder}/in"), f"{tmp_folder}/{name}", f"{tmp_folder}/{name}-checkpoint", DRAIN)
+        _run(query)
+        plan = query._jsq.explainInternal(False)
+        assert "received_at" in plan and "referee" not in plan and "b365h" not in plan, name
+
+
 def test_merged_log_equals_the_plain_one(spark, tmp_folder):
     def write(log):
         for batch in range(7):
