@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitchlake.sources import files
@@ -111,3 +112,19 @@ def test_large_partitioned_tables_are_written_by_more_tasks(spark, tmp_folder):
     assert len({os.path.basename(f)[:10] for f in written}) > 4
     assert max(len(glob.glob(f"{_local(tmp_folder)}/div={k}/*.parquet")) for k in range(50)) <= 4
     assert files.read_partitioned_parquet(spark, tmp_folder, "div").distinct().count() == 4000
+
+
+def test_a_partitioned_write_keeps_directories_open_and_restores_the_setting(spark, tmp_folder, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting), []
+    save = DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return save(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    df = spark.range(0, 400, 1, 2).select((F.col("id") % 40).cast("string").alias("div"), "id")
+    files.write_parquet_partitioned(df, tmp_folder, "div", tasks=1)
+    assert seen == [files.OPEN_DIRECTORIES] and spark.conf.get(setting) == before
+    assert files.read_partitioned_parquet(spark, tmp_folder, "div").distinct().count() == 400
