@@ -13,7 +13,7 @@ a processing-time trigger to keep running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -136,6 +136,19 @@ def _first_arrivals(spark: SparkSession, out: str, schema: T.StructType) -> Batc
     return BatchLog(spark, out, T.StructType(fields), extra_partitions=[goals.YEAR])
 
 
+def earliest_lines(lines: DataFrame) -> DataFrame:
+    """The line of each fixture that arrived first; ties go by ``source_file``, then by the other columns in table order.
+
+    Lines without a whole fixture key are left out. Rows are ranked and not
+    aggregated, as the smallest of whole lines would be kept in sorted aggregates.
+    """
+    key, order = list(feed.FIXTURE_KEY), ["received_at", "source_file"]
+    rest = [c for c in lines.columns if c not in key and c not in order]
+    by_arrival = Window.partitionBy(*key).orderBy(*order, *rest)
+    known = lines.where(" AND ".join(f"{c} IS NOT NULL" for c in key))
+    return known.withColumn("arrival_rank", F.row_number().over(by_arrival)).where("arrival_rank = 1").drop("arrival_rank")
+
+
 def dedupe_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each fixture once, from its earliest-arriving line, and never again.
 
@@ -147,18 +160,14 @@ def dedupe_stream(source: DataFrame, out: str, checkpoint: str, trigger: dict |
     """
     log = _first_arrivals(source.sparkSession, out, source.schema)
     key = list(feed.FIXTURE_KEY)
-    order = ["received_at", "source_file"]
-    ranked = [*order, *[c for c in source.columns if c not in key and c not in order]]
 
     def keep_new(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(" AND ".join(f"{c} IS NOT NULL" for c in key))
-        earliest = lines.groupBy(*key).agg(F.min(F.struct(*ranked)).alias("line"))
-        earliest = goals.with_match_year(earliest.select(*key, "line.*")).persist()
-        years = [row[0] for row in earliest.select(goals.YEAR).distinct().collect()]
+        dated = goals.with_match_year(batch)
+        # The batch is read twice: its years are few, and whole lines take more memory than a cache should.
+        years = [row[0] for row in dated.select(goals.YEAR).distinct().collect()]
         seen = log.read().where(F.col("batch_id") < batch_id)
         seen = seen.where(F.coalesce(goals.YEAR, F.lit(0)).isin([year or 0 for year in years])).select(*key)
-        log.write(earliest.join(seen, key, "left_anti"), batch_id)
-        earliest.unpersist()
+        log.write(goals.with_match_year(earliest_lines(batch)).join(seen, key, "left_anti"), batch_id)
 
     return _start(source.writeStream.foreachBatch(keep_new), checkpoint, trigger)
 

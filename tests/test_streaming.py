@@ -70,6 +70,18 @@ def test_dedupe_emits_each_fixture_once_from_first_arrival(spark, tmp_folder):
     assert first.fthg == "2" and first.received_at == T
 
 
+def test_earliest_lines_are_ranked_without_aggregating_whole_lines(spark):
+    # Results made up for the test: a tie in time and file, a later line, and one without a league.
+    lines = spark.createDataFrame(
+        [("E0", "1/1/01", "A", "B", "2", T, "f"), ("E0", "1/1/01", "A", "B", None, T, "f"),
+         ("E0", "1/1/01", "A", "B", "0", T + dt.timedelta(days=1), "a"), (None, "1/1/01", "A", "B", "1", T, "f")],
+        "div string, match_date string, home_team string, away_team string, fthg string, received_at timestamp_ntz, source_file string",
+    )
+    first = feeds.earliest_lines(lines)
+    assert [tuple(r) for r in first.collect()] == [("E0", "1/1/01", "A", "B", None, T, "f")]
+    assert "Aggregate" not in first._jdf.queryExecution().executedPlan().toString()
+
+
 def test_validation_split_is_exactly_once(spark, tmp_folder):
     landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
     _land(spark, landing, BATCHES[0])
