@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-# Words whose ids a worker remembers before it starts anew, words encoded in one call, and
-# characters split at once: few enough for the words to stay in the processor's cache.
-CACHED_WORDS = 400_000
+# Pieces that a worker learns before it forgets those not used since it last forgot some,
+# words encoded in one call, and characters encoded at once.
+CACHED_PIECES = 500_000
 WORDS_A_CALL = 512
-PORTION = 200_000
+PORTION = 2_000_000
+# A space with the letters after it, and the rest.
+WORD = re.compile(r"( [^\W\d_]+)?(.*)", re.DOTALL)
+# The first two bytes of white space outside ASCII.
+WIDE_SPACES = sorted({int.from_bytes(chr(c).encode()[:2]) for c in range(128, 0x3001) if chr(c).isspace()})
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
@@ -34,9 +40,9 @@ class Encoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer always begins a new token at a space that a visible
-    character follows. What lies between such spaces is encoded once and
-    remembered. Texts with other runs of spaces, and all texts of other kinds
-    of tokenizer, are encoded whole.
+    character follows. Texts are cut into pieces there, and each different piece
+    is encoded once and remembered. For other kinds of tokenizer, texts are
+    encoded whole.
     """
 
     def __init__(self, spec: str):
@@ -46,18 +52,19 @@ class Encoder:
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         parts = json.loads(spec)
         before = parts.get("pre_tokenizer") or {}
-        self.by_word = (
+        self.by_piece = (
             before.get("type") == "ByteLevel"
             and not before.get("add_prefix_space")
             and before.get("use_regex", True)
             and not parts.get("normalizer")
             and not any(
-                x["lstrip"] or x["rstrip"] or x["single_word"] or any(map(str.isspace, x["content"]))
+                x["lstrip"] or x["rstrip"] or x["single_word"] or x["content"][:1].isalpha()
+                or any(map(str.isspace, x["content"]))
                 for x in parts.get("added_tokens", [])
             )
         )
-        self.words: dict[str, bytes | bool] = {}
-        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"} if self.by_word else {}
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # what was known when pieces were last forgotten
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for token, k in self.tokenizer.get_vocab().items():
             self.opens[k] = token.startswith("Ġ")  # how a byte-level vocabulary writes a space
@@ -65,20 +72,33 @@ class Encoder:
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of each word with a space before it; False where it can't stand alone."""
-        known, alone, marked = self.words, [], []
-        for word in words:
-            if not word or word[0].isspace():
-                known[word] = False
-            elif word[-1] in self.marks and word[:-1].isalpha():
-                marked.append(word)  # letters and a mark are always encoded apart
-                if word[:-1] not in known and word[:-1] not in words:
-                    alone.append(word[:-1])
-            else:
-                alone.append(word)
-        groups = [alone[i : i + WORDS_A_CALL] for i in range(0, len(alone), WORDS_A_CALL)]
-        texts = [" " + " ".join(group) for group in groups]
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of each piece.
+
+        Letters are always encoded apart from what follows them, so a piece that begins
+        with a word is learnt as that word and the rest.
+        """
+        known, earlier = self.known, self.earlier
+        words, others, split = set(), set(), []
+        for piece in pieces:
+            if piece in earlier:
+                known[piece] = earlier[piece]
+                continue
+            word, rest = WORD.match(piece).groups()
+            if not word or not word[1:].isalpha():
+                others.add(piece)
+                continue
+            if rest:
+                split.append((piece, word, rest))
+            for part, new in ((word, words), (rest, others)):
+                if part and part not in known:
+                    if part in earlier:
+                        known[part] = earlier[part]
+                    else:
+                        new.add(part)
+        rows = list(words)
+        groups = [rows[i : i + WORDS_A_CALL] for i in range(0, len(rows), WORDS_A_CALL)]
+        texts = ["".join(group) for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, dtype=self.type)
             cuts = (np.flatnonzero(self.opens[ids]) * self.type.itemsize).tolist()
@@ -86,58 +106,57 @@ class Encoder:
             if len(cuts) == len(group):
                 known.update(zip(group, map(packed.__getitem__, map(slice, cuts, [*cuts[1:], len(packed)]))))
             else:
-                known.update((word, self.whole(" " + word)) for word in group)
-        for word in marked:
-            known[word] = known[word[:-1]] + self.marks[word[-1]]
+                others.update(group)
+        known.update((piece, self.whole(piece)) for piece in others)
+        for piece, word, rest in split:
+            known[piece] = known[word] + known[rest]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed as ``type``; a null text has none."""
-        if not self.by_word:
+        if not self.by_piece:
             return [self.whole(text) if text else b"" for text in texts]
-        known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        # The first word has no space before it and is encoded apart.
-        words = [text.split(" ")[1:] if text else [] for text in texts]
-        packed = [list(map(known.get, own)) for own in words]
-        gaps = [[k for k, ids in enumerate(own) if ids is None] for own in packed]
-        self._learn({own[k] for own, missing in zip(words, gaps) for k in missing})
-        out = []
-        for text, own, ids, missing in zip(texts, words, packed, gaps):
-            for k in missing:
-                ids[k] = known[own[k]]
-            if not text:
-                out.append(b"")
-                continue
-            first = text.partition(" ")[0]
-            if False in ids:
-                first = self._join(first, own, ids)
-            out.append(self.whole(first) + b"".join(ids))
-        return out
-
-    def _join(self, first: str, own: list[str], ids: list[bytes | bool]) -> str:
-        """Encode words that can't stand alone with the word before them, in ``ids``; returns the first word's stretch."""
-        loose = [k for k, found in enumerate(ids) if found is False]
-        k = 0
-        while k < len(loose):
-            begin = end = loose[k]
-            while k < len(loose) and loose[k] == end:
-                ids[end] = b""
-                k, end = k + 1, end + 1
-            stretch = " " + " ".join(own[max(0, begin - 1) : end])
-            if begin == 0:
-                first += stretch
-            elif stretch in self.words:
-                ids[begin - 1] = self.words[stretch]
-            else:
-                ids[begin - 1] = self.whole(stretch)
-                if len(stretch) < 50:  # others hardly come again
-                    self.words[stretch] = ids[begin - 1]
-        return first
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.earlier = {}, self.known
+        column = pa.array([text or "" for text in texts], pa.large_string())
+        ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[: len(texts) + 1]
+        if not ends[-1]:
+            return [b""] * len(texts)
+        starts = piece_starts(np.frombuffer(column.buffers()[2], dtype=np.uint8)[: ends[-1]])
+        starts[ends] = True
+        begins = np.flatnonzero(starts)
+        pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), column.buffers()[2])
+        pieces = pieces.dictionary_encode()
+        different, which = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        ids = list(map(self.known.get, different))
+        missing = [k for k, found in enumerate(ids) if found is None]
+        self._learn([different[k] for k in missing])
+        for k in missing:
+            ids[k] = self.known[different[k]]
+        # The ids of all pieces in the order of the texts, taken from those of the different pieces.
+        counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // self.type.itemsize
+        first, lengths = counts.cumsum() - counts, counts[which]
+        reached = np.concatenate([[0], lengths.cumsum()])
+        places = np.arange(reached[-1]) + np.repeat(first[which] - reached[:-1], lengths)
+        packed = np.frombuffer(b"".join(ids), dtype=self.type)[places].tobytes()
+        cuts = (reached[np.searchsorted(begins, ends)] * self.type.itemsize).tolist()
+        return [packed[begin:end] for begin, end in zip(cuts, cuts[1:])]
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 ``data`` and its end: is it a space that a visible character follows?
+
+    False also for some visible characters that share their first two bytes with a kind of white space.
+    """
+    after = np.concatenate([data[1:], np.zeros(3, dtype=np.uint8)])
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[:-1] = (data == 0x20) & (after[:-2] > 0x20)
+    wide = np.flatnonzero(starts[:-1] & (after[:-2] >= 0xC2))
+    starts[wide] = ~np.isin(after[wide].astype(np.int32) << 8 | after[wide + 1], WIDE_SPACES)
+    return starts
 
 
 def encoder(spec: str) -> Encoder:
-    """This worker's encoder for ``spec``, with the words that it knows."""
+    """This worker's encoder for ``spec``, with the pieces that it knows."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if spec not in _ENCODERS:
         _ENCODERS[spec] = Encoder(spec)

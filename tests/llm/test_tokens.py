@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pitchlake.llm import tokens
 from pitchlake.llm.packing import build_sequences, pack_documents
 from pitchlake.llm.token_files import BLOCK_IDS, Code, code_lengths, read_token_files, write_token_files
 from pitchlake.llm.tokens import Encoder, tokenizer_spec
@@ -59,6 +60,20 @@ def test_a_double_space_keeps_a_long_text_in_pieces(byte_bpe, monkeypatch):
     assert len(encoder.encode([text])[0]) > 2 * 2_500_000 and max(longest) < 100
 
 
+def test_words_in_use_are_still_known_after_others_are_forgotten(byte_bpe, monkeypatch):
+    class Unused:
+        def encode_batch_fast(self, texts, **options):
+            assert not texts
+            return []
+
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 3)
+    encoder = Encoder(tokenizer_spec(byte_bpe))
+    text = "one two, three.\nFour  five"
+    first = encoder.encode([text])
+    encoder.tokenizer = Unused()
+    assert encoder.encode([text]) == first and encoder.encode([text]) == first
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.random.default_rng(3).zipf(1.3, 300).clip(max=10**9)
     heap = [(int(c), k) for k, c in enumerate(counts)]
